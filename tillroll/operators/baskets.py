@@ -33,11 +33,15 @@ def build_baskets(
     id_col: str = "order_id",
 ) -> DataFrame:
     """Collapse rows to ``id_col, items`` (+ ``keep``, constant per order);
-    ``items`` is sorted by code point, distinct, without NULL."""
+    ``items`` is sorted by code point, distinct, without NULL.
+
+    Every order with a row is a basket, even when all its tokens are NULL
+    (e.g. a leaf whose parent is missing): it then holds no token but still
+    counts among the baskets."""
     tok = F.col(token) if isinstance(token, str) else token
     aggs = [F.array_sort(F.collect_set(tok)).alias("items")]
     aggs += [F.first(c).alias(c) for c in keep]
-    return rows.groupBy(id_col).agg(*aggs).where(F.size("items") > 0)
+    return rows.groupBy(id_col).agg(*aggs)
 
 
 def leaf_baskets(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

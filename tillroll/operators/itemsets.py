@@ -83,9 +83,8 @@ def frequent_itemsets(
     """
     g = list(group_cols)
     spark = baskets.sparkSession
-    b = baskets.select(*g, F.array_sort(F.array_distinct(F.col(items_col))).alias("items")).where(
-        F.size("items") > 0
-    )
+    # Empty baskets count in N but hold no set.
+    b = baskets.select(*g, F.array_sort(F.array_distinct(F.col(items_col))).alias("items"))
     b = b.persist(StorageLevel.MEMORY_AND_DISK)
     totals = basket_totals(b, g).persist(StorageLevel.MEMORY_AND_DISK)
     n = None

@@ -131,21 +131,27 @@ def filter_rules(
     return out
 
 
+# Largest taxonomy (token, ancestor pairs) inlined into the filter expression.
+MAX_INLINE_ANCESTORS = 100_000
+
+
 def drop_ancestor_rules(rules: DataFrame, ancestor_pairs: DataFrame) -> DataFrame:
     """Remove rules whose sides together hold a token and its own ancestor.
 
     ``ancestor_pairs`` has ``token, ancestor`` (e.g. 'P_L', 'P'): such a rule
-    only restates the taxonomy (its confidence towards the parent is 1).
+    only restates the taxonomy (its confidence towards the parent is 1). The
+    pairs come from the category tree, so after a size check they are inlined
+    as a map and the test is a narrow expression on each rule.
     """
-    keyed = rules.withColumn("_rid", F.monotonically_increasing_id())
-    members = keyed.select("_rid", F.explode(F.array_union("antecedents", "consequents")).alias("token"))
-    everything = keyed.select("_rid", F.array_union("antecedents", "consequents").alias("_all"))
-    pairs = broadcast_if_bounded(ancestor_pairs.select("token", "ancestor"))
-    bad = (
-        members.join(pairs, "token")
-        .join(everything, "_rid")
-        .where(F.array_contains("_all", F.col("ancestor")))
-        .select("_rid")
-        .distinct()
-    )
-    return keyed.join(bad, "_rid", "left_anti").drop("_rid")
+    pairs = ancestor_pairs.select("token", "ancestor").distinct()
+    if pairs.count() > MAX_INLINE_ANCESTORS:
+        raise ValueError("taxonomy too large to inline; filter rules with a join instead")
+    kv = []
+    for r in pairs.collect():
+        kv += [F.lit(r["token"]), F.lit(r["ancestor"])]
+    if not kv:
+        return rules
+    parent_of = F.create_map(*kv)
+    both = F.array_union("antecedents", "consequents")
+    restates = F.exists(both, lambda x: F.array_contains(both, F.coalesce(F.element_at(parent_of, x), F.lit(None).cast("string"))))
+    return rules.where(~F.coalesce(restates, F.lit(False)))

@@ -78,7 +78,7 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     ).where(F.col("token").isNotNull())
     per_basket = tokens.distinct()
-    n = per_basket.select("order_id").distinct().count()
+    n = lines.select("order_id").distinct().count()
     return per_basket.groupBy("token", "level").agg(F.count(F.lit(1)).alias("freq")).select(
         "token", F.col("level").cast("int").alias("level"), "freq", (F.col("freq") / F.lit(n)).alias("support")
     )

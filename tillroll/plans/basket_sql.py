@@ -43,7 +43,7 @@ tok AS (
     SELECT DISTINCT order_id, parent AS token, 1 AS level FROM counted WHERE parent IS NOT NULL
     UNION SELECT DISTINCT order_id, parent || '_' || leaf, 2 FROM counted WHERE parent IS NOT NULL
 ),
-nb AS (SELECT count(DISTINCT order_id) AS n FROM tok)
+nb AS (SELECT count(DISTINCT order_id) AS n FROM counted)
 SELECT token, CAST(level AS INTEGER) AS level, count(*) AS freq, count(*) / (SELECT n FROM nb) AS support
 FROM tok GROUP BY token, level"""
 

@@ -180,6 +180,20 @@ sets(yq, items, last_item, freq) AS (
 SELECT s.yq AS year_quarter, {joined_sql("s.items")} AS itemsets, s.freq, s.freq / nq.n AS support
 FROM sets s JOIN nq ON nq.yq = s.yq"""
 
+BASKET_RECOMMENDATIONS_SQL = f"""
+WITH {LEAF_BASKETS_CTE},
+rules AS (
+    SELECT antecedents, consequents[1] AS recommended, confidence, lift
+    FROM ({ASSOCIATION_RULES_ALL_SQL}) WHERE len(consequents) = 1
+),
+cand AS (
+    SELECT b.order_id, r.recommended, r.antecedents, r.confidence, r.lift,
+           row_number() OVER (PARTITION BY b.order_id
+                              ORDER BY r.confidence DESC, r.lift DESC, r.recommended, r.antecedents) AS rn
+    FROM leaf_b b JOIN rules r ON list_has_all(b.items, r.antecedents) AND NOT list_contains(b.items, r.recommended)
+)
+SELECT order_id, recommended, antecedents, confidence, lift FROM cand WHERE rn = 1"""
+
 SQL = {
     "frequent_itemsets": FREQUENT_LEAF_SETS_SQL,
     "category_itemsets_report": CATEGORY_ITEMSETS_REPORT_SQL,
@@ -193,4 +207,5 @@ SQL = {
     "top_itemsets_per_size": TOP_ITEMSETS_PER_SIZE_SQL,
     "yearly_pair_rule_drift": YEARLY_PAIR_RULE_DRIFT_SQL,
     "quarterly_itemsets": QUARTERLY_ITEMSETS_SQL,
+    "basket_recommendations": BASKET_RECOMMENDATIONS_SQL,
 }

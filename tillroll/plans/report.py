@@ -86,6 +86,38 @@ def tagged_rules(sets: DataFrame, min_confidence: float) -> DataFrame:
     return filter_rules(rule_metrics(association_rules(sets)), min_confidence=min_confidence)
 
 
+def _run_sets(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    if run == "category":
+        lines = counted_lines(t.order_lines, t.shop_orders, t.products, t.category_tree)
+        return frequent_itemsets(multilevel_baskets(lines), CATEGORY_MIN_SUPPORT)
+    if run == "payment":
+        lines = counted_lines(t.order_lines, t.shop_orders, t.products, t.category_tree, ["payment_method"])
+        return frequent_itemsets(payment_baskets(lines), PAYMENT_MIN_SUPPORT)
+    lines = counted_lines(
+        t.order_lines, t.shop_orders, t.products, t.category_tree, ["payment_status"], orders_filter=is_refund("payment_status")
+    )
+    return frequent_itemsets(status_baskets(lines), REFUND_MIN_SUPPORT)
+
+
+def category_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of the multi-level run at confidence 0.5 or more, without rules
+    that only restate the taxonomy (a leaf token with its own parent)."""
+    t = Tables(spark, data_dir)
+    sets = _run_sets(spark, data_dir, "category").select("items", "support")
+    return category_rules(sets, ancestor_token_pairs(t.products, t.category_tree))
+
+
+def payment_category_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of the payment run at confidence 0.6 or more."""
+    return tagged_rules(_run_sets(spark, data_dir, "payment").select("items", "support"), PAYMENT_MIN_CONFIDENCE)
+
+
+def refund_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of the refund run at confidence 0.6 or more."""
+    return tagged_rules(_run_sets(spark, data_dir, "refund").select("items", "support"), REFUND_MIN_CONFIDENCE)
+
+
 def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the ten result files under ``out_dir`` and return ``output, rows``
     (data rows per file, read back from the written files)."""
