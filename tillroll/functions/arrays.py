@@ -33,7 +33,7 @@ def combinations(items: Column | str, k: int) -> Column:
 
     return F.when(
         n >= k, F.flatten(F.transform(F.sequence(F.lit(1), n - k + 1), starting_at))
-    ).otherwise(F.array_repeat(F.array_repeat(F.element_at(arr, 1), 0), 0))
+    ).otherwise(F.filter(F.array(arr), lambda x: F.lit(False)))
 
 
 def subset_by_mask(items: str, mask: str) -> Column:

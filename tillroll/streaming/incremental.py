@@ -59,7 +59,7 @@ def landed_between(df: DataFrame, after, upto) -> DataFrame:
 
 
 def incremental_orders_load_to(
-    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, path: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, source_path: str | None = None
 ) -> DataFrame:
     """Load order headers as they land, validated like the full ingest.
 
@@ -71,7 +71,7 @@ def incremental_orders_load_to(
     folders. Returns the loaded table.
     """
     use_rocksdb_state(spark)
-    stream = stream_table(spark, data_dir, "shop_orders", max_files_per_trigger, path=path)
+    stream = stream_table(spark, data_dir, "shop_orders", max_files_per_trigger, path=source_path)
     firsts = stream.dropDuplicates(["order_id"]).withColumn("reason", first_failure(order_checks()))
     out_root = os.path.join(state_dir, "orders")
     q_root = os.path.join(state_dir, "quarantine")

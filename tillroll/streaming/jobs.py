@@ -48,9 +48,13 @@ def run_snapshot_stream(agg: DataFrame, state_dir: str) -> SnapshotTable:
     return sink
 
 
-def streaming_monthly_trend_to(spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_monthly_trend_to(
+    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, source_path: str | None = None
+) -> DataFrame:
+    """Run the monthly-count stream over the headers (``source_path`` may name
+    a folder of landed files instead of the table) and return the sink."""
     use_rocksdb_state(spark)
-    orders = stream_table(spark, data_dir, "shop_orders", max_files_per_trigger)
+    orders = stream_table(spark, data_dir, "shop_orders", max_files_per_trigger, path=source_path)
     return run_snapshot_stream(monthly_trend_stream(orders), state_dir).read("year_month string, count bigint")
 
 
@@ -68,10 +72,13 @@ def leaf_order_count_stream(lines: DataFrame, t: Tables) -> DataFrame:
     return counted.dropDuplicates(["order_id", "leaf"]).groupBy("leaf").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def streaming_leaf_order_counts_to(spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_leaf_order_counts_to(
+    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, source_path: str | None = None
+) -> DataFrame:
+    """Run the leaf-count stream over the lines and return the sink."""
     use_rocksdb_state(spark)
     t = Tables(spark, data_dir)
-    lines = stream_table(spark, data_dir, "order_lines", max_files_per_trigger)
+    lines = stream_table(spark, data_dir, "order_lines", max_files_per_trigger, path=source_path)
     return run_snapshot_stream(leaf_order_count_stream(lines, t), state_dir).read("leaf string, orders bigint")
 
 
@@ -95,13 +102,15 @@ def late_order_streams(orders: DataFrame, late_after_hours: int = 48) -> tuple[D
     return counts, late_rows
 
 
-def streaming_late_orders_to(spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_late_orders_to(
+    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, source_path: str | None = None
+) -> DataFrame:
     """Per-day on-time and late counts; late headers go to a side table
     (``late_orders`` under ``state_dir``, an exactly-once file sink)."""
     use_rocksdb_state(spark)
-    counts, _ = late_order_streams(stream_table(spark, data_dir, "shop_orders", max_files_per_trigger))
+    counts, _ = late_order_streams(stream_table(spark, data_dir, "shop_orders", max_files_per_trigger, path=source_path))
     sink = run_snapshot_stream(counts, os.path.join(state_dir, "counts"))
-    _, late_rows = late_order_streams(stream_table(spark, data_dir, "shop_orders", max_files_per_trigger))
+    _, late_rows = late_order_streams(stream_table(spark, data_dir, "shop_orders", max_files_per_trigger, path=source_path))
     side = late_rows.writeStream.format("parquet").option("path", os.path.join(state_dir, "late_orders"))
     run_available(side, os.path.join(state_dir, "late_checkpoint"))
     return sink.read("order_date date, on_time bigint, late bigint")
@@ -120,7 +129,9 @@ def status_summary_stream(events: DataFrame, known_orders: DataFrame) -> DataFra
     )
 
 
-def streaming_status_upsert_to(spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_status_upsert_to(
+    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, source_path: str | None = None
+) -> DataFrame:
     """Merge the status feed into a per-order status table as events arrive.
 
     The table starts as every order with its stored status; each micro-batch
@@ -134,7 +145,8 @@ def streaming_status_upsert_to(spark: SparkSession, data_dir: str, state_dir: st
     if not target.manifest():
         empty = t.status_updates.select("update_id", "order_id", "status", "changed_at").limit(0)
         target.merge(current_status(orders, empty), 0)
-    summaries = status_summary_stream(stream_table(spark, data_dir, "status_updates", max_files_per_trigger), orders.select("order_id"))
+    events = stream_table(spark, data_dir, "status_updates", max_files_per_trigger, path=source_path)
+    summaries = status_summary_stream(events, orders.select("order_id"))
 
     def merge_batch(df: DataFrame, batch_id: int) -> None:
         rows = df.select(
@@ -150,7 +162,7 @@ def streaming_status_upsert_to(spark: SparkSession, data_dir: str, state_dir: st
 
 
 def streaming_category_quarter_counts_to(
-    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, state_dir: str, max_files_per_trigger: int | None = None, source_path: str | None = None
 ) -> DataFrame:
     """Orders per leaf and quarter maintained from the line stream.
 
@@ -165,7 +177,7 @@ def streaming_category_quarter_counts_to(
     """
     t = Tables(spark, data_dir)
     dims = broadcast_if_bounded(product_categories(t.products, t.category_tree).select("product_id", "leaf"))
-    lines = stream_table(spark, data_dir, "order_lines", max_files_per_trigger)
+    lines = stream_table(spark, data_dir, "order_lines", max_files_per_trigger, path=source_path)
     pairs_stream = (
         lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
         .join(dims, "product_id")
