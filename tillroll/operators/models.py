@@ -125,23 +125,25 @@ def holdout_flag(order_id: str = "order_id", share_denominator: int = 5, seed: i
     return F.pmod(F.xxhash64(F.col(order_id), F.lit(seed)), F.lit(share_denominator)) == 0
 
 
-def refund_risk_pipeline() -> Pipeline:
-    """Binary basket-of-leaves features, one-hot payment method and channel,
-    and a regularised logistic regression."""
+def refund_risk_pipeline(reg_param: float = 0.2) -> Pipeline:
+    """Binary basket features (leaves, and the parents the leaves belong to),
+    one-hot payment method and channel, and a regularised logistic
+    regression."""
     return Pipeline(
         stages=[
             CountVectorizer(inputCol="items", outputCol="leaf_vec", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="parents", outputCol="parent_vec", binary=True, minDF=1.0),
             StringIndexer(inputCols=["method", "channel"], outputCols=["method_ix", "channel_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["method_ix", "channel_ix"], outputCols=["method_vec", "channel_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["leaf_vec", "method_vec", "channel_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            VectorAssembler(inputCols=["leaf_vec", "parent_vec", "method_vec", "channel_vec"], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
         ]
     )
 
 
-def train_refund_model(examples: DataFrame) -> PipelineModel:
+def train_refund_model(examples: DataFrame, reg_param: float = 0.2) -> PipelineModel:
     """Fit on the rows outside the holdout."""
-    return refund_risk_pipeline().fit(examples.where(~F.col("in_holdout")))
+    return refund_risk_pipeline(reg_param).fit(examples.where(~F.col("in_holdout")))
 
 
 def score_refund_model(model: PipelineModel, examples: DataFrame) -> DataFrame:

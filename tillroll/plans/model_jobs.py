@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import quarter_index
 from tillroll.functions.text import clean_method
-from tillroll.operators.baskets import leaf_baskets
 from tillroll.operators.lines import dated_lines
 from tillroll.operators.models import (
     forecast_backtest,
@@ -72,10 +71,15 @@ def refund_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines_of(tables(spark, data_dir), ["payment_method", "payment_status", "channel"]).where(
         F.col("payment_status").isin(*KNOWN_STATUSES)
     )
-    b = leaf_baskets(lines, keep=["payment_method", "payment_status", "channel"])
+    b = lines.groupBy("order_id").agg(
+        F.array_sort(F.collect_set("leaf")).alias("items"),
+        F.array_sort(F.collect_set("parent")).alias("parents"),
+        *[F.first(c).alias(c) for c in ("payment_method", "payment_status", "channel")],
+    )
     return b.select(
         "order_id",
         "items",
+        "parents",
         F.coalesce(clean_method("payment_method"), F.lit("none")).alias("method"),
         F.col("channel"),
         F.when(is_refund("payment_status"), 1.0).otherwise(0.0).alias("label"),
