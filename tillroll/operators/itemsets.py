@@ -28,8 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.ml.fpm import FPGrowth
+
 from tillroll.functions.arrays import combinations
-from tillroll.functions.thresholds import meets_support
+from tillroll.functions.thresholds import meets_support, min_count
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.session import cut_lineage
 
@@ -70,6 +72,7 @@ def frequent_itemsets(
     group_cols: Sequence[str] = (),
     max_len: int | None = None,
     items_col: str = "items",
+    method: str = "auto",
 ) -> DataFrame:
     """Every token set held by at least ``min_support`` of the baskets of its group.
 
@@ -78,9 +81,57 @@ def frequent_itemsets(
     support, n_baskets`` with ``items`` sorted by code point. No length limit
     unless ``max_len`` is given. An empty input gives an empty result.
 
-    The driver only sees the level counts it needs to decide whether to
-    continue and whether a level's sets are small enough to broadcast.
+    ``method`` 'fpgrowth' mines one population with Spark ML's parallel
+    FP-growth; 'levelwise' counts level by level and also handles groups and a
+    length limit; 'auto' picks FP-growth when it applies.
+    """
+    if method == "fpgrowth" or (method == "auto" and not group_cols and max_len is None):
+        return _fpgrowth_itemsets(baskets, min_support, items_col)
+    return _levelwise_itemsets(baskets, min_support, group_cols, max_len, items_col)
+
+
+def _fpgrowth_itemsets(baskets: DataFrame, min_support: float | str, items_col: str = "items") -> DataFrame:
+    """Parallel FP-growth (Li et al., 2008) with an exact threshold.
+
+    FP-growth keeps a set when ``freq >= ceil(minSupport * N)``; the exact
+    smallest count is computed in integers and passed as ``(count - 0.5) / N``
+    so no rounding of ``min_support * N`` can move the cut. Conditional
+    transactions are grouped by item partition and combined into FP-trees on
+    the map side, so a token held by a large share of baskets collapses to one
+    tree node per task before the shuffle.
     """
+    spark = baskets.sparkSession
+    b = baskets.select(F.array_distinct(F.col(items_col)).alias("items")).persist(StorageLevel.MEMORY_AND_DISK)
+    n = b.count()
+    if n == 0:
+        b.unpersist()
+        return spark.createDataFrame([], _result_schema(baskets, []))
+    need = max(min_count(n, min_support), 1)
+    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, numPartitions=b.rdd.getNumPartitions()).fit(b)
+    # Mined once and kept: rules and reports read the sets several times.
+    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
+    sets.count()
+    b.unpersist()
+    return sets.select(
+        "items",
+        F.size("items").alias("size"),
+        "freq",
+        (F.col("freq") / F.lit(n)).alias("support"),
+        F.lit(n).cast("long").alias("n_baskets"),
+    )
+
+
+def _levelwise_itemsets(
+    baskets: DataFrame,
+    min_support: float | str,
+    group_cols: Sequence[str] = (),
+    max_len: int | None = None,
+    items_col: str = "items",
+) -> DataFrame:
+    """Level-wise counting (see the module notes); the driver only sees the
+    level counts it needs to decide whether to continue and whether a level's
+    sets are small enough to broadcast."""
     g = list(group_cols)
     spark = baskets.sparkSession
     # Empty baskets count in N but hold no set.

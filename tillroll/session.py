@@ -11,13 +11,18 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job in this package: adaptive execution re-plans
 # joins and partition counts from measured shuffle sizes and splits skewed
-# partitions; ANSI mode stays on so arithmetic errors surface.
+# partitions; a join side is broadcast only when its measured size at run
+# time is small (or after an explicit row count), never on a file-size
+# estimate; ANSI mode stays on so arithmetic errors surface.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -69,8 +74,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
-    Used for results that feed several later stages (baskets, itemsets), so a
-    lost executor re-reads them instead of recomputing the whole plan.
+    Used inside iterations, whose plans would otherwise grow with every
+    step; a lost executor then re-reads the files instead of recomputing.
+    The rows are cached first so writing the checkpoint does not compute
+    them a second time.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=eager)
+    cached.unpersist()
+    return out
