@@ -30,11 +30,11 @@ def test_distinct_sketch_error(spark, sf01):
 
 def test_quantile_ranks(spark, sf01):
     b = basket_jobs.leaf_baskets(spark, sf01)
-    from tillroll.plans.common import lines_of, tables
     from tillroll.functions.calendar import year_quarter
     from tillroll.operators.baskets import leaf_baskets
+    from tillroll.plans.common import orders_of, tables
 
-    sized = leaf_baskets(lines_of(tables(spark, sf01), ["order_ts"]), keep=["order_ts"]).where(F.col("order_ts").isNotNull())
+    sized = leaf_baskets(orders_of(tables(spark, sf01), ["order_ts"]), keep=["order_ts"]).where(F.col("order_ts").isNotNull())
     sizes = {}
     for r in sized.select(year_quarter("order_ts").alias("q"), "size").collect():
         sizes.setdefault(r["q"], []).append(r["size"])

@@ -1,9 +1,11 @@
 """Baskets: the set of distinct tokens of one order.
 
-Baskets are built with one aggregation per order over counted lines that are
-already partitioned on ``order_id``. ``collect_set`` keeps only distinct
-tokens, so a basket's size is bounded by the number of categories however many
-lines the order has.
+Baskets are narrow expressions over the per-order category summary
+(:func:`tillroll.operators.lines.order_categories`), whose sets are bounded by
+the taxonomy however many lines an order has. Every order with a counted
+line is a basket, even when all its tokens are missing (e.g. a leaf whose
+parent is absent from the tree): it then holds no token but still counts
+among the baskets.
 """
 
 from __future__ import annotations
@@ -19,44 +21,40 @@ from tillroll.functions.text import PAYMENT_PREFIX, STATUS_PREFIX, clean_method,
 REFUND_STATUSES = ("已退款", "部分退款")
 
 
-def hierarchy_tokens(lines: DataFrame) -> DataFrame:
-    """One row per (line, token): the parent name and the 'parent_leaf' token."""
-    return lines.select(
-        "order_id", F.explode(F.array(F.col("parent"), qualified_leaf("parent", "leaf"))).alias("token")
-    )
+def _sorted_set(arr) -> Column:
+    return F.array_sort(F.array_distinct(F.array_compact(arr)))
 
 
-def build_baskets(
-    rows: DataFrame,
-    token: Column | str,
-    keep: Sequence[str] = (),
-    id_col: str = "order_id",
-) -> DataFrame:
-    """Collapse rows to ``id_col, items`` (+ ``keep``, constant per order);
-    ``items`` is sorted by code point, distinct, without NULL.
+def leaf_items(cats: Column | str = "cats") -> Column:
+    """Distinct bare leaf names, sorted by code point."""
+    return _sorted_set(F.transform(cats, lambda c: c["leaf"]))
 
-    Every order with a row is a basket, even when all its tokens are NULL
-    (e.g. a leaf whose parent is missing): it then holds no token but still
-    counts among the baskets."""
-    tok = F.col(token) if isinstance(token, str) else token
-    aggs = [F.array_sort(F.collect_set(tok)).alias("items")]
-    aggs += [F.first(c).alias(c) for c in keep]
-    return rows.groupBy(id_col).agg(*aggs)
 
+def parent_items(cats: Column | str = "cats") -> Column:
+    """Distinct parent names (a missing parent adds nothing)."""
+    return _sorted_set(F.transform(cats, lambda c: c["parent"]))
 
-def leaf_baskets(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+
+def multilevel_items(cats: Column | str = "cats") -> Column:
+    """Parent tokens and 'parent_leaf' tokens; a leaf named like its parent
+    still gives two tokens ('P' and 'P_P'); a missing parent gives none."""
+    return _sorted_set(F.flatten(F.transform(cats, lambda c: F.array(c["parent"], qualified_leaf(c["parent"], c["leaf"])))))
+
+
+def leaf_baskets(order_cats: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``order_id, items, size`` of distinct bare leaf names (+ ``keep``)."""
-    return build_baskets(lines, "leaf", keep).withColumn("size", F.size("items"))
+    return order_cats.select("order_id", leaf_items().alias("items"), *keep).withColumn("size", F.size("items"))
 
 
-def parent_baskets(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``order_id, items`` of distinct parent names."""
-    return build_baskets(lines, "parent", keep)
+def parent_baskets(order_cats: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``order_id, items`` of distinct parent names. An order whose leaves all
+    lack a parent is an empty basket; it still counts among the baskets."""
+    return order_cats.select("order_id", parent_items().alias("items"), *keep)
 
 
-def multilevel_baskets(lines: DataFrame) -> DataFrame:
+def multilevel_baskets(order_cats: DataFrame) -> DataFrame:
     """``order_id, items``: parent tokens and parent-qualified leaf tokens."""
-    return build_baskets(hierarchy_tokens(lines), "token")
+    return order_cats.select("order_id", multilevel_items().alias("items"))
 
 
 def add_attribute_token(baskets: DataFrame, attr: Column | str, prefix: str) -> DataFrame:
@@ -66,18 +64,18 @@ def add_attribute_token(baskets: DataFrame, attr: Column | str, prefix: str) ->
     return baskets.withColumn("items", F.array_sort(F.array_union(F.col("items"), tok)))
 
 
-def payment_baskets(lines_with_method: DataFrame) -> DataFrame:
+def payment_baskets(order_cats: DataFrame) -> DataFrame:
     """Leaf baskets plus one '支付方式_<method>' token (method trimmed; blank adds none).
 
-    ``lines_with_method`` are counted lines carrying ``payment_method``.
+    ``order_cats`` must carry ``payment_method``.
     """
-    b = leaf_baskets(lines_with_method, keep=["payment_method"])
+    b = leaf_baskets(order_cats, keep=["payment_method"])
     return add_attribute_token(b, clean_method("payment_method"), PAYMENT_PREFIX).select("order_id", "items")
 
 
-def status_baskets(lines_with_status: DataFrame, status_col: str = "payment_status") -> DataFrame:
+def status_baskets(order_cats: DataFrame, status_col: str = "payment_status") -> DataFrame:
     """Leaf baskets plus one 'STATUS_<status>' token."""
-    b = leaf_baskets(lines_with_status, keep=[status_col])
+    b = leaf_baskets(order_cats, keep=[status_col])
     return add_attribute_token(b, status_col, STATUS_PREFIX).select("order_id", "items")
 
 

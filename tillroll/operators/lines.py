@@ -1,14 +1,22 @@
-"""Order headers and counted order lines.
+"""Order headers, counted order lines and per-order category summaries.
 
 A line *counts* when it is a distinct (order_id, line_no) row, its order is in
 ``shop_orders``, its product is in ``products``, that product's category is a
-leaf (level 2) of ``category_tree``, and its quantity is positive. Every
-category analysis starts from these lines.
-
-Partitioning: lines and order headers are both hash-partitioned on
-``order_id`` once; the de-duplication, the join with the headers and the
-per-order basket aggregation that follows all reuse that partitioning, so the
-largest table crosses the network once.
+leaf (level 2) of ``category_tree``, and its quantity is positive.
+
+Two shapes feed the analyses:
+
+* :func:`order_categories` — one row per order with a counted line, holding
+  the distinct (leaf, parent) pairs of its lines. Lines are mapped to
+  categories against the broadcast catalog and folded per order with a
+  partial (map-side) ``collect_set``, so repeated lines and even a huge group
+  of copies collapse inside each task; the set is bounded by the taxonomy.
+  Only then is the result joined to the order headers, one row per order on
+  each side. Every basket and per-category order count starts here, and the
+  line table crosses the network once, already reduced.
+* :func:`counted_lines` — the distinct lines themselves, for jobs that count
+  lines or units. Copies are removed by a partial aggregation before the
+  shuffle, then the lines meet the headers in a join on ``order_id``.
 """
 
 from __future__ import annotations
@@ -48,23 +56,64 @@ def product_categories(products: DataFrame, category_tree: DataFrame) -> DataFra
 def distinct_orders(shop_orders: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per order_id with ``columns``; repeated rows are exact copies.
 
-    The result is hash-partitioned on ``order_id``.
+    De-duplication aggregates map-side first, so copies of one order never
+    pile up in a single task; the result is hash-partitioned on ``order_id``.
     """
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return shop_orders.select(*cols).repartition("order_id").dropDuplicates(["order_id"])
+    return shop_orders.select(*cols).dropDuplicates(["order_id"])
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, line_no) rows with a product and a positive quantity,
-    hash-partitioned on ``order_id``."""
+    """Distinct (order_id, line_no) rows with a product and a positive quantity
+    (copies folded map-side before the shuffle)."""
     return (
         order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
         .select("order_id", "line_no", "product_id", "quantity")
-        .repartition("order_id")
         .dropDuplicates(["order_id", "line_no"])
     )
 
 
+CATEGORY_PAIR = "struct<leaf: string, parent: string>"
+
+
+def order_categories(
+    order_lines: DataFrame,
+    shop_orders: DataFrame,
+    products: DataFrame,
+    category_tree: DataFrame,
+    order_columns: Sequence[str] = (),
+    orders_filter=None,
+) -> DataFrame:
+    """``order_id, cats`` (+ ``order_columns``): one row per order with a
+    counted line; ``cats`` is the sorted array of distinct
+    ``struct(leaf, parent)`` of its counted lines.
+
+    ``orders_filter`` (a Column over order columns) restricts the orders
+    before the join and is pushed to the header scan.
+    """
+    dims = broadcast_if_bounded(product_categories(products, category_tree).select("product_id", "leaf", "parent"))
+    per_order = (
+        order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .join(dims, "product_id")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_set(F.struct("leaf", "parent"))).alias("cats"))
+    )
+    orders = shop_orders if orders_filter is None else shop_orders.where(orders_filter)
+    headers = distinct_orders(orders, order_columns)
+    return per_order.join(headers, "order_id").select(
+        "order_id", "cats", *[c for c in order_columns if c != "order_id"]
+    )
+
+
+def order_leaf_rows(order_cats: DataFrame) -> DataFrame:
+    """One row per (order, distinct leaf) of an :func:`order_categories` table:
+    ``order_id, leaf, parent`` plus the order columns. Stays partitioned on
+    ``order_id``."""
+    others = [c for c in order_cats.columns if c not in ("order_id", "cats")]
+    return order_cats.select("order_id", F.inline("cats"), *others)
+
+
 def counted_lines(
     order_lines: DataFrame,
     shop_orders: DataFrame,

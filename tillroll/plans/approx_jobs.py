@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import year_month, year_quarter
 from tillroll.operators.baskets import leaf_baskets
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.lines import dated_lines
+from tillroll.operators.lines import dated_lines, order_leaf_rows
 from tillroll.operators.sketches import (
     approx_quantiles,
     distinct_sketches,
@@ -20,7 +20,7 @@ from tillroll.operators.sketches import (
     sampled_support,
     sketch_estimates,
 )
-from tillroll.plans.common import lines_of, tables
+from tillroll.plans.common import lines_of, orders_of, tables
 
 
 def approx_leaf_support(
@@ -29,7 +29,7 @@ def approx_leaf_support(
     """Share of baskets holding each leaf, estimated from a hash sample of
     baskets sized so each estimate is within ``epsilon`` with probability
     ``1 - delta``; the basket count itself is exact."""
-    b = leaf_baskets(lines_of(tables(spark, data_dir))).select("order_id", "items").persist()
+    b = leaf_baskets(orders_of(tables(spark, data_dir))).select("order_id", "items").persist()
     n = b.count()
     rate = sample_rate(hoeffding_sample_size(epsilon, delta), n)
     s = sampled_support(b, rate, seed=seed)
@@ -43,7 +43,7 @@ def approx_leaf_support(
 def leaf_month_sketches(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog sketch of order ids per (leaf, month), from 2000 on; the
     lines are not de-duplicated per order first, the sketch absorbs repeats."""
-    lines = dated_lines(lines_of(tables(spark, data_dir), ["order_ts"]))
+    lines = dated_lines(order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])))
     return distinct_sketches(lines.withColumn("year_month", year_month("order_ts")), ["leaf", "year_month"], "order_id", lg_config_k)
 
 
@@ -54,7 +54,7 @@ def approx_orders_per_leaf_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of leaf-basket size per quarter."""
-    b = leaf_baskets(lines_of(tables(spark, data_dir), ["order_ts"]), keep=["order_ts"]).where(
+    b = leaf_baskets(orders_of(tables(spark, data_dir), ["order_ts"]), keep=["order_ts"]).where(
         F.col("order_ts").isNotNull()
     )
     b = b.select(year_quarter("order_ts").alias("year_quarter"), "size")
@@ -84,7 +84,7 @@ def sampled_frequent_itemsets(
     ``min_support`` then lists every set with support at least
     ``min_support + epsilon`` and none below ``min_support - epsilon``.
     """
-    b = leaf_baskets(lines_of(tables(spark, data_dir))).select("order_id", "items").persist()
+    b = leaf_baskets(orders_of(tables(spark, data_dir))).select("order_id", "items").persist()
     n = b.count()
     n_leaves = b.select(F.explode("items")).distinct().count()
     required = hoeffding_sample_size(epsilon, delta, n_estimates=math.pow(2.0, min(n_leaves, 1000)))

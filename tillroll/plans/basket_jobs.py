@@ -6,18 +6,19 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import frozenset_style, joined_style, qualified_leaf
+from tillroll.functions.text import frozenset_style, joined_style
 from tillroll.operators.baskets import (
     is_refund,
     leaf_baskets as build_leaf_baskets,
     multilevel_baskets as build_multilevel_baskets,
+    multilevel_items,
     payment_baskets as build_payment_baskets,
     status_baskets,
 )
-from tillroll.plans.common import lines_of, tables
+from tillroll.plans.common import lines_of, orders_of, tables
 
 
 def order_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,55 +45,53 @@ def category_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaf_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per order: distinct bare leaf names, sorted, with its size."""
-    return build_leaf_baskets(lines_of(tables(spark, data_dir))).select(
+    return build_leaf_baskets(orders_of(tables(spark, data_dir))).select(
         "order_id", "items", F.col("size").cast("int").alias("size")
     )
 
 
 def multilevel_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per order of parent and parent-qualified leaf tokens."""
-    return build_multilevel_baskets(lines_of(tables(spark, data_dir)))
+    return build_multilevel_baskets(orders_of(tables(spark, data_dir)))
 
 
 def payment_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf baskets plus the order's payment-method token."""
-    return build_payment_baskets(lines_of(tables(spark, data_dir), ["payment_method"]))
+    return build_payment_baskets(orders_of(tables(spark, data_dir), ["payment_method"]))
 
 
 def refund_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf baskets of refunded / partly refunded orders plus their status token."""
     t = tables(spark, data_dir)
-    return status_baskets(lines_of(t, ["payment_status"], orders_filter=is_refund("payment_status")))
+    return status_baskets(orders_of(t, ["payment_status"], orders_filter=is_refund("payment_status")))
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of multi-level baskets holding each token, with its level."""
-    lines = lines_of(tables(spark, data_dir))
-    tokens = lines.select(
-        "order_id",
+    orders = orders_of(tables(spark, data_dir)).persist()
+    n = orders.count()
+    tokens = orders.select(
         F.inline(
-            F.array(
-                F.struct(F.col("parent").alias("token"), F.lit(1).alias("level")),
-                F.struct(qualified_leaf("parent", "leaf").alias("token"), F.lit(2).alias("level")),
+            F.transform(
+                multilevel_items(),
+                lambda t: F.struct(t.alias("token"), F.when(F.array_contains(F.transform("cats", lambda c: c["parent"]), t), 1).otherwise(2).alias("level")),
             )
-        ),
-    ).where(F.col("token").isNotNull())
-    per_basket = tokens.distinct()
-    n = lines.select("order_id").distinct().count()
-    return per_basket.groupBy("token", "level").agg(F.count(F.lit(1)).alias("freq")).select(
+        )
+    )
+    return tokens.groupBy("token", "level").agg(F.count(F.lit(1)).alias("freq")).select(
         "token", F.col("level").cast("int").alias("level"), "freq", (F.col("freq") / F.lit(n)).alias("support")
     )
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leaf baskets hold 1, 2, 3, ... distinct leaves, and their share."""
-    b = build_leaf_baskets(lines_of(tables(spark, data_dir)))
-    sizes = b.groupBy(F.col("size").cast("int").alias("size")).agg(F.count(F.lit(1)).alias("baskets"))
-    total = F.sum("baskets").over(Window.partitionBy())
-    return sizes.select("size", "baskets", (F.col("baskets") / total).alias("share"))
+    b = build_leaf_baskets(orders_of(tables(spark, data_dir)))
+    sizes = b.groupBy(F.col("size").cast("int").alias("size")).agg(F.count(F.lit(1)).alias("baskets")).persist()
+    n = sizes.agg(F.sum("baskets")).first()[0] or 0
+    return sizes.select("size", "baskets", (F.col("baskets") / F.lit(n)).alias("share"))
 
 
 def basket_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leaf basket rendered in the joined and the frozenset text styles."""
-    b = build_leaf_baskets(lines_of(tables(spark, data_dir)))
+    b = build_leaf_baskets(orders_of(tables(spark, data_dir)))
     return b.select("order_id", joined_style("items").alias("joined"), frozenset_style("items").alias("frozenset"))

@@ -1,4 +1,5 @@
-"""Shared inputs of the jobs: counted lines and baskets of one data folder."""
+"""Shared inputs of the jobs over one data folder: counted lines and the
+per-order category summary."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.operators.lines import counted_lines
+from tillroll.operators.lines import counted_lines, order_categories
 from tillroll.sources.tables import Tables
 
 
@@ -15,5 +16,10 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def lines_of(t: Tables, order_columns: Sequence[str] = (), orders_filter: Column | None = None) -> DataFrame:
-    """Counted lines of the folder, carrying ``order_columns`` of the header."""
+    """Distinct counted lines of the folder, carrying ``order_columns`` of the header."""
     return counted_lines(t.order_lines, t.shop_orders, t.products, t.category_tree, order_columns, orders_filter)
+
+
+def orders_of(t: Tables, order_columns: Sequence[str] = (), orders_filter: Column | None = None) -> DataFrame:
+    """Per-order category summary (``order_id, cats`` + ``order_columns``)."""
+    return order_categories(t.order_lines, t.shop_orders, t.products, t.category_tree, order_columns, orders_filter)

@@ -25,7 +25,7 @@ from tillroll.operators.itemsets import (
 )
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.rules import association_rules, rule_metrics
-from tillroll.plans.common import lines_of, tables
+from tillroll.plans.common import orders_of, tables
 
 CATEGORY_MIN_SUPPORT = "0.02"
 PAYMENT_MIN_SUPPORT = "0.01"
@@ -34,7 +34,7 @@ LEAF_MIN_SUPPORT = "0.01"
 
 
 def _leaf_baskets(spark: SparkSession, data_dir: str, order_columns=()) -> DataFrame:
-    return leaf_baskets(lines_of(tables(spark, data_dir), list(order_columns)), keep=list(order_columns))
+    return leaf_baskets(orders_of(tables(spark, data_dir), list(order_columns)), keep=list(order_columns))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: str | float = LEAF_MIN_SUPPORT) -> DataFrame:
@@ -44,7 +44,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: str | flo
 
 def category_itemsets_report(spark: SparkSession, data_dir: str, min_support: str | float = CATEGORY_MIN_SUPPORT) -> DataFrame:
     """Frequent sets of parent and parent-qualified leaf tokens, joined style."""
-    b = multilevel_baskets(lines_of(tables(spark, data_dir)))
+    b = multilevel_baskets(orders_of(tables(spark, data_dir)))
     return mine(b, min_support).select(joined_style("items").alias("itemsets"), "freq", "support")
 
 
@@ -52,14 +52,14 @@ def payment_category_itemsets_report(
     spark: SparkSession, data_dir: str, min_support: str | float = PAYMENT_MIN_SUPPORT
 ) -> DataFrame:
     """Frequent sets of leaf names plus a payment-method token, frozenset style."""
-    b = payment_baskets(lines_of(tables(spark, data_dir), ["payment_method"]))
+    b = payment_baskets(orders_of(tables(spark, data_dir), ["payment_method"]))
     return mine(b, min_support).select(frozenset_style("items").alias("itemsets"), "freq", "support")
 
 
 def refund_sets(spark: SparkSession, data_dir: str, min_support: str | float = REFUND_MIN_SUPPORT) -> DataFrame:
     """Frequent sets (arrays) of the refund run: leaves plus status token, refunds only."""
     t = tables(spark, data_dir)
-    b = status_baskets(lines_of(t, ["payment_status"], orders_filter=is_refund("payment_status")))
+    b = status_baskets(orders_of(t, ["payment_status"], orders_filter=is_refund("payment_status")))
     return mine(b, min_support)
 
 
@@ -72,7 +72,7 @@ def refund_itemsets_report(spark: SparkSession, data_dir: str, min_support: str
 
 def parent_category_itemsets(spark: SparkSession, data_dir: str, min_support: str | float = CATEGORY_MIN_SUPPORT) -> DataFrame:
     """Frequent sets of parent category names, joined style."""
-    b = parent_baskets(lines_of(tables(spark, data_dir)))
+    b = parent_baskets(orders_of(tables(spark, data_dir)))
     return mine(b, min_support).select(joined_style("items").alias("itemsets"), "freq", "support")
 
 

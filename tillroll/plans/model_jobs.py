@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import quarter_index
 from tillroll.functions.text import clean_method
-from tillroll.operators.lines import dated_lines
+from tillroll.operators.baskets import leaf_items, parent_items
+from tillroll.operators.lines import dated_lines, order_leaf_rows
 from tillroll.operators.models import (
     forecast_backtest,
     holdout_auc,
@@ -22,7 +23,7 @@ from tillroll.operators.models import (
 from tillroll.operators.quality import KNOWN_STATUSES
 from tillroll.operators.baskets import is_refund
 from tillroll.operators.seasonal import category_period_counts
-from tillroll.plans.common import lines_of, tables
+from tillroll.plans.common import orders_of, tables
 from tillroll.session import scratch_path
 
 
@@ -33,7 +34,7 @@ def _quarter_counts_and_cutoff(spark: SparkSession, data_dir: str) -> tuple[Data
     time falls on its last day; otherwise the quarter before it is the last
     complete one.
     """
-    lines = dated_lines(lines_of(tables(spark, data_dir), ["order_ts"]))
+    lines = dated_lines(order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])))
     counts = category_period_counts(lines, "quarter").persist()
     last = lines.agg(F.max("order_ts").alias("m")).select(
         (F.year("m") * 4 + F.quarter("m") - 1).alias("q"),
@@ -68,18 +69,13 @@ def category_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf basket of an order with a known status: features
     (leaves, trimmed method, channel), label and the fixed holdout flag."""
-    lines = lines_of(tables(spark, data_dir), ["payment_method", "payment_status", "channel"]).where(
+    b = orders_of(tables(spark, data_dir), ["payment_method", "payment_status", "channel"]).where(
         F.col("payment_status").isin(*KNOWN_STATUSES)
     )
-    b = lines.groupBy("order_id").agg(
-        F.array_sort(F.collect_set("leaf")).alias("items"),
-        F.array_sort(F.collect_set("parent")).alias("parents"),
-        *[F.first(c).alias(c) for c in ("payment_method", "payment_status", "channel")],
-    )
     return b.select(
         "order_id",
-        "items",
-        "parents",
+        leaf_items().alias("items"),
+        parent_items().alias("parents"),
         F.coalesce(clean_method("payment_method"), F.lit("none")).alias("method"),
         F.col("channel"),
         F.when(is_refund("payment_status"), 1.0).otherwise(0.0).alias("label"),

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import LEVEL_SEPARATOR, frozenset_style, joined_style, qualified_leaf
 from tillroll.operators.baskets import is_refund, multilevel_baskets, payment_baskets, status_baskets
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.lines import counted_lines, distinct_orders, product_categories
+from tillroll.operators.lines import distinct_orders, order_categories, order_leaf_rows, product_categories
 from tillroll.operators.rules import RULE_EXPORT_HEADER, association_rules, drop_ancestor_rules, filter_rules, rule_metrics
 from tillroll.operators.seasonal import category_period_counts, mean_pct_change_growth, orders_per_period, top_k
 from tillroll.functions.calendar import is_valid_order_ts
@@ -89,15 +89,15 @@ def tagged_rules(sets: DataFrame, min_confidence: float) -> DataFrame:
 def _run_sets(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     t = Tables(spark, data_dir)
     if run == "category":
-        lines = counted_lines(t.order_lines, t.shop_orders, t.products, t.category_tree)
-        return frequent_itemsets(multilevel_baskets(lines), CATEGORY_MIN_SUPPORT)
+        orders = order_categories(t.order_lines, t.shop_orders, t.products, t.category_tree)
+        return frequent_itemsets(multilevel_baskets(orders), CATEGORY_MIN_SUPPORT)
     if run == "payment":
-        lines = counted_lines(t.order_lines, t.shop_orders, t.products, t.category_tree, ["payment_method"])
-        return frequent_itemsets(payment_baskets(lines), PAYMENT_MIN_SUPPORT)
-    lines = counted_lines(
+        orders = order_categories(t.order_lines, t.shop_orders, t.products, t.category_tree, ["payment_method"])
+        return frequent_itemsets(payment_baskets(orders), PAYMENT_MIN_SUPPORT)
+    orders = order_categories(
         t.order_lines, t.shop_orders, t.products, t.category_tree, ["payment_status"], orders_filter=is_refund("payment_status")
     )
-    return frequent_itemsets(status_baskets(lines), REFUND_MIN_SUPPORT)
+    return frequent_itemsets(status_baskets(orders), REFUND_MIN_SUPPORT)
 
 
 def category_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,14 +122,14 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the ten result files under ``out_dir`` and return ``output, rows``
     (data rows per file, read back from the written files)."""
     t = Tables(spark, data_dir, check_columns=True)
-    lines = counted_lines(
+    orders_cats = order_categories(
         t.order_lines, t.shop_orders, t.products, t.category_tree, ["order_ts", "payment_method", "payment_status"]
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
-    cat_sets = frequent_itemsets(multilevel_baskets(lines), CATEGORY_MIN_SUPPORT).select("items", "freq", "support")
-    pay_sets = frequent_itemsets(payment_baskets(lines), PAYMENT_MIN_SUPPORT).select("items", "freq", "support")
-    refund_lines = lines.where(is_refund("payment_status"))
-    ref_sets = frequent_itemsets(status_baskets(refund_lines), REFUND_MIN_SUPPORT).select("items", "freq", "support")
+    cat_sets = frequent_itemsets(multilevel_baskets(orders_cats), CATEGORY_MIN_SUPPORT).select("items", "freq", "support")
+    pay_sets = frequent_itemsets(payment_baskets(orders_cats), PAYMENT_MIN_SUPPORT).select("items", "freq", "support")
+    refunds = orders_cats.where(is_refund("payment_status"))
+    ref_sets = frequent_itemsets(status_baskets(refunds), REFUND_MIN_SUPPORT).select("items", "freq", "support")
 
     def p(name: str) -> str:
         return os.path.join(out_dir, name)
@@ -148,11 +148,11 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write_csv(orders_per_period(orders, "quarter"), p(OUTPUTS[7]), ["year_quarter"])
     write_csv(orders_per_period(orders, "weekday"), p(OUTPUTS[8]), ["day_of_week"])
 
-    counts = category_period_counts(lines.where(is_valid_order_ts("order_ts")), "quarter")
+    counts = category_period_counts(order_leaf_rows(orders_cats).where(is_valid_order_ts("order_ts")), "quarter")
     growth = mean_pct_change_growth(counts, "leaf", "year_quarter").select(F.col("leaf").alias("categories"), "growth_rate")
     write_json_array(top_k(growth, "growth_rate", "categories", 5), p(OUTPUTS[9]), ["categories", "growth_rate"], "rank", {"growth_rate": 10})
 
-    lines.unpersist()
+    orders_cats.unpersist()
     orders.unpersist()
     return report_row_counts(spark, out_dir)
 

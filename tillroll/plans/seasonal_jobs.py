@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import day_of_week, year_month, year_quarter
 from tillroll.functions.text import clean_method
 from tillroll.operators.baskets import REFUND_STATUSES
-from tillroll.operators.lines import dated_lines, distinct_orders
+from tillroll.operators.lines import dated_lines, distinct_orders, order_leaf_rows
 from tillroll.operators.seasonal import (
     category_period_counts,
     compound_growth,
@@ -16,7 +16,7 @@ from tillroll.operators.seasonal import (
     orders_per_period,
     top_k,
 )
-from tillroll.plans.common import lines_of, tables
+from tillroll.plans.common import orders_of, tables
 
 REFUNDED, PARTLY_REFUNDED = REFUND_STATUSES
 
@@ -54,7 +54,7 @@ def order_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated_lines(lines_of(tables(spark, data_dir), ["order_ts"]))
+    return dated_lines(order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])))
 
 
 def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def top_growth_parents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def parent_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per parent category and month (every dated order)."""
-    lines = lines_of(tables(spark, data_dir), ["order_ts"]).where(F.col("order_ts").isNotNull())
+    lines = order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])).where(F.col("order_ts").isNotNull())
     return category_period_counts(lines, "month", category_col="parent")
 
 
@@ -116,8 +116,7 @@ def payment_method_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refund_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each leaf's orders that are refunded or partly refunded (stored status)."""
-    lines = lines_of(tables(spark, data_dir), ["payment_status"])
-    per_order = lines.select("order_id", "leaf", "payment_status").distinct()
+    per_order = order_leaf_rows(orders_of(tables(spark, data_dir), ["payment_status"]))
     agg = per_order.groupBy("leaf").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("payment_status") == REFUNDED).alias("refunded"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import frozenset_style
 from tillroll.operators.baskets import is_refund, status_baskets
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.lines import counted_lines, distinct_orders
+from tillroll.operators.lines import distinct_orders, order_categories
 from tillroll.operators.status import current_status, distinct_events, status_history
 from tillroll.plans.common import tables
 from tillroll.plans.mining_jobs import REFUND_MIN_SUPPORT
@@ -51,6 +51,6 @@ def refund_itemsets_current_status(spark: SparkSession, data_dir: str, min_suppo
     status = current_status_of(spark, data_dir).where(is_refund("status")).select(
         "order_id", F.col("status").alias("payment_status")
     )
-    lines = counted_lines(t.order_lines, status, t.products, t.category_tree, ["payment_status"])
-    sets = frequent_itemsets(status_baskets(lines), min_support)
+    orders = order_categories(t.order_lines, status, t.products, t.category_tree, ["payment_status"])
+    sets = frequent_itemsets(status_baskets(orders), min_support)
     return sets.select(frozenset_style("items").alias("itemsets"), "freq", "support")

@@ -19,7 +19,7 @@ from tillroll.functions.calendar import year_month
 from tillroll.functions.text import clean_method
 from tillroll.operators.baskets import leaf_baskets
 from tillroll.operators.itemsets import pair_counts
-from tillroll.operators.lines import counted_lines
+from tillroll.operators.lines import order_categories
 from tillroll.operators.quality import ORDER_COLUMNS, first_failure, order_checks
 from tillroll.session import scratch_path
 from tillroll.sources.tables import SHOP_ORDERS, Tables
@@ -132,8 +132,8 @@ def refresh_pair_counts(spark: SparkSession, data_dir: str, state_dir: str, upto
     known = seen.lookup(ids, before=run)
     new_ids = ids if known is None else ids.join(known.select("order_id"), "order_id", "left_anti")
     new_ids = new_ids.persist()
-    lines = counted_lines(t.order_lines, new_ids, t.products, t.category_tree)
-    baskets = leaf_baskets(lines).select("items").persist()
+    orders = order_categories(t.order_lines, new_ids, t.products, t.category_tree)
+    baskets = leaf_baskets(orders).select("items").persist()
     delta_pairs = pair_counts(baskets).select(F.col("item_a").alias("leaf_a"), F.col("item_b").alias("leaf_b"), "freq")
     n_new = baskets.count()
     new_pairs = (
