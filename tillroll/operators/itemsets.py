@@ -33,7 +33,7 @@ from pyspark.ml.fpm import FPGrowth
 from tillroll.functions.arrays import combinations
 from tillroll.functions.thresholds import meets_support, min_count
 from tillroll.operators.joins import broadcast_if_bounded
-from tillroll.session import cut_lineage
+from tillroll.session import cut_lineage_counted
 
 ITEMSET_SCHEMA = "items array<string>, size int, freq bigint, support double"
 
@@ -151,13 +151,12 @@ def _levelwise_itemsets(
     singles = b.select(*g, F.explode("items").alias("item")).groupBy(*g, "item").agg(
         F.count(F.lit(1)).alias("freq")
     )
-    level = cut_lineage(
+    level, count = cut_lineage_counted(
         _with_totals(singles, totals, g, n)
         .where(meets_support("freq", F.col("n_baskets"), min_support))
         .select(*g, F.array("item").alias("items"), "freq", "n_baskets")
     )
     found = [level]
-    count = level.count()
     if count == 0 or max_len == 1:
         return _finish(found, g, [b, totals])
 
@@ -169,7 +168,7 @@ def _levelwise_itemsets(
         tokens = [r["items"][0] for r in level.select("items").collect()]
         items = F.array_sort(F.array_intersect(items, F.array(*[F.lit(t) for t in tokens])))
     pruned = b.select(*g, items.alias("items")).where(F.size("items") >= 2)
-    keys1 = broadcast_if_bounded(level.select(*g, F.col("items").alias("prefix")))
+    keys1 = _bounded_keys(level.select(*g, F.col("items").alias("prefix")), count)
     rows = (
         pruned.select(*g, "items", F.explode(combinations("items", 1)).alias("prefix"))
         .join(keys1, [*g, "prefix"], "left_semi")
@@ -195,16 +194,15 @@ def _levelwise_itemsets(
         # Each level's sets are written to the checkpoint folder: the next
         # level's rows depend on them, and without the cut the plan would
         # double in size at every level.
-        level = cut_lineage(
+        level, count = cut_lineage_counted(
             _with_totals(counts, totals, g, n)
             .where(meets_support("freq", F.col("n_baskets"), min_support))
             .select(*g, "items", "freq", "n_baskets")
         )
-        count = level.count()
         if count == 0:
             break
         found.append(level)
-        keys = broadcast_if_bounded(level.select(*g, F.col("items").alias("prefix")))
+        keys = _bounded_keys(level.select(*g, F.col("items").alias("prefix")), count)
         nxt = (
             extended.join(keys, [*g, "prefix"], "left_semi")
             .where(F.size("items") > F.size("prefix"))
@@ -215,6 +213,13 @@ def _levelwise_itemsets(
     return _finish(found, g, to_release)
 
 
+def _bounded_keys(keys: DataFrame, count: int) -> DataFrame:
+    """Broadcast a level's sets when their (already known) count is small."""
+    from tillroll.operators.joins import BROADCAST_MAX_ROWS
+
+    return F.broadcast(keys) if count <= BROADCAST_MAX_ROWS else keys
+
+
 def _result_schema(baskets: DataFrame, g: Sequence[str]) -> T.StructType:
     fields = [baskets.schema[c] for c in g]
     fields += [

@@ -9,6 +9,40 @@ from pyspark.sql import functions as F
 # dimension row is a few dozen bytes, so this caps a broadcast near 100 MB.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Row counts of file-backed dimensions already measured in this process,
+# keyed by the plan and the exact input files (path, length, modification
+# time), so a changed input is counted again.
+_measured: dict[tuple, int] = {}
+
+
+def _fingerprint(df: DataFrame) -> tuple | None:
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    stats = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    return (df.semanticHash(), tuple(stats))
+
+
+def measured_rows(df: DataFrame) -> int:
+    """Row count of ``df``, reused while its plan and input files are unchanged."""
+    key = _fingerprint(df)
+    if key is not None and key in _measured:
+        return _measured[key]
+    n = df.count()
+    if key is not None:
+        _measured[key] = n
+    return n
+
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting ``df`` and finding it small.
@@ -16,5 +50,4 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     Above the bound the plain DataFrame is returned, and the join runs as a
     shuffle join (adaptive execution splits a hot key's partition).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if measured_rows(df) <= max_rows else df

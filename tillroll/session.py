@@ -71,6 +71,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "tillroll", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`cut_lineage` that also returns the row count it computes anyway."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out, n
+
+
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
