@@ -21,6 +21,17 @@ from tillroll.functions.text import PAYMENT_PREFIX, STATUS_PREFIX, clean_method,
 REFUND_STATUSES = ("已退款", "部分退款")
 
 
+def build_baskets(rows: DataFrame, token: Column | str, id_col: str = "order_id", keep: Sequence[str] = ()) -> DataFrame:
+    """Collapse any line-shaped table to ``id_col, items`` (+ ``keep``, constant
+    per basket): the sorted distinct non-NULL tokens of each id.
+
+    ``collect_set`` combines map-side, so repeated rows and copies fold
+    inside each task before the shuffle."""
+    tok = F.col(token) if isinstance(token, str) else token
+    aggs = [F.array_sort(F.collect_set(tok)).alias("items")] + [F.first(c).alias(c) for c in keep]
+    return rows.groupBy(id_col).agg(*aggs)
+
+
 def _sorted_set(arr) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(arr)))
 

@@ -30,6 +30,16 @@ from tillroll.functions.calendar import is_valid_order_ts
 from tillroll.operators.joins import broadcast_if_bounded
 
 
+def explode_order_items(orders: DataFrame, items_col: str = "items", id_col: str = "order_id") -> DataFrame:
+    """Line table from orders that carry their items as an array of structs
+    (e.g. ``items array<struct<product_id bigint, quantity int>>``): one row
+    per item with ``line_no`` = 1-based position. Orders without items give
+    no rows."""
+    return orders.select(id_col, F.posexplode(items_col).alias("pos", "item")).select(
+        id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "item.*"
+    )
+
+
 def leaf_categories(category_tree: DataFrame) -> DataFrame:
     """Leaf categories with their parent: ``leaf_id, leaf, parent_id, parent``.
 
