@@ -1,22 +1,25 @@
 """Frequent item sets, single-item support and exhaustive small-set counts.
 
-Mining is level-wise (Agrawal and Srikant's Apriori counting) written as
-DataFrame stages:
-
-* level 1 counts each token per group with a partial (map-side) aggregation,
-  so a token found in a third of all baskets is combined inside each task;
-* level k extends every frequent (k-1)-set a basket holds by each of the
-  basket's frequent tokens that sorts after the set's last member, counts the
-  new sets the same way and keeps those meeting the threshold.
-
-Each set is generated once per basket holding it, and only from its frequent
-prefix, so the counts are exact. The rows carried from level to level are the
-frequent subsets of each basket, i.e. exactly the counting work; the frequent
-sets themselves are bounded by ``mean(C(|basket|, k)) / min_support`` whatever
-the number of baskets, which is what lets them be broadcast after a count.
+Two miners, both exact:
+
+* One population (all baskets) is mined with Spark ML's parallel FP-growth
+  (Li et al., 2008). Conditional transactions are grouped by item partition
+  and merged into FP-trees map-side, so a token held by a third of all
+  baskets collapses to one tree node per task before the shuffle.
+* Per-group mining (e.g. each calendar quarter with its own basket count) and
+  length-limited mining count level by level (Agrawal and Srikant's Apriori)
+  as DataFrame stages: level 1 counts each token per group with a partial
+  aggregation; level k extends every frequent (k-1)-set a basket holds by
+  each of the basket's tokens sorting after the set's last member, counts
+  the new sets the same way and keeps those meeting the threshold. Each set
+  is generated once per basket holding it, and only from its frequent
+  prefix, so the counts are exact. The rows carried from level to level are
+  the frequent subsets of each basket, i.e. exactly the counting work; the
+  frequent sets of a level are bounded by ``mean(C(|basket|, k)) /
+  min_support`` whatever the number of baskets, which is what lets them be
+  broadcast after a count.
 
 Thresholds are exact: ``freq * q >= p * N`` for ``min_support = p/q``.
-Grouped mining (e.g. per calendar quarter) applies each group's own ``N``.
 """
 
 from __future__ import annotations
@@ -129,7 +132,7 @@ def _levelwise_itemsets(
     max_len: int | None = None,
     items_col: str = "items",
 ) -> DataFrame:
-    """Level-wise counting (see the module notes); the driver only sees the
+    """Level-wise counting (see the module notes); the Spark driver only sees the
     level counts it needs to decide whether to continue and whether a level's
     sets are small enough to broadcast."""
     g = list(group_cols)
