@@ -23,6 +23,7 @@ the de-duplicated headers. Each result file is a folder with one part file
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -118,40 +119,61 @@ def refund_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_rules(_run_sets(spark, data_dir, "refund").select("items", "support"), REFUND_MIN_CONFIDENCE)
 
 
-def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_report(spark: SparkSession, data_dir: str, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Write the ten result files under ``out_dir`` and return ``output, rows``
-    (data rows per file, read back from the written files)."""
+    (data rows per file, read back from the written files).
+
+    The shared inputs (per-order category summary, de-duplicated headers) are
+    materialised once; the independent outputs are then submitted from
+    ``parallel_jobs`` driver threads so their small stages share the cluster
+    instead of running one after another.
+    """
     t = Tables(spark, data_dir, check_columns=True)
     orders_cats = order_categories(
         t.order_lines, t.shop_orders, t.products, t.category_tree, ["order_ts", "payment_method", "payment_status"]
     ).persist(StorageLevel.MEMORY_AND_DISK)
-
-    cat_sets = frequent_itemsets(multilevel_baskets(orders_cats), CATEGORY_MIN_SUPPORT).select("items", "freq", "support")
-    pay_sets = frequent_itemsets(payment_baskets(orders_cats), PAYMENT_MIN_SUPPORT).select("items", "freq", "support")
-    refunds = orders_cats.where(is_refund("payment_status"))
-    ref_sets = frequent_itemsets(status_baskets(refunds), REFUND_MIN_SUPPORT).select("items", "freq", "support")
+    orders = distinct_orders(t.shop_orders, ["order_ts"]).persist(StorageLevel.MEMORY_AND_DISK)
+    orders_cats.count()
+    orders.count()
+    pairs = ancestor_token_pairs(t.products, t.category_tree)
 
     def p(name: str) -> str:
         return os.path.join(out_dir, name)
 
-    write_csv(cat_sets.select(joined_style("items").alias("itemsets"), "support"), p(OUTPUTS[0]), ["itemsets"])
-    write_csv(pay_sets.select(frozenset_style("items").alias("itemsets"), "support"), p(OUTPUTS[1]), ["itemsets"])
-    write_csv(ref_sets.select(frozenset_style("items").alias("itemsets"), "support"), p(OUTPUTS[2]), ["itemsets"])
-
-    pairs = ancestor_token_pairs(t.products, t.category_tree)
-    write_csv(rules_for_export(category_rules(cat_sets, pairs)), p(OUTPUTS[3]))
-    write_csv(rules_for_export(tagged_rules(pay_sets, PAYMENT_MIN_CONFIDENCE)), p(OUTPUTS[4]))
-    write_csv(rules_for_export(tagged_rules(ref_sets, REFUND_MIN_CONFIDENCE)), p(OUTPUTS[5]))
-
-    orders = distinct_orders(t.shop_orders, ["order_ts"]).persist(StorageLevel.MEMORY_AND_DISK)
-    write_csv(orders_per_period(orders, "month"), p(OUTPUTS[6]), ["year_month"])
-    write_csv(orders_per_period(orders, "quarter"), p(OUTPUTS[7]), ["year_quarter"])
-    write_csv(orders_per_period(orders, "weekday"), p(OUTPUTS[8]), ["day_of_week"])
-
-    counts = category_period_counts(order_leaf_rows(orders_cats).where(is_valid_order_ts("order_ts")), "quarter")
-    growth = mean_pct_change_growth(counts, "leaf", "year_quarter").select(F.col("leaf").alias("categories"), "growth_rate")
-    write_json_array(top_k(growth, "growth_rate", "categories", 5), p(OUTPUTS[9]), ["categories", "growth_rate"], "rank", {"growth_rate": 10})
-
+    def category_run() -> None:
+        sets = frequent_itemsets(multilevel_baskets(orders_cats), CATEGORY_MIN_SUPPORT).select("items", "freq", "support")
+        write_csv(sets.select(joined_style("items").alias("itemsets"), "support"), p(OUTPUTS[0]), ["itemsets"])
+        write_csv(rules_for_export(category_rules(sets, pairs)), p(OUTPUTS[3]))
+
+    def payment_run() -> None:
+        sets = frequent_itemsets(payment_baskets(orders_cats), PAYMENT_MIN_SUPPORT).select("items", "freq", "support")
+        write_csv(sets.select(frozenset_style("items").alias("itemsets"), "support"), p(OUTPUTS[1]), ["itemsets"])
+        write_csv(rules_for_export(tagged_rules(sets, PAYMENT_MIN_CONFIDENCE)), p(OUTPUTS[4]))
+
+    def refund_run() -> None:
+        refunds = orders_cats.where(is_refund("payment_status"))
+        sets = frequent_itemsets(status_baskets(refunds), REFUND_MIN_SUPPORT).select("items", "freq", "support")
+        write_csv(sets.select(frozenset_style("items").alias("itemsets"), "support"), p(OUTPUTS[2]), ["itemsets"])
+        write_csv(rules_for_export(tagged_rules(sets, REFUND_MIN_CONFIDENCE)), p(OUTPUTS[5]))
+
+    def calendar_run() -> None:
+        write_csv(orders_per_period(orders, "month"), p(OUTPUTS[6]), ["year_month"])
+        write_csv(orders_per_period(orders, "quarter"), p(OUTPUTS[7]), ["year_quarter"])
+        write_csv(orders_per_period(orders, "weekday"), p(OUTPUTS[8]), ["day_of_week"])
+
+    def growth_run() -> None:
+        counts = category_period_counts(order_leaf_rows(orders_cats).where(is_valid_order_ts("order_ts")), "quarter")
+        growth = mean_pct_change_growth(counts, "leaf", "year_quarter").select(
+            F.col("leaf").alias("categories"), "growth_rate"
+        )
+        write_json_array(
+            top_k(growth, "growth_rate", "categories", 5), p(OUTPUTS[9]), ["categories", "growth_rate"], "rank", {"growth_rate": 10}
+        )
+
+    runs = [category_run, payment_run, refund_run, calendar_run, growth_run]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for f in [pool.submit(r) for r in runs]:
+            f.result()
     orders_cats.unpersist()
     orders.unpersist()
     return report_row_counts(spark, out_dir)
