@@ -20,7 +20,6 @@ from tillroll.operators.baskets import (
 from tillroll.operators.itemsets import (
     frequent_itemsets as mine,
     itemset_counts,
-    pair_counts,
     sets_in_baskets,
 )
 from tillroll.operators.joins import broadcast_if_bounded
@@ -108,14 +107,25 @@ def refund_predictive_rules(spark: SparkSession, data_dir: str, min_support: str
     )
 
 
+def _singles_and_pairs(baskets: DataFrame, group_cols=()) -> tuple[DataFrame, DataFrame]:
+    """Counts of every single leaf and every leaf pair, from one exploded
+    aggregation (one shuffle of partial counts); returns (singles, pairs).
+    Both are bounded by the taxonomy, so they are kept in memory."""
+    g = list(group_cols)
+    counts = itemset_counts(baskets, (1, 2), g).persist()
+    singles = counts.where(F.col("size") == 1).select(*g, F.col("items")[0].alias("item"), "freq")
+    pairs = counts.where(F.col("size") == 2).select(
+        *g, F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "freq"
+    )
+    return singles, pairs
+
+
 def leaf_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact co-occurrence count, support and lift of every leaf pair seen together."""
     b = _leaf_baskets(spark, data_dir).select("items").persist()
     n = b.count()
-    singles = broadcast_if_bounded(
-        itemset_counts(b, (1,)).select(F.col("items")[0].alias("item"), (F.col("freq") / F.lit(n)).alias("s"))
-    )
-    pairs = pair_counts(b)
+    singles, pairs = _singles_and_pairs(b)
+    singles = broadcast_if_bounded(singles.select("item", (F.col("freq") / F.lit(n)).alias("s")))
     sa = singles.select(F.col("item").alias("item_a"), F.col("s").alias("support_a"))
     sb = singles.select(F.col("item").alias("item_b"), F.col("s").alias("support_b"))
     support = F.col("freq") / F.lit(n)
@@ -188,12 +198,13 @@ def yearly_pair_rule_drift(spark: SparkSession, data_dir: str, min_support: str
         .select(F.year("order_ts").cast("int").alias("year"), "items")
         .persist()
     )
-    totals = F.broadcast(b.groupBy("year").agg(F.count(F.lit(1)).alias("n")))
-    singles = itemset_counts(b, (1,), ["year"]).select("year", F.col("items")[0].alias("item"), "freq")
-    pairs = pair_counts(b, ["year"]).join(totals, "year").where(meets_support("freq", F.col("n"), min_support))
-    both = pairs.select("year", "n", "freq", F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent")).unionByName(
-        pairs.select("year", "n", "freq", F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent"))
-    )
+    totals = broadcast_if_bounded(b.groupBy("year").agg(F.count(F.lit(1)).alias("n")))
+    singles, pairs = _singles_and_pairs(b, ["year"])
+    singles = broadcast_if_bounded(singles)
+    frequent = pairs.join(totals, "year").where(meets_support("freq", F.col("n"), min_support))
+    both = frequent.select(
+        "year", "n", "freq", F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent")
+    ).unionByName(frequent.select("year", "n", "freq", F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent")))
     fa = singles.select("year", F.col("item").alias("antecedent"), F.col("freq").alias("fa"))
     fc = singles.select("year", F.col("item").alias("consequent"), F.col("freq").alias("fc"))
     conf = F.col("freq") / F.col("fa")
