@@ -79,3 +79,17 @@ def test_fixture_written_with_declared_schemas(spark, workdir):
     shop = write_fixture(spark, os.path.join(workdir, "shop"))
     for name, schema in SCHEMAS.items():
         assert read_table(spark, shop, name).schema == schema
+
+
+def test_missing_column_fails(spark, sf001, workdir):
+    import pytest
+
+    from tillroll.plans import quality_jobs
+    from tillroll.sources.tables import MissingColumnError
+
+    folder = os.path.join(workdir, "broken")
+    for name in ("category_tree", "products", "order_lines", "status_updates"):
+        read_table(spark, sf001, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    read_table(spark, sf001, "shop_orders").drop("payment_status").write.parquet(os.path.join(folder, "shop_orders.parquet"))
+    with pytest.raises(MissingColumnError):
+        quality_jobs.quarantine_orders(spark, folder)

@@ -111,3 +111,16 @@ def test_pair_counts_in_batches(spark, sf001, workdir):
         incremental.refresh_pair_counts(spark, sf001, state, upto)
     out = incremental.refresh_pair_counts(spark, sf001, state, dt.datetime(2100, 1, 1))
     assert rows_of_spark(out) == rows_of_sql(duck(sf001), PAIR_COUNTS_WITH_TOTAL_SQL)
+
+
+def test_status_history_refresh_by_arrival(spark, sf001, workdir):
+    from tillroll.plans.status_sql import ORDER_STATUS_HISTORY_SQL
+
+    state = os.path.join(workdir, "h")
+    u = read_table(spark, sf001, "status_updates")
+    lo, hi = u.agg(F.min("received_at"), F.max("received_at")).first()
+    step = (hi - lo) / 4
+    for upto in [lo + step, lo + 2 * step, lo + 3 * step, None]:
+        incremental.refresh_status_history(spark, sf001, state, upto)
+    again = incremental.refresh_status_history(spark, sf001, state)
+    assert rows_of_spark(again) == rows_of_sql(duck(sf001), ORDER_STATUS_HISTORY_SQL)

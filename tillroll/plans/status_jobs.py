@@ -30,8 +30,10 @@ def current_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the status history table partitioned by nothing but rewritten whole
-    per run (late events rewrite the intervals they split); returns it."""
+    """Build the whole status history and write it under ``out_dir``; returns
+    it as read back. For a history kept current as events arrive, where a
+    late event rewrites only the intervals of its order, see
+    :func:`tillroll.streaming.incremental.refresh_status_history`."""
     t = tables(spark, data_dir)
     orders = distinct_orders(t.shop_orders)
     hist = status_history(distinct_events(t.status_updates, orders))

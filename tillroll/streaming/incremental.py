@@ -256,3 +256,54 @@ def backfill_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     state = scratch_path(spark, "backfill-monthly")
     refresh_monthly_counts(spark, data_dir, state)
     return refresh_monthly_counts(spark, data_dir, state)
+
+
+# Status history maintained from events as they arrive.
+
+EVENT_SCHEMA = "order_id bigint, update_id bigint, status string, changed_at timestamp_ntz"
+HISTORY_SCHEMA = (
+    "order_id bigint, update_id bigint, seq int, status string, valid_from timestamp_ntz, "
+    "valid_to timestamp_ntz, is_current boolean"
+)
+
+
+def refresh_status_history(spark: SparkSession, data_dir: str, state_dir: str, upto=None) -> DataFrame:
+    """Fold status events that arrived since the last run (by ``received_at``,
+    up to ``upto``) into the stored history.
+
+    Only orders touched by the new events are recomputed: their stored events
+    (a keyed table holding every event of an order under its ``order_id``)
+    are read back from the touched buckets, joined with the new ones, and
+    their intervals rebuilt; a late event thus rewrites exactly the intervals
+    it splits. Redelivered events change nothing. Returns the history.
+    """
+    from tillroll.operators.status import status_history
+
+    t = Tables(spark, data_dir)
+    progress = Progress(spark, state_dir)
+    last_run, after = progress.last()
+    run = last_run + 1
+    events_table = KeyedTable(spark, os.path.join(state_dir, "events"), "order_id")
+    history = KeyedTable(spark, os.path.join(state_dir, "history"), "order_id")
+
+    arrived = t.status_updates
+    if after is not None:
+        arrived = arrived.where(F.col("received_at") > F.lit(after))
+    if upto is not None:
+        arrived = arrived.where(F.col("received_at") <= F.lit(upto))
+    arrived = arrived.join(t.shop_orders.select("order_id").distinct(), "order_id", "left_semi").persist()
+    reached = arrived.agg(F.max("received_at")).first()[0]
+    if reached is None:
+        arrived.unpersist()
+        return history.read(HISTORY_SCHEMA)
+    new_events = arrived.select("order_id", "update_id", "status", "changed_at")
+    touched = new_events.select("order_id").distinct()
+    stored = events_table.lookup(touched, before=run)
+    all_events = new_events if stored is None else new_events.unionByName(stored.select(*new_events.columns))
+    all_events = all_events.dropDuplicates(["update_id"]).persist()
+    events_table.merge(all_events, run)
+    history.merge(status_history(all_events), run)
+    progress.record(spark, run, reached)
+    all_events.unpersist()
+    arrived.unpersist()
+    return history.read(HISTORY_SCHEMA)
