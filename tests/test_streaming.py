@@ -124,3 +124,16 @@ def test_status_history_refresh_by_arrival(spark, sf001, workdir):
         incremental.refresh_status_history(spark, sf001, state, upto)
     again = incremental.refresh_status_history(spark, sf001, state)
     assert rows_of_spark(again) == rows_of_sql(duck(sf001), ORDER_STATUS_HISTORY_SQL)
+
+
+def test_current_status_merge_is_idempotent(spark, sf001, workdir):
+    state = os.path.join(workdir, "c")
+    u = read_table(spark, sf001, "status_updates")
+    lo, hi = u.agg(F.min("received_at"), F.max("received_at")).first()
+    step = (hi - lo) / 3
+    for upto in [lo + step, lo + 2 * step, None]:
+        out = incremental.refresh_current_status(spark, sf001, state, upto)
+    expected = rows_of_sql(duck(sf001), CURRENT_ORDER_STATUS_SQL)
+    assert rows_of_spark(out) == expected
+    again = incremental.refresh_current_status(spark, sf001, state, replay=True)
+    assert rows_of_spark(again) == expected

@@ -25,7 +25,12 @@ def current_status_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's status after applying every change event in effect-time order."""
+    """Each order's status after applying every change event in effect-time order.
+
+    Computed whole here; :func:`tillroll.streaming.incremental.refresh_current_status`
+    keeps the same table by merging newly arrived events by order_id, and
+    :func:`tillroll.streaming.jobs.streaming_status_upsert_to` does so per
+    micro-batch of a stream."""
     return current_status_of(spark, data_dir)
 
 

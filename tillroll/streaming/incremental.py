@@ -307,3 +307,60 @@ def refresh_status_history(spark: SparkSession, data_dir: str, state_dir: str, u
     all_events.unpersist()
     arrived.unpersist()
     return history.read(HISTORY_SCHEMA)
+
+
+# Current order status merged from events as they arrive.
+
+STATUS_SCHEMA = "order_id bigint, status string, status_changed_at timestamp_ntz, updates_applied int"
+
+
+def refresh_current_status(spark: SparkSession, data_dir: str, state_dir: str, upto=None, replay: bool = False) -> DataFrame:
+    """Merge status events that arrived since the last run (by ``received_at``,
+    up to ``upto``) into the current-status table by ``order_id``.
+
+    The first run seeds the table with every order at its stored status.
+    Each run then recomputes only the orders its events touch, from their
+    stored events plus the new ones (de-duplicated on ``update_id``), so a
+    redelivered or out-of-order event cannot move an order backwards. With
+    ``replay`` the events of the last run are applied again, which leaves
+    the table unchanged. Returns the table.
+    """
+    from tillroll.operators.status import current_status
+
+    t = Tables(spark, data_dir)
+    progress = Progress(spark, state_dir)
+    last_run, after = progress.last()
+    if replay and last_run > 0:
+        previous = SnapshotTable(spark, os.path.join(state_dir, "progress")).read(PROGRESS_SCHEMA, before=last_run).collect()
+        after = previous[0]["landed_upto"] if previous else None
+        upto = progress.last()[1]
+    run = last_run + 1
+    orders = t.shop_orders.select("order_id", "payment_status").dropDuplicates(["order_id"])
+    events_table = KeyedTable(spark, os.path.join(state_dir, "events"), "order_id")
+    target = KeyedTable(spark, os.path.join(state_dir, "status"), "order_id")
+    if not target.manifest():
+        no_events = spark.createDataFrame([], EVENT_SCHEMA)
+        target.merge(current_status(orders, no_events), 0)
+
+    arrived = t.status_updates
+    if after is not None:
+        arrived = arrived.where(F.col("received_at") > F.lit(after))
+    if upto is not None:
+        arrived = arrived.where(F.col("received_at") <= F.lit(upto))
+    arrived = arrived.join(orders.select("order_id"), "order_id", "left_semi").persist()
+    reached = arrived.agg(F.max("received_at")).first()[0]
+    if reached is None:
+        arrived.unpersist()
+        return target.read(STATUS_SCHEMA)
+    new_events = arrived.select("order_id", "update_id", "status", "changed_at")
+    touched = new_events.select("order_id").distinct()
+    stored = events_table.lookup(touched, before=run)
+    all_events = new_events if stored is None else new_events.unionByName(stored.select(*new_events.columns))
+    all_events = all_events.dropDuplicates(["update_id"]).persist()
+    events_table.merge(all_events, run)
+    touched_orders = orders.join(touched, "order_id", "left_semi")
+    target.merge(current_status(touched_orders, all_events), run)
+    progress.record(spark, run, max(reached, progress.last()[1] or reached))
+    all_events.unpersist()
+    arrived.unpersist()
+    return target.read(STATUS_SCHEMA)
