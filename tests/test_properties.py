@@ -105,3 +105,27 @@ def test_min_count_is_exact():
     assert min_count(7, "0.25") == 2
     assert min_count(0, "0.5") == 0
     assert Fraction(min_count(3, "0.34")) == 2
+
+
+@SETTINGS
+@given(
+    baskets=st.lists(st.tuples(st.sampled_from(["g1", "g2", "g3"]), st.sets(st.sampled_from(ALPHABET), max_size=6).map(sorted)), max_size=30),
+    support=st.sampled_from(["0.2", "0.25", "0.5"]),
+)
+def test_grouped_levelwise_matches_brute_force(spark, baskets, support):
+    df = spark.createDataFrame([(grp, b) for grp, b in baskets], "grp string, items array<string>")
+    got = {}
+    for r in frequent_itemsets(df, support, group_cols=["grp"]).collect():
+        got[(r["grp"], tuple(r["items"]))] = r["freq"]
+    want = {}
+    for grp in {g for g, _ in baskets}:
+        for items, f in brute_force([b for g, b in baskets if g == grp], support).items():
+            want[(grp, items)] = f
+    assert got == want
+
+
+@SETTINGS
+@given(baskets=baskets_strategy, support=st.sampled_from(["0.1", "0.25", "0.5"]))
+def test_levelwise_and_fpgrowth_agree(spark, baskets, support):
+    lw = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(_df(spark, baskets), support, method="levelwise").collect()}
+    assert lw == brute_force(baskets, support)

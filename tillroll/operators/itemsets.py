@@ -40,6 +40,9 @@ from tillroll.session import cut_lineage_counted
 
 ITEMSET_SCHEMA = "items array<string>, size int, freq bigint, support double"
 
+# Largest number of (group, token) pairs inlined as a per-group token filter.
+MAX_INLINE_TOKENS = 100_000
+
 
 def basket_totals(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Baskets per group: ``group_cols..., n_baskets``."""
@@ -170,6 +173,16 @@ def _levelwise_itemsets(
     if not g:
         tokens = [r["items"][0] for r in level.select("items").collect()]
         items = F.array_sort(F.array_intersect(items, F.array(*[F.lit(t) for t in tokens])))
+    elif len(g) == 1 and count <= MAX_INLINE_TOKENS:
+        # Per group, only tokens frequent in that group can extend a set.
+        per_group: dict = {}
+        for r in level.select(g[0], F.col("items")[0].alias("t")).collect():
+            per_group.setdefault(r[g[0]], []).append(r["t"])
+        kv = []
+        for key, toks in per_group.items():
+            kv += [F.lit(key), F.array(*[F.lit(t) for t in sorted(toks)])]
+        allowed = F.element_at(F.create_map(*kv), F.col(g[0]))
+        items = F.array_sort(F.array_intersect(items, F.coalesce(allowed, F.array().cast("array<string>"))))
     pruned = b.select(*g, items.alias("items")).where(F.size("items") >= 2)
     keys1 = _bounded_keys(level.select(*g, F.col("items").alias("prefix")), count)
     rows = (
