@@ -28,6 +28,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # FP-growth shuffles tree objects through the RDD layer; Kryo is faster
+    # and more compact than Java serialization for them.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 
