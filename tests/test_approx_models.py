@@ -96,3 +96,9 @@ def test_refund_model_auc(spark, sf1, workdir):
     assert all(0.0 <= r["refund_probability"] <= 1.0 for r in rows)
     share = sum(r["in_holdout"] for r in rows) / len(rows)
     assert share == pytest.approx(0.2, abs=0.03)
+
+
+def test_forecast_beats_naive_on_thin_data(spark, sf001):
+    # A handful of orders per category and quarter: the pooled shape carries it.
+    bt = model_jobs.category_demand_backtest(spark, sf001).first()
+    assert bt["model_mape"] < bt["naive_mape"]

@@ -39,40 +39,61 @@ def _design(qidx: np.ndarray, t0: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def fit_forecast(history: pd.DataFrame, horizon_start: int, horizon: int) -> pd.DataFrame:
+# Strength of the pull of a category's trend and season towards the pooled
+# ones, in orders per quarter: a category with far fewer orders than this per
+# quarter follows the pooled shape, one with far more follows its own.
+PRIOR_ORDERS = 10.0
+
+
+def pooled_shape(history: pd.DataFrame, t0: int) -> np.ndarray:
+    """Trend and quarter-of-year effects of the summed series, by least
+    squares on log totals: ``[level, trend, q2, q3, q4]``."""
+    q = history["qidx"].to_numpy()
+    y = np.log(history["orders"].to_numpy().astype(float))
+    x = _design(q, t0)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    return beta
+
+
+def fit_forecast(
+    history: pd.DataFrame, horizon_start: int, horizon: int, t0: int, pooled: np.ndarray
+) -> pd.DataFrame:
     """Forecast one category's quarters ``horizon_start .. +horizon-1``.
 
-    ``history`` has ``key, qidx, orders`` (quarters with orders). The model is
-    log-linear: log(orders) = level + trend * t + quarter-of-year effect,
-    by least squares; with fewer than six quarters of history it falls back to
-    the mean of the last four. The 80% interval comes from the residual spread
-    in log space.
+    ``history`` has ``key, qidx, orders`` (quarters with orders). The model
+    is log-linear: log(orders) = level + trend * t + quarter-of-year effect,
+    fitted by least squares with the trend and quarter effects pulled towards
+    the pooled ones by a ridge term whose strength is ``PRIOR_ORDERS`` over
+    the category's mean orders per quarter. (Weighting by counts was tried
+    and biases the level upwards when counts are small.) The 80% interval
+    comes from the residual spread in log space.
     """
     h = history.sort_values("qidx")
     key = h["key"].iloc[0]
     q = h["qidx"].to_numpy()
-    y = np.log(h["orders"].to_numpy().astype(float))
+    counts = h["orders"].to_numpy().astype(float)
+    y = np.log(counts)
+    x = _design(q, t0)
+    n = len(h)
+    t = (q - t0).astype(float)
+    spread_t = float(np.var(t)) if n > 1 else 1.0
+    # The pull towards the pooled shape weighs PRIOR_ORDERS against the
+    # category's mean orders per quarter: thin categories lean on the pool.
+    strength = PRIOR_ORDERS / max(float(np.mean(counts)), 1.0)
+    penalty = strength * n * np.diag([0.0, max(spread_t, 1.0), 1.0, 1.0, 1.0])
+    prior = np.array([0.0, *pooled[1:]])
+    beta = np.linalg.solve(x.T @ x + penalty, x.T @ y + penalty @ prior)
+    resid = y - x @ beta
+    sigma = float(np.sqrt(np.sum(resid**2) / max(n - 1, 1))) if n > 1 else 0.5
     future = np.arange(horizon_start, horizon_start + horizon)
-    if len(h) >= 6:
-        t0 = int(q.min())
-        x = _design(q, t0)
-        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-        resid = y - x @ beta
-        dof = max(len(y) - x.shape[1], 1)
-        sigma = float(np.sqrt(np.sum(resid**2) / dof))
-        pred = _design(future, t0) @ beta
-    else:
-        recent = y[-4:]
-        pred = np.full(horizon, float(np.mean(recent)))
-        sigma = float(np.std(recent)) if len(recent) > 1 else 0.5
+    pred = _design(future, t0) @ beta
     steps = np.arange(1, horizon + 1)
-    spread = Z80 * sigma * np.sqrt(1.0 + steps / max(len(h), 1))
-    fc = np.exp(pred)
+    spread = Z80 * sigma * np.sqrt(1.0 + steps / max(n, 1))
     return pd.DataFrame(
         {
             "key": key,
             "qidx": future.astype("int32"),
-            "forecast": fc,
+            "forecast": np.exp(pred),
             "lower": np.exp(pred - spread),
             "upper": np.exp(pred + spread),
         }
@@ -83,16 +104,26 @@ def quarterly_forecast(counts: DataFrame, key_col: str, cutoff_qidx: int, horizo
     """Forecast ``horizon`` quarters after ``cutoff_qidx`` per ``key_col``.
 
     ``counts`` has ``key_col, year_quarter, orders``; only quarters up to the
-    cutoff are used. Returns ``key_col, year_quarter, forecast, lower, upper``.
+    cutoff are used. The pooled shape is fitted on the per-quarter totals (one
+    row per quarter, bounded by the calendar); each key's model is then
+    fitted in its own group. Returns ``key_col, year_quarter, forecast,
+    lower, upper``.
     """
     hist = counts.select(
         F.col(key_col).alias("key"), quarter_index("year_quarter").cast("int").alias("qidx"), F.col("orders")
     ).where(F.col("qidx") <= cutoff_qidx)
+    totals = hist.groupBy("qidx").agg(F.sum("orders").alias("orders")).toPandas()
     start = cutoff_qidx + 1
+    if totals.empty:
+        return counts.sparkSession.createDataFrame(
+            [], f"{key_col} string, year_quarter string, forecast double, lower double, upper double"
+        )
+    t0 = int(totals["qidx"].min())
+    pooled = pooled_shape(totals, t0) if len(totals) >= 5 else np.zeros(5)
     # Ship this module's code with the task so executors need not have the
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    out = hist.groupBy("key").applyInPandas(lambda pdf: fit_forecast(pdf, start, horizon), FORECAST_SCHEMA)
+    out = hist.groupBy("key").applyInPandas(lambda pdf: fit_forecast(pdf, start, horizon, t0, pooled), FORECAST_SCHEMA)
     return out.select(
         F.col("key").alias(key_col), quarter_label("qidx").alias("year_quarter"), "forecast", "lower", "upper"
     )
