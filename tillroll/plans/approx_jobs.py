@@ -97,11 +97,12 @@ def sampled_frequent_itemsets(
 def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of counted lines, with their line counts.
 
-    Line counts per product are combined inside each task and merged; the
-    summary holds one counter per product seen, and only products above the
-    share survive.
+    One pass over the lines builds the summary: a line counter per product,
+    combined inside each task and merged. The total number of lines is the
+    sum of that small table, so the lines are not read again, and only
+    products above the share survive.
     """
-    lines = lines_of(tables(spark, data_dir)).select("product_id", "leaf").persist()
-    total = lines.count()
-    counts = lines.groupBy("product_id", "leaf").agg(F.count(F.lit(1)).alias("lines_est"))
+    lines = lines_of(tables(spark, data_dir)).select("product_id", "leaf")
+    counts = lines.groupBy("product_id", "leaf").agg(F.count(F.lit(1)).alias("lines_est")).persist()
+    total = counts.agg(F.sum("lines_est")).first()[0] or 0
     return counts.where(F.col("lines_est") >= F.lit(share * total)).select("product_id", "leaf", "lines_est")
