@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -156,25 +157,53 @@ def holdout_flag(order_id: str = "order_id", share_denominator: int = 5, seed: i
     return F.pmod(F.xxhash64(F.col(order_id), F.lit(seed)), F.lit(share_denominator)) == 0
 
 
-def refund_risk_pipeline(reg_param: float = 0.2) -> Pipeline:
+# Feature sets offered to model selection: every listed feature, and coarser
+# views that trade detail for lower variance on small data.
+FEATURE_SETS = [
+    ["leaf_vec", "parent_vec", "method_vec", "channel_vec"],
+    ["parent_vec", "method_vec", "channel_vec"],
+    ["parent_vec"],
+]
+
+
+def refund_risk_pipeline(reg_param: float = 0.2) -> tuple[Pipeline, VectorAssembler, LogisticRegression]:
     """Binary basket features (leaves, and the parents the leaves belong to),
     one-hot payment method and channel, and a regularised logistic
     regression."""
-    return Pipeline(
+    assembler = VectorAssembler(inputCols=FEATURE_SETS[0], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    pipe = Pipeline(
         stages=[
             CountVectorizer(inputCol="items", outputCol="leaf_vec", binary=True, minDF=1.0),
             CountVectorizer(inputCol="parents", outputCol="parent_vec", binary=True, minDF=1.0),
             StringIndexer(inputCols=["method", "channel"], outputCols=["method_ix", "channel_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["method_ix", "channel_ix"], outputCols=["method_vec", "channel_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["leaf_vec", "parent_vec", "method_vec", "channel_vec"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
+            assembler,
+            lr,
         ]
     )
-
-
-def train_refund_model(examples: DataFrame, reg_param: float = 0.2) -> PipelineModel:
-    """Fit on the rows outside the holdout."""
-    return refund_risk_pipeline(reg_param).fit(examples.where(~F.col("in_holdout")))
+    return pipe, assembler, lr
+
+
+def train_refund_model(examples: DataFrame, folds: int = 3, seed: int = 11) -> PipelineModel:
+    """Fit on the rows outside the holdout, choosing the feature set and the
+    regularisation by k-fold cross-validated ROC area on those rows only."""
+    pipe, assembler, lr = refund_risk_pipeline()
+    grid = (
+        ParamGridBuilder()
+        .addGrid(assembler.inputCols, FEATURE_SETS)
+        .addGrid(lr.regParam, [0.2, 1.0])
+        .build()
+    )
+    cv = CrossValidator(
+        estimator=pipe,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+        numFolds=folds,
+        seed=seed,
+        parallelism=4,
+    )
+    return cv.fit(examples.where(~F.col("in_holdout"))).bestModel
 
 
 def score_refund_model(model: PipelineModel, examples: DataFrame) -> DataFrame:
