@@ -66,3 +66,17 @@ def test_csv_quotes_only_where_needed_and_keeps_header_when_empty(spark, workdir
     write_csv(df.limit(0), empty)
     with open(_part(empty, ".csv"), encoding="utf-8") as f:
         assert f.read().strip() == "itemsets,support"
+
+
+def test_stored_baskets_and_text_export(spark, sf001, workdir):
+    from tillroll.plans import basket_jobs
+
+    path = os.path.join(workdir, "baskets")
+    stored = basket_jobs.multilevel_baskets_to(spark, sf001, path)
+    assert stored.count() == basket_jobs.multilevel_baskets(spark, sf001).count()
+    from_store = {r["itemsets"]: r["freq"] for r in mining_jobs.mine_stored_baskets(spark, path).collect()}
+    direct = {r["itemsets"]: r["freq"] for r in mining_jobs.category_itemsets_report(spark, sf001).collect()}
+    assert from_store == direct
+    text = basket_jobs.basket_text_export_to(spark, sf001, os.path.join(workdir, "text.csv"))
+    want = sorted(tuple(r) for r in basket_jobs.basket_text_export(spark, sf001).collect())
+    assert sorted(tuple(r) for r in text.collect()) == want

@@ -95,3 +95,20 @@ def basket_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leaf basket rendered in the joined and the frozenset text styles."""
     b = build_leaf_baskets(orders_of(tables(spark, data_dir)))
     return b.select("order_id", joined_style("items").alias("joined"), frozenset_style("items").alias("frozenset"))
+
+
+def multilevel_baskets_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the multi-level basket table as Parquet for reuse by the mining
+    jobs (see :func:`tillroll.plans.mining_jobs.mine_stored_baskets`) and
+    return it as read back. Rerunning replaces the table."""
+    multilevel_baskets(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def basket_text_export_to(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the text export as one CSV (header, UTF-8, quotes only where a
+    field needs them) and return it as read back."""
+    from tillroll.sources.writers import read_csv_back, write_csv
+
+    write_csv(basket_text_export(spark, data_dir), out_path, ["order_id"])
+    return read_csv_back(spark, out_path, "order_id bigint, joined string, frozenset string")

@@ -247,3 +247,10 @@ def basket_recommendations(spark: SparkSession, data_dir: str, min_support: str
         F.col("b.confidence").alias("confidence"),
         F.col("b.lift").alias("lift"),
     )
+
+
+def mine_stored_baskets(spark: SparkSession, baskets_path: str, min_support: str | float = CATEGORY_MIN_SUPPORT) -> DataFrame:
+    """Frequent sets of a basket table written earlier (``order_id, items``),
+    joined style; the orders are not read again."""
+    b = spark.read.parquet(baskets_path).select("items")
+    return mine(b, min_support).select(joined_style("items").alias("itemsets"), "freq", "support")
