@@ -80,3 +80,17 @@ def test_stored_baskets_and_text_export(spark, sf001, workdir):
     text = basket_jobs.basket_text_export_to(spark, sf001, os.path.join(workdir, "text.csv"))
     want = sorted(tuple(r) for r in basket_jobs.basket_text_export(spark, sf001).collect())
     assert sorted(tuple(r) for r in text.collect()) == want
+
+
+def test_category_rules_drop_taxonomy_restatements(spark, sf01):
+    from tillroll.plans.report import CATEGORY_MIN_CONFIDENCE, ancestor_token_pairs
+    from tillroll.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    parent_of = {r["token"]: r["ancestor"] for r in ancestor_token_pairs(t.products, t.category_tree).collect()}
+    rules = category_rules_report(spark, sf01).collect()
+    assert rules
+    for r in rules:
+        assert r["confidence"] >= CATEGORY_MIN_CONFIDENCE
+        tokens = set(r["antecedents"]) | set(r["consequents"])
+        assert not any(parent_of.get(tok) in tokens for tok in tokens), (r["antecedents"], r["consequents"])
