@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import year_month, year_quarter
 from tillroll.operators.baskets import leaf_baskets
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.lines import dated_lines, order_leaf_rows
+from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.operators.lines import dated_lines, order_categories, order_leaf_rows, product_categories
 from tillroll.operators.sketches import (
     approx_quantiles,
     distinct_sketches,
@@ -28,11 +29,28 @@ def approx_leaf_support(
 ) -> DataFrame:
     """Share of baskets holding each leaf, estimated from a hash sample of
     baskets sized so each estimate is within ``epsilon`` with probability
-    ``1 - delta``; the basket count itself is exact."""
-    b = leaf_baskets(orders_of(tables(spark, data_dir))).select("order_id", "items").persist()
-    n = b.count()
+    ``1 - delta``; the basket count itself is exact.
+
+    The exact count needs only the distinct order ids of counted lines (no
+    category sets); baskets are then built for the sampled orders alone,
+    with lines and headers filtered by the same ``order_id`` hash before the
+    join, so the expensive part scales with the sample, not the data.
+    """
+    t = tables(spark, data_dir)
+    dims = broadcast_if_bounded(product_categories(t.products, t.category_tree).select("product_id"))
+    line_orders = (
+        t.order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+        .join(dims, "product_id", "left_semi")
+        .select("order_id")
+        .distinct()
+    )
+    n = line_orders.join(t.shop_orders.select("order_id").distinct(), "order_id", "left_semi").count()
     rate = sample_rate(hoeffding_sample_size(epsilon, delta), n)
-    s = sampled_support(b, rate, seed=seed)
+    keep = in_sample("order_id", rate, seed)
+    sampled = order_categories(
+        t.order_lines.where(keep), t.shop_orders.where(keep), t.products, t.category_tree
+    )
+    s = sampled_support(leaf_baskets(sampled).select("order_id", "items"), 1.0)
     return s.select(
         F.col("token").alias("leaf"),
         (F.col("freq_sample") / F.col("n_sample")).alias("support_est"),
