@@ -8,6 +8,7 @@ import corpus_pipeline
 from tillroll.llm import jobs, language, toxicity
 
 LANGUAGES = {"aa": ["lorka", "minte", "soral", "vint"], "bb": ["zwikt", "grobz", "chtul", "krew"], "cc": ["éloui", "auxé", "réou", "çai"]}
+N = 3000
 INSULTS = ["blarg", "snorfel", "gnark"]  # made up for the test
 
 
@@ -23,13 +24,13 @@ def write(rng, lang, n, toxic=False):
 def corpus(spark, tmp_path_factory):
     rng = random.Random(12)
     docs, labels = [], []
-    for i in range(900):
+    for i in range(N):
         lang, toxic = rng.choice(list(LANGUAGES)), i % 4 == 0
         text = write(rng, lang, rng.randint(20, 200), toxic)
         docs.append((i, text, lang if i % 9 else None, "made-up", len(text)))
         if i % 3:
             labels.append((i, 1, int(toxic) if i % 50 else None))
-    odd = [(900, None), (901, ""), (902, "123 -- !"), (903, docs[1][1]), (904, docs[2][1] + " x"), (905, docs[5][1] * 3)]
+    odd = [(N, None), (N + 1, ""), (N + 2, "123 -- !"), (N + 3, docs[1][1]), (N + 4, docs[2][1] + " x"), (N + 5, docs[5][1] * 3)]
     docs += [(i, t, None, None, None) for i, t in odd]
     folder = str(tmp_path_factory.mktemp("corpus"))
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").repartition(3).write.parquet(f"{folder}/documents.parquet")
@@ -43,13 +44,13 @@ def test_languages(spark, corpus):
     assert len(rows) == len(docs)
     judged = [r.lang_pred == docs[r.doc_id][2] for r in rows if r.held_out and docs[r.doc_id][2]]
     assert len(judged) > 100 and sum(judged) / len(judged) > 0.98
-    assert {r.lang_pred for r in rows if r.doc_id in (900, 901, 902)} == {language.UNDETERMINED}
+    assert {r.lang_pred for r in rows if r.doc_id in (N, N + 1, N + 2)} == {language.UNDETERMINED}
     assert all(0 <= r.score <= 1 for r in rows)
 
 
 def test_toxicity(spark, corpus):
     folder, _ = corpus
-    rows = [r for r in jobs.toxicity_scores(spark, folder).collect() if r.held_out and r.doc_id < 900]
+    rows = [r for r in jobs.toxicity_scores(spark, folder).collect() if r.held_out and r.doc_id < N]
     right = sum(r.predicted == (r.doc_id % 4 == 0) for r in rows)
     assert len(rows) > 150 and right / len(rows) > 0.97
 
@@ -70,11 +71,11 @@ def test_pipeline(spark, corpus):
         table = stage(spark, table, folder)
         assert table.columns == before.columns
         kept[name] = {r.doc_id: r for r in table.collect()}
-    assert {900, 901, 902}.isdisjoint(kept["known_language"]) and len(kept["known_language"]) > 880
-    clean = {i for i in kept["known_language"] if i % 4 and i < 900}
+    assert {N, N + 1, N + 2}.isdisjoint(kept["known_language"]) and len(kept["known_language"]) > 0.98 * N
+    clean = {i for i in kept["known_language"] if i % 4 and i < N}
     assert len(clean - set(kept["not_toxic"])) < 0.03 * len(clean)
-    assert sum(i % 4 == 0 for i in kept["not_toxic"]) < 20
-    assert 903 not in kept["one_of_each"] and 1 in kept["one_of_each"]
+    assert sum(i % 4 == 0 for i in kept["not_toxic"]) < 0.03 * N
+    assert N + 3 not in kept["one_of_each"] and 1 in kept["one_of_each"]
     assert all(r.n_chars == len(r.text) for r in kept["without_repeats"].values())
     pieces = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == set(kept["without_repeats"])

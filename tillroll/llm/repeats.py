@@ -276,7 +276,10 @@ def remove_repeats(
 
     # Anchors that occur twice, and whether their surroundings differ.
     cores = found.groupBy("core").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("mixed"))
-    twice = stored(found.join(cores.where("n > 1").drop("n"), "core"), "repeated-anchors")
+    # Stored first, so that the join reads both sides from a shuffle and a very
+    # common anchor can be divided among tasks.
+    cores = stored(cores.where("n > 1").drop("n"), "repeated-cores")
+    twice = stored(found.join(cores, "core"), "repeated-anchors")
     spans = twice.groupBy("core", "around", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("doc", "mark", "at", "first", "end")).alias("one"))
     spans = stored(spans, "surroundings")
 
