@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import combinations, proper_subset_masks, subset_by_mask
+from tillroll.functions.arrays import combinations, high_masks, low_masks, subset_by_mask
 from tillroll.functions.thresholds import min_count
 from tillroll.operators.itemsets import frequent_itemsets, itemset_counts, sets_in_baskets
 from tillroll.operators.rules import association_rules, rule_metrics
@@ -69,9 +69,8 @@ def test_combinations_and_masks(spark):
         rows = df.select(combinations("items", k).alias("c")).collect()
         assert [list(x) for x in rows[0]["c"]] == [list(c) for c in itertools.combinations(arr, k)]
         assert rows[1]["c"] == []
-    subsets = df.select("items", F.explode(proper_subset_masks("items")).alias("m")).select(
-        subset_by_mask("items", "m").alias("s")
-    )
+    df = df.where(F.size("items") > 0).select("items", F.explode(high_masks("items")).alias("h"))
+    subsets = df.select("items", F.explode(low_masks("items", "h")).alias("m")).select(subset_by_mask("items", "m").alias("s"))
     got = sorted(tuple(r["s"]) for r in subsets.collect())
     want = sorted(c for k in range(1, 5) for c in itertools.combinations(arr, k))
     assert got == want
@@ -112,7 +111,7 @@ def test_min_count_is_exact():
     baskets=st.lists(st.tuples(st.sampled_from(["g1", "g2", "g3"]), st.sets(st.sampled_from(ALPHABET), max_size=6).map(sorted)), max_size=30),
     support=st.sampled_from(["0.2", "0.25", "0.5"]),
 )
-def test_grouped_levelwise_matches_brute_force(spark, baskets, support):
+def test_grouped_sets_match_brute_force(spark, baskets, support):
     df = spark.createDataFrame([(grp, b) for grp, b in baskets], "grp string, items array<string>")
     got = {}
     for r in frequent_itemsets(df, support, group_cols=["grp"]).collect():
@@ -126,6 +125,6 @@ def test_grouped_levelwise_matches_brute_force(spark, baskets, support):
 
 @SETTINGS
 @given(baskets=baskets_strategy, support=st.sampled_from(["0.1", "0.25", "0.5"]))
-def test_levelwise_and_fpgrowth_agree(spark, baskets, support):
-    lw = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(_df(spark, baskets), support, method="levelwise").collect()}
-    assert lw == brute_force(baskets, support)
+def test_length_limit_keeps_the_short_sets(spark, baskets, support):
+    short = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(_df(spark, baskets), support, max_len=2).collect()}
+    assert short == {k: n for k, n in brute_force(baskets, support).items() if len(k) <= 2}

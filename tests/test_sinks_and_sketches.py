@@ -13,7 +13,7 @@ from tillroll.streaming.tables import KeyedTable, SnapshotTable
 
 
 def test_keyed_table_merge_and_replay(spark, workdir):
-    t = KeyedTable(spark, os.path.join(workdir, "k"), "id", n_buckets=4)
+    t = KeyedTable(spark, os.path.join(workdir, "k"), "id")
     first = spark.createDataFrame([(i, f"v{i}") for i in range(20)], "id long, v string")
     t.merge(first, 0)
     upd = spark.createDataFrame([(3, "new"), (25, "added")], "id long, v string")

@@ -42,9 +42,16 @@ def subset_by_mask(items: str, mask: str) -> Column:
     return F.expr(f"filter(`{items}`, (x, i) -> (shiftright(`{mask}`, i) & 1) = 1)")
 
 
-def proper_subset_masks(items: str) -> Column:
-    """Masks 1 .. 2^k - 2 of every non-empty proper subset of the k-element
-    array in column ``items`` (empty for k < 2)."""
-    return F.expr(
-        f"if(size(`{items}`) < 2, array(), sequence(1L, shiftleft(1L, size(`{items}`)) - 2L))"
-    )
+def high_masks(items: str) -> Column:
+    """Choices of members from the upper half of the positions of the array in
+    column ``items``, as bit masks over all positions."""
+    half = f"cast(size(`{items}`) div 2 as int)"
+    return F.expr(f"transform(sequence(0L, shiftleft(1L, size(`{items}`) - {half}) - 1L), m -> shiftleft(m, {half}))")
+
+
+def low_masks(items: str, high: str) -> Column:
+    """Masks that complete one of :func:`high_masks` to every non-empty proper
+    subset of the array in column ``items``."""
+    low = f"sequence(0L, shiftleft(1L, cast(size(`{items}`) div 2 as int)) - 1L)"
+    whole = f"shiftleft(1L, size(`{items}`)) - 1L"
+    return F.expr(f"filter(transform({low}, m -> m | `{high}`), m -> m > 0 and m < {whole})")

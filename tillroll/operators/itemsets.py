@@ -1,23 +1,10 @@
 """Frequent item sets, single-item support and exhaustive small-set counts.
 
-Two miners, both exact:
-
-* One population (all baskets) is mined with Spark ML's parallel FP-growth
-  (Li et al., 2008). Conditional transactions are grouped by item partition
-  and merged into FP-trees map-side, so a token held by a third of all
-  baskets collapses to one tree node per task before the shuffle.
-* Per-group mining (e.g. each calendar quarter with its own basket count) and
-  length-limited mining count level by level (Agrawal and Srikant's Apriori)
-  as DataFrame stages: level 1 counts each token per group with a partial
-  aggregation; level k extends every frequent (k-1)-set a basket holds by
-  each of the basket's tokens sorting after the set's last member, counts
-  the new sets the same way and keeps those meeting the threshold. Each set
-  is generated once per basket holding it, and only from its frequent
-  prefix, so the counts are exact. The rows carried from level to level are
-  the frequent subsets of each basket, i.e. exactly the counting work; the
-  frequent sets of a level are bounded by ``mean(C(|basket|, k)) /
-  min_support`` whatever the number of baskets, which is what lets them be
-  broadcast after a count.
+Sets of any length come from Spark ML's parallel FP-growth (Li et al., 2008).
+Conditional transactions are grouped by item partition and merged into FP-trees
+map-side, so a token held by a third of all baskets collapses to one tree node
+per task before the shuffle. Groups such as calendar quarters are mined one fit
+each. Sets up to a given length are counted directly.
 
 Thresholds are exact: ``freq * q >= p * N`` for ``min_support = p/q``.
 """
@@ -25,6 +12,7 @@ Thresholds are exact: ``freq * q >= p * N`` for ``min_support = p/q``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -36,12 +24,10 @@ from pyspark.ml.fpm import FPGrowth
 from tillroll.functions.arrays import combinations
 from tillroll.functions.thresholds import meets_support, min_count
 from tillroll.operators.joins import broadcast_if_bounded
-from tillroll.session import cut_lineage_counted
+from tillroll.session import stored
 
-ITEMSET_SCHEMA = "items array<string>, size int, freq bigint, support double"
-
-# Largest number of (group, token) pairs inlined as a per-group token filter.
-MAX_INLINE_TOKENS = 100_000
+# Groups mined at the same time.
+PARALLEL_GROUPS = 4
 
 
 def basket_totals(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -78,22 +64,46 @@ def frequent_itemsets(
     group_cols: Sequence[str] = (),
     max_len: int | None = None,
     items_col: str = "items",
-    method: str = "auto",
 ) -> DataFrame:
     """Every token set held by at least ``min_support`` of the baskets of its group.
 
     ``baskets`` needs ``items`` (array of distinct strings; order does not
-    matter) and the ``group_cols``. Returns ``group_cols..., items, size, freq,
-    support, n_baskets`` with ``items`` sorted by code point. No length limit
-    unless ``max_len`` is given. An empty input gives an empty result.
-
-    ``method`` 'fpgrowth' mines one population with Spark ML's parallel
-    FP-growth; 'levelwise' counts level by level and also handles groups and a
-    length limit; 'auto' picks FP-growth when it applies.
+    matter) and the ``group_cols``, whose values must be few (each group is a
+    fit of its own). Returns ``group_cols..., items, size, freq, support,
+    n_baskets`` with ``items`` sorted by code point. No length limit unless
+    ``max_len`` is given. An empty input gives an empty result.
     """
-    if method == "fpgrowth" or (method == "auto" and not group_cols and max_len is None):
+    if max_len is not None:
+        return _short_itemsets(baskets, min_support, group_cols, max_len, items_col)
+    if not group_cols:
         return _fpgrowth_itemsets(baskets, min_support, items_col)
-    return _levelwise_itemsets(baskets, min_support, group_cols, max_len, items_col)
+    g = list(group_cols)
+    b = stored(baskets.select(*g, F.col(items_col).alias("items")), "grouped-baskets")
+    groups = b.select(*g).distinct().collect()
+
+    def mine(group) -> DataFrame:
+        own = b
+        for name in g:
+            own = own.where(F.col(name).eqNullSafe(F.lit(group[name]).cast(b.schema[name].dataType)))
+        sets = _fpgrowth_itemsets(own, min_support)
+        return sets.select(*[F.lit(group[name]).cast(b.schema[name].dataType).alias(name) for name in g], *sets.columns)
+
+    with ThreadPoolExecutor(PARALLEL_GROUPS) as pool:
+        mined = list(pool.map(mine, groups))
+    out = b.sparkSession.createDataFrame([], _result_schema(b, g))
+    for sets in mined:
+        out = out.unionByName(sets)
+    return out
+
+
+def _short_itemsets(baskets: DataFrame, min_support: float | str, g: Sequence[str], max_len: int, items_col: str) -> DataFrame:
+    b = stored(baskets.select(*g, F.col(items_col).alias("items")), "baskets")
+    totals = basket_totals(b, g)
+    counts = itemset_counts(b, range(1, max_len + 1), g)
+    joined = counts.join(totals, list(g)) if g else counts.crossJoin(F.broadcast(totals))  # one row
+    return joined.where(meets_support("freq", F.col("n_baskets"), min_support)).select(
+        *g, "items", "size", "freq", (F.col("freq") / F.col("n_baskets")).alias("support"), "n_baskets"
+    )
 
 
 def _fpgrowth_itemsets(baskets: DataFrame, min_support: float | str, items_col: str = "items") -> DataFrame:
@@ -114,10 +124,9 @@ def _fpgrowth_itemsets(baskets: DataFrame, min_support: float | str, items_col:
         return spark.createDataFrame([], _result_schema(baskets, []))
     need = max(min_count(n, min_support), 1)
     model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, numPartitions=b.rdd.getNumPartitions()).fit(b)
-    # Mined once and kept: rules and reports read the sets several times.
+    # Mined once and written: rules and reports read the sets several times.
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
-    sets = sets.persist(StorageLevel.MEMORY_AND_DISK)
-    sets.count()
+    sets = stored(sets, "itemsets")
     b.unpersist()
     return sets.select(
         "items",
@@ -128,114 +137,6 @@ def _fpgrowth_itemsets(baskets: DataFrame, min_support: float | str, items_col:
     )
 
 
-def _levelwise_itemsets(
-    baskets: DataFrame,
-    min_support: float | str,
-    group_cols: Sequence[str] = (),
-    max_len: int | None = None,
-    items_col: str = "items",
-) -> DataFrame:
-    """Level-wise counting (see the module notes); the Spark driver only sees the
-    level counts it needs to decide whether to continue and whether a level's
-    sets are small enough to broadcast."""
-    g = list(group_cols)
-    spark = baskets.sparkSession
-    # Empty baskets count in N but hold no set.
-    b = baskets.select(*g, F.array_sort(F.array_distinct(F.col(items_col))).alias("items"))
-    b = b.persist(StorageLevel.MEMORY_AND_DISK)
-    totals = basket_totals(b, g).persist(StorageLevel.MEMORY_AND_DISK)
-    n = None
-    if not g:
-        row = totals.first()
-        n = int(row["n_baskets"]) if row else 0
-        if n == 0:
-            b.unpersist()
-            totals.unpersist()
-            return spark.createDataFrame([], _result_schema(baskets, g))
-
-    # Level 1: frequent single tokens per group.
-    singles = b.select(*g, F.explode("items").alias("item")).groupBy(*g, "item").agg(
-        F.count(F.lit(1)).alias("freq")
-    )
-    level, count = cut_lineage_counted(
-        _with_totals(singles, totals, g, n)
-        .where(meets_support("freq", F.col("n_baskets"), min_support))
-        .select(*g, F.array("item").alias("items"), "freq", "n_baskets")
-    )
-    found = [level]
-    if count == 0 or max_len == 1:
-        return _finish(found, g, [b, totals])
-
-    # Rows carry (basket items, frequent prefix set). Without groups the
-    # frequent tokens (at most mean basket size / min_support of them) are
-    # intersected into each basket first, so extensions use frequent tokens only.
-    items = F.col("items")
-    if not g:
-        tokens = [r["items"][0] for r in level.select("items").collect()]
-        items = F.array_sort(F.array_intersect(items, F.array(*[F.lit(t) for t in tokens])))
-    elif len(g) == 1 and count <= MAX_INLINE_TOKENS:
-        # Per group, only tokens frequent in that group can extend a set.
-        per_group: dict = {}
-        for r in level.select(g[0], F.col("items")[0].alias("t")).collect():
-            per_group.setdefault(r[g[0]], []).append(r["t"])
-        kv = []
-        for key, toks in per_group.items():
-            kv += [F.lit(key), F.array(*[F.lit(t) for t in sorted(toks)])]
-        allowed = F.element_at(F.create_map(*kv), F.col(g[0]))
-        items = F.array_sort(F.array_intersect(items, F.coalesce(allowed, F.array().cast("array<string>"))))
-    pruned = b.select(*g, items.alias("items")).where(F.size("items") >= 2)
-    keys1 = _bounded_keys(level.select(*g, F.col("items").alias("prefix")), count)
-    rows = (
-        pruned.select(*g, "items", F.explode(combinations("items", 1)).alias("prefix"))
-        .join(keys1, [*g, "prefix"], "left_semi")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    k = 1
-    to_release = [b, totals, rows]
-    while True:
-        k += 1
-        if max_len is not None and k > max_len:
-            break
-        extended = rows.select(
-            *g,
-            "items",
-            F.explode(
-                F.transform(
-                    F.filter("items", lambda x: x > F.element_at(F.col("prefix"), -1)),
-                    lambda x: F.concat(F.col("prefix"), F.array(x)),
-                )
-            ).alias("prefix"),
-        )
-        counts = extended.groupBy(*g, F.col("prefix").alias("items")).agg(F.count(F.lit(1)).alias("freq"))
-        # Each level's sets are written to the checkpoint folder: the next
-        # level's rows depend on them, and without the cut the plan would
-        # double in size at every level.
-        level, count = cut_lineage_counted(
-            _with_totals(counts, totals, g, n)
-            .where(meets_support("freq", F.col("n_baskets"), min_support))
-            .select(*g, "items", "freq", "n_baskets")
-        )
-        if count == 0:
-            break
-        found.append(level)
-        keys = _bounded_keys(level.select(*g, F.col("items").alias("prefix")), count)
-        nxt = (
-            extended.join(keys, [*g, "prefix"], "left_semi")
-            .where(F.size("items") > F.size("prefix"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        to_release.append(nxt)
-        rows = nxt
-    return _finish(found, g, to_release)
-
-
-def _bounded_keys(keys: DataFrame, count: int) -> DataFrame:
-    """Broadcast a level's sets when their (already known) count is small."""
-    from tillroll.operators.joins import BROADCAST_MAX_ROWS
-
-    return F.broadcast(keys) if count <= BROADCAST_MAX_ROWS else keys
-
-
 def _result_schema(baskets: DataFrame, g: Sequence[str]) -> T.StructType:
     fields = [baskets.schema[c] for c in g]
     fields += [
@@ -248,25 +149,6 @@ def _result_schema(baskets: DataFrame, g: Sequence[str]) -> T.StructType:
     return T.StructType(fields)
 
 
-def _finish(levels: list[DataFrame], g: Sequence[str], release: list[DataFrame]) -> DataFrame:
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    result = out.select(
-        *g,
-        "items",
-        F.size("items").alias("size"),
-        F.col("freq").cast("long").alias("freq"),
-        (F.col("freq") / F.col("n_baskets")).alias("support"),
-        F.col("n_baskets").cast("long").alias("n_baskets"),
-    )
-    # The level tables are small and already materialised; the per-basket
-    # rows are not needed once the last level is counted.
-    for df in release:
-        df.unpersist()
-    return result
-
-
 def itemset_counts(baskets: DataFrame, sizes: Sequence[int] = (1, 2, 3), group_cols: Sequence[str] = ()) -> DataFrame:
     """Exhaustive counts of every set of the given sizes held by some basket.
 
@@ -305,7 +187,7 @@ def sets_in_baskets(baskets: DataFrame, sets: DataFrame, id_col: str = "order_id
     ever paired with every set.
     """
     listed = sets.select(F.col("items").alias("set"), F.size("items").alias("k")).distinct()
-    listed = listed.persist(StorageLevel.MEMORY_AND_DISK)
+    listed = stored(listed, "listed-sets")
     max_k = listed.agg(F.max("k")).first()[0] or 0
     b = baskets.select(id_col, F.array_sort(F.array_distinct("items")).alias("items"))
     level = b.select(id_col, "items", F.explode(combinations("items", 1)).alias("set")).join(

@@ -66,11 +66,11 @@ def product_categories(products: DataFrame, category_tree: DataFrame) -> DataFra
 def distinct_orders(shop_orders: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per order_id with ``columns``; repeated rows are exact copies.
 
-    De-duplication aggregates map-side first, so copies of one order never
+    De-duplication hashes all columns, map-side first, so copies of one order never
     pile up in a single task; the result is hash-partitioned on ``order_id``.
     """
     cols = ["order_id", *[c for c in columns if c != "order_id"]]
-    return shop_orders.select(*cols).dropDuplicates(["order_id"])
+    return shop_orders.select(*cols).distinct()
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:

@@ -54,14 +54,10 @@ def order_checks() -> list[tuple[str, Column]]:
 
 def validated_orders(shop_orders: DataFrame) -> DataFrame:
     """One row per order_id with every column, ``reason`` (NULL when it
-    passes) and ``copies`` (raw rows of that order_id). Partitioned on
-    ``order_id``."""
-    per_order = (
-        shop_orders.select(*ORDER_COLUMNS)
-        .repartition("order_id")
-        .groupBy("order_id")
-        .agg(*[F.first(c).alias(c) for c in ORDER_COLUMNS if c != "order_id"], F.count(F.lit(1)).alias("copies"))
-    )
+    passes) and ``copies`` (raw rows of that order_id)."""
+    # Rows of one order are exact copies: grouped by all columns, they are
+    # counted inside each task before anything is shuffled.
+    per_order = shop_orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return per_order.withColumn("reason", first_failure(order_checks()))
 
 
@@ -82,7 +78,7 @@ def validated_lines(order_lines: DataFrame, validated_orders_df: DataFrame, prod
     Reasons, first failing wins: unknown_order, rejected_order,
     missing_product, unknown_product, bad_quantity.
     """
-    lines = order_lines.select(*LINE_COLUMNS).repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    lines = order_lines.select(*LINE_COLUMNS).dropDuplicates(["order_id", "line_no"])
     orders = validated_orders_df.select("order_id", F.col("reason").isNull().alias("_accepted"))
     known = broadcast_if_bounded(products.select("product_id", F.lit(True).alias("_known")).distinct())
     joined = lines.join(orders, "order_id", "left").join(known, "product_id", "left")
@@ -134,7 +130,7 @@ def data_quality_counts(
         F.count_if(F.col("order_ts").isNull()).alias("missing_order_ts"),
         F.count_if(F.col("order_ts") < F.lit(EARLIEST_VALID_TS).cast("timestamp_ntz")).alias("order_ts_before_2000"),
         F.count_if(pm.isNull() | (F.trim(pm) == "")).alias("missing_payment_method"),
-        F.count_if(pm.isNotNull() & (F.trim(pm) != "") & (F.trim(pm) != pm)).alias("padded_payment_method"),
+        F.count_if(pm.isNotNull() & (F.trim(pm) != pm)).alias("padded_payment_method"),
         F.count_if(F.col("payment_status").isNull()).alias("missing_status"),
     )
     known_products = broadcast_if_bounded(products.select("product_id").distinct().withColumn("_known_product", F.lit(True)))

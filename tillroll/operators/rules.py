@@ -18,17 +18,14 @@ value that can be zero is guarded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arrays import proper_subset_masks, subset_by_mask
+from tillroll.functions.arrays import high_masks, low_masks, subset_by_mask
 from tillroll.operators.joins import broadcast_if_bounded
 
-# Sets larger than this would explode into more than a billion rules each.
-MAX_RULE_SET_SIZE = 30
-
 RULE_MEASURES = [
     "antecedent_support",
     "consequent_support",
@@ -60,12 +57,10 @@ def association_rules(itemsets: DataFrame, group_cols: Sequence[str] = ()) -> Da
     consequent_support, support``.
     """
     g = list(group_cols)
-    big = itemsets.where(F.size("items") > MAX_RULE_SET_SIZE).limit(1).count()
-    if big:
-        raise ValueError(f"item sets above {MAX_RULE_SET_SIZE} members are too long to split into rules")
-    sets = itemsets.where(F.size("items") >= 2).select(
-        *g, "items", "support", F.explode(proper_subset_masks("items")).alias("mask")
-    )
+    # The high and the low half of a set's members are enumerated one after the
+    # other, so no row ever holds an array of all its 2^k splits.
+    sets = itemsets.where(F.size("items") >= 2).select(*g, "items", "support", F.explode(high_masks("items")).alias("high"))
+    sets = sets.select(*g, "items", "support", F.explode(low_masks("items", "high")).alias("mask"))
     splits = sets.select(
         *g,
         subset_by_mask("items", "mask").alias("antecedents"),
@@ -117,13 +112,20 @@ def filter_rules(
     min_lift: float | None = None,
     antecedent_has: Sequence[str] | None = None,
     consequent_has: Sequence[str] | None = None,
+    minimums: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Keep rules meeting metric minimums and, optionally, naming given tokens."""
+    """Keep rules meeting metric minimums and, optionally, naming given tokens.
+
+    ``minimums`` sets the least value of any measure by its name, e.g.
+    ``{"leverage": 0.001}``; an unknown name raises.
+    """
+    least = {"confidence": min_confidence, "lift": min_lift} | dict(minimums or {})
+    if unknown := set(least) - set(RULE_MEASURES):
+        raise ValueError(f"not rule measures: {sorted(unknown)}")
     out = rules
-    if min_confidence is not None:
-        out = out.where(F.col("confidence") >= min_confidence)
-    if min_lift is not None:
-        out = out.where(F.col("lift") >= min_lift)
+    for measure, value in least.items():
+        if value is not None:
+            out = out.where(F.col(measure) >= value)
     if antecedent_has:
         out = out.where(F.arrays_overlap("antecedents", F.array(*[F.lit(t) for t in antecedent_has])))
     if consequent_has:
@@ -131,27 +133,16 @@ def filter_rules(
     return out
 
 
-# Largest taxonomy (token, ancestor pairs) inlined into the filter expression.
-MAX_INLINE_ANCESTORS = 100_000
-
-
 def drop_ancestor_rules(rules: DataFrame, ancestor_pairs: DataFrame) -> DataFrame:
-    """Remove rules whose sides together hold a token and its own ancestor.
+    """Remove rules whose sides together hold a token and one of its ancestors.
 
-    ``ancestor_pairs`` has ``token, ancestor`` (e.g. 'P_L', 'P'): such a rule
-    only restates the taxonomy (its confidence towards the parent is 1). The
-    pairs come from the category tree, so after a size check they are inlined
-    as a map and the test is a narrow expression on each rule.
+    ``ancestor_pairs`` has ``token, ancestor`` (e.g. 'P_L', 'P'), any number
+    for a token: such a rule only restates the taxonomy (its confidence towards
+    the parent is 1). Each rule's tokens are looked up by a join.
     """
+    sides = ["antecedents", "consequents"]
+    both = F.array_union(*sides)
+    tokens = rules.select(*sides, both.alias("_both"), F.explode(both).alias("token"))
     pairs = ancestor_pairs.select("token", "ancestor").distinct()
-    if pairs.count() > MAX_INLINE_ANCESTORS:
-        raise ValueError("taxonomy too large to inline; filter rules with a join instead")
-    kv = []
-    for r in pairs.collect():
-        kv += [F.lit(r["token"]), F.lit(r["ancestor"])]
-    if not kv:
-        return rules
-    parent_of = F.create_map(*kv)
-    both = F.array_union("antecedents", "consequents")
-    restates = F.exists(both, lambda x: F.array_contains(both, F.coalesce(F.element_at(parent_of, x), F.lit(None).cast("string"))))
-    return rules.where(~F.coalesce(restates, F.lit(False)))
+    restating = tokens.join(pairs, "token").where(F.expr("array_contains(_both, ancestor)")).select(*sides).distinct()
+    return rules.join(restating, sides, "left_anti").select(rules.columns)

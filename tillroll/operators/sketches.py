@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 _HASH_BUCKETS = 1 << 30
 
 
-def hoeffding_sample_size(epsilon: float, delta: float, n_estimates: float = 1.0) -> int:
-    """Sample size that puts ``n_estimates`` proportions within ``epsilon``
+def hoeffding_sample_size(epsilon: float, delta: float, log_estimates: float = 0.0) -> int:
+    """Sample size that puts ``exp(log_estimates)`` proportions within ``epsilon``
     each, all together with probability at least ``1 - delta``."""
-    return math.ceil((math.log(2.0 / delta) + math.log(max(n_estimates, 1.0))) / (2.0 * epsilon * epsilon))
+    return math.ceil((math.log(2.0 / delta) + log_estimates) / (2.0 * epsilon * epsilon))
 
 
 def sample_rate(required: int, population: int, margin: float = 1.1) -> float:

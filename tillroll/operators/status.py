@@ -17,7 +17,7 @@ EVENT_COLUMNS = ["update_id", "order_id", "status", "changed_at"]
 
 def distinct_events(status_updates: DataFrame, known_orders: DataFrame | None = None) -> DataFrame:
     """Events once each, optionally only for orders in ``known_orders(order_id)``."""
-    ev = status_updates.select(*EVENT_COLUMNS).repartition("order_id").dropDuplicates(["update_id"])
+    ev = status_updates.select(*EVENT_COLUMNS).distinct()
     if known_orders is not None:
         ev = ev.join(known_orders.select("order_id").distinct(), "order_id", "left_semi")
     return ev

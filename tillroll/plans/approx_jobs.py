@@ -22,6 +22,7 @@ from tillroll.operators.sketches import (
     sketch_estimates,
 )
 from tillroll.plans.common import lines_of, orders_of, tables
+from tillroll.session import stored
 
 
 def approx_leaf_support(
@@ -102,14 +103,14 @@ def sampled_frequent_itemsets(
     ``min_support`` then lists every set with support at least
     ``min_support + epsilon`` and none below ``min_support - epsilon``.
     """
-    b = leaf_baskets(orders_of(tables(spark, data_dir))).select("order_id", "items").persist()
+    b = stored(leaf_baskets(orders_of(tables(spark, data_dir))).select("order_id", "items"), "leaf-baskets")
     n = b.count()
     n_leaves = b.select(F.explode("items")).distinct().count()
-    required = hoeffding_sample_size(epsilon, delta, n_estimates=math.pow(2.0, min(n_leaves, 1000)))
+    required = hoeffding_sample_size(epsilon, delta, log_estimates=n_leaves * math.log(2.0))
     rate = sample_rate(required, n)
     sample = b.where(in_sample("order_id", rate, seed))
     sets = frequent_itemsets(sample, str(min_support))
-    return sets.select("items", F.col("support").alias("support_est"), F.lit(float(rate)).alias("sample_fraction"))
+    return sets.select("items", F.col("support").alias("support_est"), F.lit(sample.count() / max(n, 1)).alias("sample_fraction"))
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -121,6 +122,6 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
     products above the share survive.
     """
     lines = lines_of(tables(spark, data_dir)).select("product_id", "leaf")
-    counts = lines.groupBy("product_id", "leaf").agg(F.count(F.lit(1)).alias("lines_est")).persist()
+    counts = stored(lines.groupBy("product_id", "leaf").agg(F.count(F.lit(1)).alias("lines_est")), "product-lines")
     total = counts.agg(F.sum("lines_est")).first()[0] or 0
     return counts.where(F.col("lines_est") >= F.lit(share * total)).select("product_id", "leaf", "lines_est")

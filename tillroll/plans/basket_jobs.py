@@ -19,6 +19,7 @@ from tillroll.operators.baskets import (
     status_baskets,
 )
 from tillroll.plans.common import lines_of, orders_of, tables
+from tillroll.session import stored
 
 
 def order_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,11 @@ def category_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     partition, then per leaf with a map-side partial aggregate.
     """
     lines = lines_of(tables(spark, data_dir))
-    per_order = lines.groupBy("order_id", "leaf", "parent").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+    per_order = lines.groupBy("order_id", "leaf").agg(
+        F.min("parent").alias("parent"), F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
     )
-    return per_order.groupBy("leaf", "parent").agg(
+    return per_order.groupBy("leaf").agg(
+        F.min("parent").alias("parent"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("lines").cast("long").alias("lines"),
         F.sum("units").cast("long").alias("units"),
@@ -68,7 +70,7 @@ def refund_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of multi-level baskets holding each token, with its level."""
-    orders = orders_of(tables(spark, data_dir)).persist()
+    orders = stored(orders_of(tables(spark, data_dir)), "order-categories")
     n = orders.count()
     tokens = orders.select(
         F.inline(
@@ -86,7 +88,7 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leaf baskets hold 1, 2, 3, ... distinct leaves, and their share."""
     b = build_leaf_baskets(orders_of(tables(spark, data_dir)))
-    sizes = b.groupBy(F.col("size").cast("int").alias("size")).agg(F.count(F.lit(1)).alias("baskets")).persist()
+    sizes = stored(b.groupBy(F.col("size").cast("int").alias("size")).agg(F.count(F.lit(1)).alias("baskets")), "basket-sizes")
     n = sizes.agg(F.sum("baskets")).first()[0] or 0
     return sizes.select("size", "baskets", (F.col("baskets") / F.lit(n)).alias("share"))
 

@@ -25,6 +25,7 @@ from tillroll.operators.itemsets import (
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.rules import association_rules, rule_metrics
 from tillroll.plans.common import orders_of, tables
+from tillroll.session import stored
 
 CATEGORY_MIN_SUPPORT = "0.02"
 PAYMENT_MIN_SUPPORT = "0.01"
@@ -110,9 +111,9 @@ def refund_predictive_rules(spark: SparkSession, data_dir: str, min_support: str
 def _singles_and_pairs(baskets: DataFrame, group_cols=()) -> tuple[DataFrame, DataFrame]:
     """Counts of every single leaf and every leaf pair, from one exploded
     aggregation (one shuffle of partial counts); returns (singles, pairs).
-    Both are bounded by the taxonomy, so they are kept in memory."""
+    """
     g = list(group_cols)
-    counts = itemset_counts(baskets, (1, 2), g).persist()
+    counts = stored(itemset_counts(baskets, (1, 2), g), "set-counts")
     singles = counts.where(F.col("size") == 1).select(*g, F.col("items")[0].alias("item"), "freq")
     pairs = counts.where(F.col("size") == 2).select(
         *g, F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "freq"
@@ -122,7 +123,7 @@ def _singles_and_pairs(baskets: DataFrame, group_cols=()) -> tuple[DataFrame, Da
 
 def leaf_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact co-occurrence count, support and lift of every leaf pair seen together."""
-    b = _leaf_baskets(spark, data_dir).select("items").persist()
+    b = stored(_leaf_baskets(spark, data_dir).select("items"), "leaf-baskets")
     n = b.count()
     singles, pairs = _singles_and_pairs(b)
     singles = broadcast_if_bounded(singles.select("item", (F.col("freq") / F.lit(n)).alias("s")))
@@ -140,9 +141,8 @@ def leaf_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift between each trimmed payment method and each leaf over all leaf baskets."""
-    b = _leaf_baskets(spark, data_dir, ["payment_method"]).select(
-        "items", clean_method("payment_method").alias("method")
-    ).persist()
+    b = _leaf_baskets(spark, data_dir, ["payment_method"]).select("items", clean_method("payment_method").alias("method"))
+    b = stored(b, "leaf-baskets")
     n = b.count()
     leaf_freq = b.select(F.explode("items").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("leaf_freq"))
     method_freq = b.where(F.col("method").isNotNull()).groupBy("method").agg(F.count(F.lit(1)).alias("method_freq"))
@@ -168,7 +168,7 @@ def payment_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_itemsets_per_size(spark: SparkSession, data_dir: str, k: int = 10, sizes=(1, 2, 3)) -> DataFrame:
     """The k most frequent leaf sets of each size, no threshold."""
-    b = _leaf_baskets(spark, data_dir).select("items").persist()
+    b = stored(_leaf_baskets(spark, data_dir).select("items"), "leaf-baskets")
     n = b.count()
     counts = itemset_counts(b, sizes).select("size", joined_style("items").alias("itemsets"), "freq")
     w = Window.partitionBy("size").orderBy(F.desc("freq"), F.asc("itemsets"))
@@ -196,8 +196,8 @@ def yearly_pair_rule_drift(spark: SparkSession, data_dir: str, min_support: str
         _leaf_baskets(spark, data_dir, ["order_ts"])
         .where(F.col("order_ts").isNotNull())
         .select(F.year("order_ts").cast("int").alias("year"), "items")
-        .persist()
     )
+    b = stored(b, "yearly-baskets")
     totals = broadcast_if_bounded(b.groupBy("year").agg(F.count(F.lit(1)).alias("n")))
     singles, pairs = _singles_and_pairs(b, ["year"])
     singles = broadcast_if_bounded(singles)
@@ -221,8 +221,8 @@ def yearly_pair_rule_drift(spark: SparkSession, data_dir: str, min_support: str
 def basket_recommendations(spark: SparkSession, data_dir: str, min_support: str | float = LEAF_MIN_SUPPORT) -> DataFrame:
     """For each leaf basket, the missing leaf most strongly implied by a rule
     whose antecedent the basket holds (confidence, then lift, then names)."""
-    baskets = _leaf_baskets(spark, data_dir).select("order_id", "items").persist()
-    sets = mine(baskets, min_support).select("items", "support").persist()
+    baskets = stored(_leaf_baskets(spark, data_dir).select("order_id", "items"), "leaf-baskets")
+    sets = mine(baskets, min_support).select("items", "support")
     rules = rule_metrics(association_rules(sets)).where(F.size("consequents") == 1).select(
         F.col("antecedents").alias("set"), F.col("consequents")[0].alias("recommended"), "confidence", "lift"
     )

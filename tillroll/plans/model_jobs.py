@@ -24,7 +24,7 @@ from tillroll.operators.quality import KNOWN_STATUSES
 from tillroll.operators.baskets import is_refund
 from tillroll.operators.seasonal import category_period_counts
 from tillroll.plans.common import orders_of, tables
-from tillroll.session import scratch_path
+from tillroll.session import scratch_path, stored
 
 
 def _quarter_counts_and_cutoff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
@@ -35,7 +35,7 @@ def _quarter_counts_and_cutoff(spark: SparkSession, data_dir: str) -> tuple[Data
     complete one.
     """
     lines = dated_lines(order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])))
-    counts = category_period_counts(lines, "quarter").persist()
+    counts = stored(category_period_counts(lines, "quarter"), "quarter-counts")
     last = lines.agg(F.max("order_ts").alias("m")).select(
         (F.year("m") * 4 + F.quarter("m") - 1).alias("q"),
         (F.to_date("m") == F.last_day(F.make_date(F.year("m"), F.quarter("m") * 3, F.lit(1)))).alias("full"),
@@ -86,10 +86,10 @@ def refund_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_risk_model_to(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[DataFrame, float]:
     """Train, save the fitted pipeline under ``model_dir`` with its holdout AUC,
     and score every order."""
-    ex = refund_examples(spark, data_dir).persist()
+    ex = stored(refund_examples(spark, data_dir), "refund-examples")
     model = train_refund_model(ex)
     model.write().overwrite().save(os.path.join(model_dir, "model"))
-    scored = score_refund_model(model, ex).persist()
+    scored = stored(score_refund_model(model, ex), "refund-scores")
     auc = holdout_auc(scored)
     spark.createDataFrame([(json.dumps({"holdout_auc": auc}),)], "value string").write.mode("overwrite").text(
         os.path.join(model_dir, "metrics")

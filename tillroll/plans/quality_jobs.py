@@ -16,7 +16,7 @@ from tillroll.operators.quality import (
     validated_orders,
 )
 from tillroll.operators.taxonomy import ancestor_closure, validate_tree
-from tillroll.session import scratch_path
+from tillroll.session import scratch_path, stored
 from tillroll.sources.tables import Tables, read_table
 
 
@@ -28,9 +28,10 @@ def ingest_orders_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     """Validate order headers and write ``orders`` (partitioned by order month)
     and ``orders_quarantine`` under ``out_dir``; returns the clean table as
     read back. Rerunning over the same input rewrites the same tables."""
-    v = validated_orders(read_table(spark, data_dir, "shop_orders", check_columns=True))
+    v = stored(validated_orders(read_table(spark, data_dir, "shop_orders", check_columns=True)), "validated-orders")
     clean = clean_orders(v).withColumn("order_month", year_month("order_ts"))
-    clean.write.mode("overwrite").partitionBy("order_month").parquet(os.path.join(out_dir, "orders"))
+    # Rows of a month come together, a large month in several files.
+    clean.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(os.path.join(out_dir, "orders"))
     quarantined_orders(v).write.mode("overwrite").parquet(os.path.join(out_dir, "orders_quarantine"))
     return spark.read.parquet(os.path.join(out_dir, "orders")).drop("order_month")
 
@@ -51,10 +52,9 @@ def ingest_order_lines_to(spark: SparkSession, data_dir: str, out_dir: str) -> D
     ``order_lines`` and ``order_lines_quarantine`` under ``out_dir``."""
     t = _strict(spark, data_dir)
     v = validated_lines(t.order_lines, validated_orders(t.shop_orders), t.products)
-    v = v.persist()
+    v = stored(v, "validated-lines")
     clean_lines(v).write.mode("overwrite").parquet(os.path.join(out_dir, "order_lines"))
     quarantined_lines(v).write.mode("overwrite").parquet(os.path.join(out_dir, "order_lines_quarantine"))
-    v.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "order_lines"))
 
 

@@ -55,7 +55,7 @@ o AS (
            count(*) FILTER (WHERE order_ts IS NULL) AS missing_ts,
            count(*) FILTER (WHERE order_ts < TIMESTAMP '2000-01-01 00:00:00') AS early,
            count(*) FILTER (WHERE payment_method IS NULL OR trim(payment_method, ' ') = '') AS missing_pm,
-           count(*) FILTER (WHERE trim(payment_method, ' ') <> '' AND trim(payment_method, ' ') <> payment_method) AS padded,
+           count(*) FILTER (WHERE trim(payment_method, ' ') <> payment_method) AS padded,
            count(*) FILTER (WHERE payment_status IS NULL) AS missing_status
     FROM shop_orders
 ),

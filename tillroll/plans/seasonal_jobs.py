@@ -91,7 +91,8 @@ def top_growth_categories(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 def top_growth_parents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k parents with the highest mean quarter-over-quarter growth, ranked."""
-    counts = category_period_counts(_dated_lines(spark, data_dir), "quarter", category_col="parent")
+    lines = _dated_lines(spark, data_dir).where(F.col("parent").isNotNull())
+    counts = category_period_counts(lines, "quarter", category_col="parent")
     g = mean_pct_change_growth(counts, "parent", "year_quarter").select(
         F.col("parent").alias("categories"), "growth_rate"
     )
@@ -100,7 +101,8 @@ def top_growth_parents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def parent_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per parent category and month (every dated order)."""
-    lines = order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])).where(F.col("order_ts").isNotNull())
+    lines = order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"]))
+    lines = lines.where(F.col("order_ts").isNotNull() & F.col("parent").isNotNull())
     return category_period_counts(lines, "month", category_col="parent")
 
 

@@ -57,7 +57,7 @@ FROM growth ORDER BY growth_rate DESC, cat LIMIT 5"""
 TOP_GROWTH_PARENTS_SQL = f"""
 WITH {COUNTED_LINES_CTE}, {_QUARTER_GROWTH.format(cat="parent")}
 SELECT CAST(row_number() OVER (ORDER BY growth_rate DESC, cat) AS INTEGER) AS rank, cat AS categories, growth_rate
-FROM growth ORDER BY growth_rate DESC, cat LIMIT 5"""
+FROM growth WHERE cat IS NOT NULL ORDER BY growth_rate DESC, cat LIMIT 5"""
 
 CATEGORY_GROWTH_COMPOUND_SQL = f"""
 WITH {COUNTED_LINES_CTE},
@@ -82,7 +82,7 @@ FROM spans"""
 PARENT_MONTHLY_TREND_SQL = f"""
 WITH {COUNTED_LINES_CTE}
 SELECT parent, strftime(order_ts, '%Y-%m') AS year_month, count(DISTINCT order_id) AS orders
-FROM counted WHERE order_ts IS NOT NULL GROUP BY 1, 2"""
+FROM counted WHERE order_ts IS NOT NULL AND parent IS NOT NULL GROUP BY 1, 2"""
 
 PAYMENT_METHOD_MONTHLY_SQL = f"""
 WITH {DISTINCT_ORDERS_CTE},

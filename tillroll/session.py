@@ -74,14 +74,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "tillroll", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`cut_lineage` that also returns the row count it computes anyway."""
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out, n
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and return a
+    scan of it. Unlike a cached table it needs no release and survives the
+    loss of an executor."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:

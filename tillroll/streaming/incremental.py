@@ -338,7 +338,7 @@ def refresh_current_status(spark: SparkSession, data_dir: str, state_dir: str, u
     orders = t.shop_orders.select("order_id", "payment_status").dropDuplicates(["order_id"])
     events_table = KeyedTable(spark, os.path.join(state_dir, "events"), "order_id")
     target = KeyedTable(spark, os.path.join(state_dir, "status"), "order_id")
-    if not target.manifest():
+    if target.is_empty():
         no_events = spark.createDataFrame([], EVENT_SCHEMA)
         target.merge(current_status(orders, no_events), 0)
 

@@ -142,7 +142,7 @@ def streaming_status_upsert_to(
     t = Tables(spark, data_dir)
     orders = t.shop_orders.select("order_id", "payment_status").dropDuplicates(["order_id"])
     target = KeyedTable(spark, os.path.join(state_dir, "target"), "order_id")
-    if not target.manifest():
+    if target.is_empty():
         empty = t.status_updates.select("update_id", "order_id", "status", "changed_at").limit(0)
         target.merge(current_status(orders, empty), 0)
     events = stream_table(spark, data_dir, "status_updates", max_files_per_trigger, path=source_path)
@@ -168,10 +168,11 @@ def streaming_category_quarter_counts_to(
 
     Each micro-batch maps its lines to leaves and adds the (order, leaf) pairs
     still waiting for their header. Pairs whose header is now known are
-    looked up in the set of counted pairs (a keyed table; only the buckets of
-    the batch's pairs are read), new ones add to their (leaf, quarter) count,
+    looked up in the set of counted pairs (a keyed table), new ones add to their (leaf, quarter) count,
     and all are merged into the counted set, so a pair counts once however
-    often it arrives. Pairs without a header are held for the next batch.
+    often it arrives. Pairs without a header are held for the next batch, and looked at
+    once more when the input is exhausted, so a header that lands after its lines
+    counts without new lines.
     State is read as of before the batch, so a replayed batch gives the same
     result.
     """
@@ -189,8 +190,8 @@ def streaming_category_quarter_counts_to(
     pair_schema = "order_id bigint, leaf string"
     count_schema = "leaf string, year_quarter string, orders bigint"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        todo = batch.unionByName(pending.read(pair_schema, before=batch_id)).distinct().persist()
+    def process(batch: DataFrame, version: int) -> None:
+        todo = batch.unionByName(pending.read(pair_schema, before=version)).distinct().persist()
         headers = t.shop_orders.select("order_id", "order_ts").dropDuplicates(["order_id"])
         known = todo.join(headers, "order_id")
         dated = (
@@ -202,22 +203,28 @@ def streaming_category_quarter_counts_to(
             )
             .persist()
         )
-        seen = counted.lookup(dated, before=batch_id)
+        seen = counted.lookup(dated, before=version)
         new = dated if seen is None else dated.join(seen.select("pair_key"), "pair_key", "left_anti")
         delta = new.groupBy("leaf", "year_quarter").agg(F.count(F.lit(1)).alias("orders"))
         totals = (
-            sink.read(count_schema, before=batch_id)
+            sink.read(count_schema, before=version)
             .unionByName(delta)
             .groupBy("leaf", "year_quarter")
             .agg(F.sum("orders").cast("long").alias("orders"))
         )
-        sink.write(totals, batch_id)
-        counted.merge(dated, batch_id)
-        pending.write(todo.join(headers.select("order_id"), "order_id", "left_anti"), batch_id)
+        sink.write(totals, version)
+        counted.merge(dated, version)
+        pending.write(todo.join(headers.select("order_id"), "order_id", "left_anti"), version)
         dated.unpersist()
         todo.unpersist()
 
-    run_available(pairs_stream.writeStream.foreachBatch(process), os.path.join(state_dir, "checkpoint"))
+    # Batches have even versions; the odd one after the last is the closing look
+    # at waiting pairs, which the next batch builds on or the next run repeats.
+    writer = pairs_stream.writeStream.foreachBatch(lambda batch, batch_id: process(batch, 2 * batch_id))
+    run_available(writer, os.path.join(state_dir, "checkpoint"))
+    last = pending.latest_version()
+    if last is not None:
+        process(spark.createDataFrame([], pair_schema), last | 1)
     return sink.read(count_schema)
 
 

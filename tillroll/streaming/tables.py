@@ -7,9 +7,8 @@ batch is replayed) and switch readers to it only once it is complete:
 
 * :class:`SnapshotTable` holds a small result rewritten whole per batch
   (counts per month, per category);
-* :class:`KeyedTable` holds one row per key (e.g. per order), split into hash
-  buckets; a merge rewrites only the buckets its keys fall in and records in a
-  manifest which version of every bucket is current.
+* :class:`KeyedTable` holds rows by key (e.g. by order): each batch adds a folder
+  with all rows of the keys it touches, and reading takes every key's latest.
 
 Old versions are left in place for readers still using them.
 """
@@ -29,16 +28,16 @@ def _fs(spark: SparkSession, path: str):
 
 
 def completed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions ``v=<n>`` under ``root`` whose write finished (``_SUCCESS``)."""
+    """Versions ``version=<n>`` under ``root`` whose write finished (``_SUCCESS``)."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
+        if st.isDirectory() and name.startswith("version="):
             if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(int(name.removeprefix("version=")))
     return sorted(out)
 
 
@@ -50,7 +49,7 @@ class SnapshotTable:
         self.root = root
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.root, f"v={version}"))
+        df.write.mode("overwrite").parquet(os.path.join(self.root, f"version={version}"))
 
     def latest_version(self, before: int | None = None) -> int | None:
         v = completed_versions(self.spark, self.root)
@@ -65,80 +64,40 @@ class SnapshotTable:
             if schema is None:
                 raise FileNotFoundError(f"no completed version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(os.path.join(self.root, f"v={v}"))
+        return self.spark.read.parquet(os.path.join(self.root, f"version={v}"))
 
 
 class KeyedTable:
-    """One row per key, stored as ``n_buckets`` hash buckets with versions."""
+    """The rows of each key: those of the latest batch that wrote any for it."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
         self.root = root
         self.key = key
-        self.n_buckets = n_buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.n_buckets)).cast("int")
+    def is_empty(self) -> bool:
+        return not completed_versions(self.spark, self.root)
 
-    def _manifest_root(self) -> str:
-        return os.path.join(self.root, "manifest")
-
-    def manifest(self, before: int | None = None) -> dict[int, int]:
-        """Current version of every bucket that has data (as of the latest
-        completed version, or the latest one older than ``before``)."""
-        versions = completed_versions(self.spark, self._manifest_root())
-        if before is not None:
-            versions = [v for v in versions if v < before]
+    def read(self, schema: str | None = None, before: int | None = None) -> DataFrame:
+        """Current rows (as of the batches older than ``before`` when given)."""
+        versions = [v for v in completed_versions(self.spark, self.root) if before is None or v < before]
         if not versions:
-            return {}
-        rows = self.spark.read.parquet(os.path.join(self._manifest_root(), f"v={versions[-1]}")).collect()
-        return {int(r["bucket"]): int(r["version"]) for r in rows}
-
-    def _paths(self, buckets: dict[int, int]) -> list[str]:
-        return [os.path.join(self.root, "data", f"v={v}", f"bucket={b}") for b, v in sorted(buckets.items())]
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        m = self.manifest()
-        if not m:
             if schema is None:
                 raise FileNotFoundError(f"no completed version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*self._paths(m))
-
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Stored rows whose key is in ``keys``, reading only their buckets."""
-        touched = [int(r["b"]) for r in keys.select(self._bucket().alias("b")).distinct().collect()]
-        current = self.manifest(before=before)
-        paths = self._paths({b: current[b] for b in touched if b in current})
-        if not paths:
+        rows = self.spark.read.option("basePath", self.root).parquet(*[os.path.join(self.root, f"version={v}") for v in versions])
+        latest = rows.groupBy(self.key).agg(F.max("version").alias("version"))
+        return rows.join(latest, [self.key, "version"], "left_semi").drop("version")
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Stored rows whose key is in ``keys``; None if nothing is stored."""
+        if not any(before is None or v < before for v in completed_versions(self.spark, self.root)):
             return None
-        return self.spark.read.parquet(*paths).join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return self.read(before=before).join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     def merge(self, updates: DataFrame, version: int) -> None:
         """Replace or insert the rows of ``updates`` by key, as ``version``.
 
         Replaying the same version with the same updates gives the same table.
         """
-        keyed = updates.withColumn("bucket", self._bucket()).persist()
-        touched = [int(r["bucket"]) for r in keyed.select("bucket").distinct().collect()]
-        current = self.manifest(before=version)
-        old_paths = self._paths({b: current[b] for b in touched if b in current})
-        merged = keyed
-        if old_paths:
-            old = self.spark.read.parquet(*old_paths).withColumn("bucket", self._bucket())
-            keep = old.join(keyed.select(self.key), self.key, "left_anti")
-            merged = keep.unionByName(keyed.select(*keep.columns))
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(os.path.join(self.root, "data", f"v={version}"))
-        )
-        new_manifest = dict(current)
-        for b in touched:
-            new_manifest[b] = version
-        rows = [(b, v) for b, v in sorted(new_manifest.items())]
-        self.spark.createDataFrame(rows, "bucket int, version int").coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(self._manifest_root(), f"v={version}")
-        )
-        keyed.unpersist()
+        updates.write.mode("overwrite").parquet(os.path.join(self.root, f"version={version}"))
