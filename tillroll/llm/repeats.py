@@ -298,5 +298,5 @@ def remove_repeats(
 
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_kept
     result += "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
-    joined = rows.join(per_text, ["doc", "mark"], "left").select("doc_id", "text", "ranges", *(F.col("carried")[c] for c in carry))
+    joined = rows.join(per_text, ["doc", "mark"], "left").select("doc_id", "text", "ranges", *(F.col("carried")[c].alias(f"carried_{i}") for i, c in enumerate(carry)))
     return joined.mapInArrow(_remove(with_kept, list(carry)), result)
