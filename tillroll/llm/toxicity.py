@@ -7,9 +7,9 @@ judged by its most telling passage: the largest difference between the
 length-normalised toxic and ordinary log-likelihoods over short windows, which
 a long text cannot dilute. A logistic curve turns it into a probability.
 
-Kneser-Ney counts contexts, not occurrences, and each different line counts
-once per class, so a text that was copied a thousand times has no more weight
-than one copy.
+Kneser-Ney counts contexts, not occurrences, and of lines that begin or end
+alike one counts per class, so a text that was copied a thousand times, edited
+or not, has no more weight than one copy.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from tillroll.llm.tables import stored
 #: Absolute discount of every count. It is larger than for a model that predicts
 #: text: a word seen a few times in one class only says nothing yet.
 DISCOUNT = 6.0
+#: Words at the start or end of a line by which edited copies are recognised.
+EDGE_WORDS = 6
 #: Words of one passage.
-WINDOW = 2
+WINDOW = 1
 WORD = r"[\p{L}\p{N}]+"
 _WORD = re.compile(r"[^\W_]+")
 
@@ -40,13 +42,11 @@ class ToxicityModel:
     """Log-likelihood ratios (toxic over ordinary) that make up any text's.
 
     ``words`` numbers the words that have counts of their own from 1; 0 is any
-    other word. ``unigram`` and ``backoff`` go by word, ``pair_ratio`` by
-    ``pair`` (first word times the number of words, plus second; ascending).
+    other word. ``unigram`` goes by word, ``pair_ratio`` by ``pair`` (first word times the number of words, plus second; ascending).
     """
 
     words: dict[str, int]
     unigram: np.ndarray
-    backoff: np.ndarray
     pair: np.ndarray
     pair_ratio: np.ndarray
     slope: float = 1.0
@@ -58,7 +58,7 @@ class ToxicityModel:
         ids = np.array([0, *(find(w, 0) for w in _WORD.findall((text or "").lower()))], np.int64)
         if len(ids) == 1:
             return 0.0
-        ratio = self.unigram[ids[1:]] + self.backoff[ids[:-1]]
+        ratio = self.unigram[ids[1:]]
         known = np.flatnonzero((ids[1:] > 0) & (ids[:-1] > 0))
         if len(known) and len(self.pair):
             pairs = ids[known] * len(self.unigram) + ids[known + 1]
@@ -84,22 +84,28 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _count_pairs(labelled: DataFrame) -> DataFrame:
-    """``v, w, toxic, ordinary``: different lines of each class in which the
-    word ``w`` follows ``v`` (an empty ``v`` starts a line)."""
+    """``v, w, toxic, ordinary``: in how many contexts (different words before
+    them) each class has the word ``w`` after ``v``. Empty words start a line."""
     lines = labelled.select("toxic", F.explode(F.split(F.lower("text"), "\n")).alias("line")).distinct()
     words = lines.select("toxic", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("w")).where("size(w) > 0")
-    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), F.expr("slice(w, 1, size(w) - 1)")).alias("v"), F.col("w").alias("w"))
-    rows = words.select("toxic", F.explode(F.array_distinct(pairs)).alias("p")).select("toxic", "p.v", "p.w")
-    one = lambda c: F.count(F.when(c, 1))
-    return rows.groupBy("v", "w").agg(one(F.col("toxic") == 1).alias("toxic"), one(F.col("toxic") == 0).alias("ordinary"))
-
-
-def fit_toxicity_model(labelled: DataFrame, max_rows_per_class: int = 10_000, min_count: int = 8) -> ToxicityModel:
+    # Edited copies of a line still begin or end like it; one of them is enough.
+    for end in (F.slice("w", 1, EDGE_WORDS), F.slice("w", -EDGE_WORDS, EDGE_WORDS)):
+        edge = F.when(F.size("w") >= 2 * EDGE_WORDS, end).otherwise(F.col("w"))
+        words = words.withColumn("edge", F.xxhash64(edge)).dropDuplicates(["toxic", "edge"]).drop("edge")
+    shifted = lambda n: F.concat(F.array_repeat(F.lit(""), n), F.col("w"))  # cut to size below
+    triples = F.arrays_zip(shifted(2).alias("u"), shifted(1).alias("v"), F.col("w").alias("w"))
+    rows = words.select("toxic", F.explode(F.slice(triples, F.lit(1), F.size("w"))).alias("p")).select("toxic", "p.u", "p.v", "p.w")
+    held_by = lambda label: F.max(F.when(F.col("toxic") == label, 1).otherwise(0))
+    contexts = rows.groupBy("u", "v", "w").agg(held_by(1).alias("toxic"), held_by(0).alias("ordinary"))
+    return contexts.groupBy("v", "w").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def fit_toxicity_model(labelled: DataFrame, max_rows_per_class: int = 10_000, min_count: int = 8, min_pair_count: int = 100) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id, text, toxic`` 1 or 0; others are ignored).
 
     Counts come from about ``max_rows_per_class`` whole texts of each class, a
     quarter of which only fit the logistic curve. Words in fewer than
-    ``min_count`` contexts, and pairs in fewer lines, are rare: they have no
+    ``min_count`` contexts, and pairs in fewer than ``min_pair_count``, are rare: they have no
     entry and live from the shared backoff. If a class has no text, every
     score is 0.5.
     """
@@ -115,45 +121,44 @@ def fit_toxicity_model(labelled: DataFrame, max_rows_per_class: int = 10_000, mi
     # Different words before each word, by class.
     before = pairs.groupBy("w").agg(*kinds)
     known = before.where(F.col("toxic") + F.col("ordinary") >= min_count).orderBy("w").toPandas()
-    after = pairs.groupBy("v").agg(*taken, *(F.sum(c).alias(f"n_{c}") for c in classes))
+    pooled = F.sum(F.least(F.col("toxic") + F.col("ordinary"), F.lit(DISCOUNT))).alias("taken")
+    after = pairs.groupBy("v").agg(pooled, *(F.sum(c).alias(f"n_{c}") for c in classes))
     total = before.agg(*(F.sum(c).alias(c) for c in classes), *taken).first()
     if not total.toxic or not total.ordinary:
-        return ToxicityModel({}, np.zeros(1), np.zeros(1), np.empty(0, np.int64), np.empty(0))
+        return ToxicityModel({}, np.zeros(1), np.empty(0, np.int64), np.empty(0))
 
     words = {w: i for i, w in enumerate(known["w"], 1)}
     shared = np.append(0, known["toxic"] + known["ordinary"]) / (total.toxic + total.ordinary)
-    unigram, backoff, p_word, p_back = np.zeros(len(words) + 1), np.zeros(len(words) + 1), {}, {}
-    follow = after.where(F.col("n_toxic") + F.col("n_ordinary") >= min_count).toPandas()
-    follow = follow[follow["v"].isin(words)]
-    at = follow["v"].map(words).to_numpy(np.int64)
+    unigram, p_word = np.zeros(len(words) + 1), {}
     for c, sign in zip(classes, (1, -1)):
-        left_over = total[f"taken_{c}"] / total[c]
         own = np.append(0, np.maximum(known[c] - DISCOUNT, 0)) / total[c]
-        p_word[c] = own + left_over * np.where(shared > 0, shared, 1.0)
+        p_word[c] = own + total[f"taken_{c}"] / total[c] * np.where(shared > 0, shared, 1.0)
         unigram += sign * np.log(p_word[c])
-        # A context this class has not seen passes everything on to the words.
-        p_back[c] = np.ones(len(words) + 1)
-        n = follow[f"n_{c}"].to_numpy(float)
-        p_back[c][at] = np.where(n > 0, follow[f"taken_{c}"] / np.maximum(n, 1), 1.0)
-        backoff += sign * np.log(p_back[c])
     unigram[0] = 0.0
 
-    seen = pairs.where(F.col("toxic") + F.col("ordinary") >= min_count).toPandas()
+    # Pairs count where both classes know the first word well. What is left for
+    # unseen pairs is shared: a phrase that copies repeat in one class must not
+    # make every other use of its words look like the other class.
+    well_known = [F.col(f"n_{c}") >= 4 * min_count for c in classes]
+    follow = after.where(well_known[0] & well_known[1])
+    seen = pairs.where(F.col("toxic") + F.col("ordinary") >= min_pair_count).join(follow, "v").toPandas()
     seen = seen[seen["v"].isin(words) & seen["w"].isin(words)]
     v, w = (seen[x].map(words).to_numpy(np.int64) for x in "vw")
-    n_of = {c: np.zeros(len(words) + 1) for c in classes}
+    left_over = (seen["taken"] / (seen["n_toxic"] + seen["n_ordinary"])).to_numpy(float)
     ratio = np.zeros(len(seen))
     for c, sign in zip(classes, (1, -1)):
-        n_of[c][at] = follow[f"n_{c}"]
-        own = np.maximum(seen[c].to_numpy(float) - DISCOUNT, 0) / np.maximum(n_of[c][v], 1)
-        ratio += sign * np.log(own + p_back[c][v] * p_word[c][w])
+        own = np.maximum(seen[c].to_numpy(float) - DISCOUNT, 0) / seen[f"n_{c}"].to_numpy(float)
+        ratio += sign * np.log(own + left_over * p_word[c][w])
     key = v * (len(words) + 1) + w
     order = np.argsort(key)
-    model = ToxicityModel(words, unigram, backoff, key[order], ratio[order])
+    model = ToxicityModel(words, unigram, key[order], ratio[order])
 
     curve = score_toxicity(sample.where(held), model, keep=["toxic"]).select("evidence", "toxic").toPandas()
     if curve["toxic"].nunique() == 2:
         model.slope, model.shift = _logistic(curve["evidence"].to_numpy(float), curve["toxic"].to_numpy(float))
+        # Back from the sample's share of toxic texts to that of all labelled rows.
+        drawn = {r["toxic"]: min(1.0, max_rows_per_class / r["count"]) for r in rows.groupBy("toxic").count().collect()}
+        model.shift += float(np.log(drawn[0] / drawn[1]))
     return model
 
 
