@@ -38,7 +38,8 @@ def test_random_texts_match_library(library):
 def test_cuts_never_split_a_token():
     with open(PATH, encoding="utf-8") as f:
         own = ByteBpe(f.read())
-    assert all(own.fragments(t) == [t] for t in own.token_bytes.values())
+    assert not any(own.forced(np.frombuffer(t, np.uint8))[1:].any() for t in own.token_bytes.values())
+    assert own.forced(np.frombuffer(b"a\xff\xff", np.uint8)).all()
 
 
 def test_encode_documents(documents, library):

@@ -17,6 +17,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -32,6 +33,9 @@ SPLIT = regex.compile(
 #: Remembered words per Python worker; the memory is emptied when full.
 MEMORY_WORDS = 400_000
 
+#: Fragments up to this many bytes are merged side by side, longer ones by a heap.
+SHORT = 200
+
 
 def _byte_letters() -> dict[str, int]:
     """Letter that stands for each byte in the vocabulary file, by rule:
@@ -53,41 +57,77 @@ class ByteBpe:
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in self.added}
         self.token_bytes |= {i: content.encode() for content, i in self.added.items()}
-        self.byte_id = [vocab.get(c) for c, _ in sorted(letters.items(), key=lambda x: x[1])]
+        self.byte_id = np.array([vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
         pairs = [tuple(p.split(" ") if isinstance(p, str) else p) for p in spec["model"]["merges"]]
         self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self.merged = [vocab[a + b] for a, b in pairs]
+        self.merged = np.array([vocab[a + b] for a, b in pairs])
+        keys = np.array([a << 32 | b for a, b in self.ranks])
+        self.pair_ranks = np.argsort(keys)
+        self.pair_keys = keys[self.pair_ranks]
         #: Byte pairs that some token holds side by side; all others are cuts.
-        self.joined = {t[i : i + 2] for t in self.token_bytes.values() for i in range(len(t) - 1)}
+        self.joined = np.zeros((256, 256), bool)
+        for token in self.token_bytes.values():
+            self.joined[list(token[:-1]), list(token[1:])] = True
         self.added_split = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def fragments(self, data: bytes) -> list[bytes]:
-        """``data`` cut at every byte pair that no token contains."""
-        joined = self.joined
-        cuts = [i for i in range(1, len(data)) if data[i - 1 : i + 1] not in joined]
-        return [data[i:j] for i, j in zip([0, *cuts], [*cuts, len(data)])] if cuts else [data]
-
-    def merge(self, fragment: bytes) -> list[int]:
-        """Ids of one fragment: the lowest-ranked pair is merged first, the
-        leftmost among equals. A heap keeps long fragments near-linear."""
-        ids = [self.byte_id[b] for b in fragment]
-        return self._merge_short(ids) if len(ids) <= 200 else self._merge_long(ids)
-
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        rank, none = self.ranks.get, len(self.merged)
-        ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            ids[i : i + 2] = (self.merged[best],)
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank((ids[i], ids[i + 1]), none)
-        return ids
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
+
+    def forced(self, data: np.ndarray) -> np.ndarray:
+        """Whether a fragment begins at each byte: at the first, and wherever no
+        token contains the byte and the one before it."""
+        cut = np.ones(len(data), bool)
+        cut[1:] = ~self.joined[data[:-1], data[1:]]
+        return cut
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of ids; the number of merges where there is none."""
+        keys = left.astype(np.int64) << 32 | right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.merged))
+
+    def _merge_all(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the fragments that begin at ``starts`` side by side, one pair of
+        each a round: the lowest-ranked, the leftmost among equals. Returns the
+        ids and how many each fragment has."""
+        none, n = len(self.merged), len(starts)
+        ids, counts = ids.copy(), np.diff(np.append(starts, len(ids)))
+        out, at = ids.copy(), np.arange(len(ids))  # where in ``out`` each live id lies
+        live, final = np.arange(n), np.ones(len(ids), bool)
+        ranks = np.full(len(ids), none)
+        ranks[:-1] = self._ranks(ids[:-1], ids[1:])
+        ranks[np.append(starts[1:], len(ids)) - 1] = none
+        while len(live):
+            lengths = counts[live]
+            first = np.cumsum(lengths) - lengths
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), first)
+            going = best >> 32 < none
+            if not going.all():  # finished fragments leave
+                stay = np.repeat(going, lengths)
+                moved = np.cumsum(stay) - 1
+                ids, ranks, at, live = ids[stay], ranks[stay], at[stay], live[going]
+                best = best[going]
+                where = moved[best & 0xFFFFFFFF]
+                first = moved[first[going]]
+            else:
+                where = best & 0xFFFFFFFF
+            if not len(live):
+                break
+            ids[where] = out[at[where]] = self.merged[best >> 32]
+            ranks[where] = ranks[where + 1]  # none if the pair ended its fragment
+            final[at[where + 1]] = False
+            keep = np.ones(len(ids), bool)
+            keep[where + 1] = False
+            ids, ranks, at = ids[keep], ranks[keep], at[keep]
+            # One id left every fragment, so later ones moved up by one each.
+            shift = np.arange(len(live))
+            where, first = where - shift, first - shift
+            counts[live] -= 1
+            last = first + counts[live] - 1
+            for i in (where[where > first] - 1, where[where < last]):
+                ranks[i] = self._ranks(ids[i], ids[i + 1])
+        return out[final], counts
 
     def _merge_long(self, ids: list[int | None]) -> list[int]:
+        """The same for one long fragment; a heap keeps it near-linear."""
         ranks, n = self.ranks, len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(ranks[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in ranks]
@@ -106,25 +146,67 @@ class ByteBpe:
                     heapq.heappush(heap, (ranks[p], left, p))
         return [x for x in ids if x is not None]
 
-    def _learn(self, word: str) -> tuple[int, ...]:
-        ids = tuple(i for f in self.fragments(word.encode()) for i in self.merge(f))
-        if len(word) <= 64:
-            if len(self.words) >= MEMORY_WORDS:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, fragment by fragment."""
+        encoded = [w.encode() for w in words]
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        ends = np.cumsum([len(w) for w in encoded])
+        cut = self.forced(data)
+        cut[ends[:-1]] = True
+        starts = np.flatnonzero(cut)
+        lengths = np.diff(np.append(starts, len(data)))
+        ids, counts = self.byte_id[data], np.zeros(len(starts), np.int64)
+        short = lengths <= SHORT
+        merged, n = np.empty(0, np.uint32), lengths[short]
+        if len(n):
+            merged, counts[short] = self._merge_all(ids[np.repeat(short, lengths)], np.cumsum(n) - n)
+        if not short.all():
+            done = iter(np.split(merged, np.cumsum(counts[short])))
+            parts = []
+            for i, (start, length) in enumerate(zip(starts, lengths)):
+                parts.append(next(done) if short[i] else self._merge_long(ids[start : start + length].tolist()))
+                counts[i] = len(parts[-1])
+            merged = np.concatenate(parts)
+        upto = 4 * np.append(0, np.cumsum(counts))[np.searchsorted(starts, np.append(0, ends))]
+        whole, upto = merged.astype("<u4").tobytes(), upto.tolist()
+        self.words.update(zip(words, (whole[i:j] for i, j in zip(upto, upto[1:]))))
+
+    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
+        special = {content: np.uint32(i).tobytes() for content, i in self.added.items()}
+        found: list[list[str]] = []
+        for text in texts:
+            words: list[str] = []
+            for part in self.added_split.split(text) if self.added_split else (text,):
+                words.extend((part,) if part in special else SPLIT.findall(part))
+            found.append(words)
+        if len(self.words) > MEMORY_WORDS:
+            self.words.clear()
+        self.words.update(special)
+        new = list(set().union(*found).difference(self.words))
+        if new:
+            self._learn(new)
+        for words in found:
+            yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32)
+        for word in new:
+            if len(word) > 64:
+                del self.words[word]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Ids of each whole text, in order. Texts are taken together until they
+        hold a million characters, since new words are merged side by side."""
+        taken, size = [], 0
+        for text in texts:
+            taken.append(text)
+            size += len(text)
+            if size >= 1_000_000:
+                yield from self._encode_some(taken)
+                taken, size = [], 0
+        if taken:
+            yield from self._encode_some(taken)
 
     def encode(self, text: str) -> list[int]:
-        """Ids of a whole text."""
-        out: list[int] = []
-        known, learn, extend = self.words.get, self._learn, out.extend
-        for part in self.added_split.split(text) if self.added_split and "<" in text else (text,):
-            if part in self.added:
-                out.append(self.added[part])
-                continue
-            for word in SPLIT.findall(part):
-                extend(known(word) or learn(word))
-        return out
+        """Ids of one whole text."""
+        return next(self.encode_all([text])).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of ``ids``, special tokens included; invalid UTF-8 becomes U+FFFD."""
@@ -169,17 +251,17 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bo
         bpe = worker_bpe(model)
         for batch in batches:
             counts, ids_sha, text_sha, all_ids = [], [], [], []
-            for text in batch.column(1):
-                ids = bpe.encode(text.as_py() or "")
+            for encoded in bpe.encode_all(text.as_py() or "" for text in batch.column(1)):
+                ids = encoded.tolist()
                 counts.append(len(ids))
                 ids_sha.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
                 text_sha.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
                 if with_ids:
-                    all_ids.append(pa.array(ids, pa.int32()))
+                    all_ids.append(ids)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())]
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
-                columns.append(pa.array([a.to_pylist() for a in all_ids], pa.list_(pa.int32())))
+                columns.append(pa.array(all_ids, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 

@@ -180,8 +180,9 @@ def pack_documents(
 
         def documents() -> Iterator[Piece]:
             for batch in batches:
-                for doc_id, text, unpaid in zip(*batch.columns):
-                    ids = np.array([*bpe.encode(text.as_py() or ""), end_id], dtype=np.uint32)
+                texts = bpe.encode_all(text.as_py() or "" for text in batch.column(1))
+                for doc_id, encoded, unpaid in zip(batch.column(0), texts, batch.column(2)):
+                    ids = np.append(encoded, np.uint32(end_id))
                     yield Piece(doc_id.as_py(), 0, ids, len(ids), max(0, min(unpaid.as_py(), len(ids))))
 
         packer = Packer(max_tokens, max_segments, max_loss_tokens or max_tokens)
