@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from compare import duck, rows_of_spark, rows_of_sql
 from fixture import write_fixture
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.baskets import build_baskets
 from tillroll.operators.lines import explode_order_items
 from tillroll.plans import basket_jobs, basket_sql, mining_jobs, mining_sql, seasonal_jobs, seasonal_sql
-from tillroll.sources.tables import SCHEMAS, read_orders_with, read_table
+from tillroll.sources.tables import SCHEMAS, MissingColumnError, read_orders_with, read_table
 
 
 def test_nested_orders_and_generic_baskets(spark):
@@ -39,6 +40,17 @@ def test_orders_with_other_column_names(spark, workdir):
     assert r["order_id"] == 7 and r["payment_method"] == "cash" and r["order_ts"].year == 2020
 
 
+def test_csv_orders_with_header_and_missing_id(spark, workdir):
+    # Made-up export with its own column names and order.
+    src = spark.createDataFrame([("cash, or card", 7), (None, 8)], "pay string, id long")
+    path = os.path.join(workdir, "orders_csv")
+    src.write.csv(path, header=True)
+    o = read_orders_with(spark, path, "csv", {"order_id": "id", "payment_method": "pay"})
+    assert {(r.order_id, r.payment_method) for r in o.collect()} == {(7, "cash, or card"), (8, None)}
+    with pytest.raises(MissingColumnError):
+        read_orders_with(spark, path, "csv", {"order_id": "number"})
+
+
 def _hot_shop(spark, folder, sf001):
     """The small tables plus a burst of skew: one order copied many times and
     one product on a large share of all lines."""

@@ -66,6 +66,7 @@ CASES = [
     (quality_jobs.validate_category_tree, quality_sql.VALIDATE_CATEGORY_TREE_SQL),
     (quality_jobs.taxonomy_ancestor_closure, quality_sql.TAXONOMY_ANCESTOR_CLOSURE_SQL),
     (status_jobs.current_order_status, status_sql.CURRENT_ORDER_STATUS_SQL),
+    (status_jobs.refund_maturity_curve, status_sql.REFUND_MATURITY_CURVE_SQL),
     (status_jobs.order_status_history, status_sql.ORDER_STATUS_HISTORY_SQL),
     (status_jobs.refund_itemsets_current_status, status_sql.REFUND_ITEMSETS_CURRENT_STATUS_SQL),
     (streaming_jobs.streaming_monthly_trend, streaming_sql.MONTHLY_TREND_SQL),

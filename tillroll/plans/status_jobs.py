@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import is_valid_order_ts, year_quarter
 from tillroll.functions.text import frozenset_style
 from tillroll.operators.baskets import is_refund, status_baskets
 from tillroll.operators.itemsets import frequent_itemsets
@@ -61,3 +62,23 @@ def refund_itemsets_current_status(spark: SparkSession, data_dir: str, min_suppo
     orders = order_categories(t.order_lines, status, t.products, t.category_tree, ["payment_status"])
     sets = frequent_itemsets(status_baskets(orders), min_support)
     return sets.select(frozenset_style("items").alias("itemsets"), "freq", "support")
+
+
+def refund_maturity_curve(spark: SparkSession, data_dir: str, ages: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Share of each quarter's orders refunded within so many days.
+
+    Only orders that the change feed has followed for that long count, so young
+    quarters compare fairly with old ones. An order's first refund decides; later
+    changes do not undo it.
+    """
+    t = tables(spark, data_dir)
+    feed_end = t.status_updates.agg(F.max("changed_at").cast("string")).first()[0]
+    refunds = t.status_updates.where(is_refund("status")).groupBy("order_id").agg(F.min("changed_at").alias("refunded_at"))
+    orders = distinct_orders(t.shop_orders, ["order_ts"]).where(is_valid_order_ts("order_ts"))
+    aged = orders.join(refunds, "order_id", "left").withColumn("age_days", F.explode(F.array(*map(F.lit, ages))))
+    due = F.col("order_ts") + F.make_dt_interval(F.col("age_days"))
+    observed = aged.withColumn("due", due).where(F.col("due") <= F.lit(feed_end).cast("timestamp_ntz"))
+    counts = observed.groupBy(year_quarter("order_ts").alias("year_quarter"), "age_days").agg(
+        F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("refunded_at") <= F.col("due"), 1)).alias("refunded")
+    )
+    return counts.withColumn("refund_rate", F.col("refunded") / F.col("orders"))

@@ -46,7 +46,25 @@ REFUND_ITEMSETS_CURRENT_STATUS_SQL = f"""
 SELECT {frozenset_sql("items")} AS itemsets, freq, support
 FROM ({frequent_sets_sql(_CURRENT_REFUND_CTE, "cur_b", "0.005")})"""
 
+REFUND_MATURITY_CURVE_SQL = """
+WITH aged AS (
+    SELECT DISTINCT order_id, order_ts, age_days, order_ts + to_days(age_days) AS due
+    FROM shop_orders, (VALUES (7), (30), (90)) a(age_days)
+    WHERE order_ts >= TIMESTAMP '2000-01-01'
+),
+judged AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM status_updates s
+        WHERE s.order_id = aged.order_id AND s.status IN ('已退款', '部分退款') AND s.changed_at <= aged.due
+    ) AS refunded
+    FROM aged WHERE due <= (SELECT max(changed_at) FROM status_updates)
+)
+SELECT year(order_ts) || 'Q' || quarter(order_ts) AS year_quarter, age_days, count(*) AS orders,
+       count(*) FILTER (refunded) AS refunded, count(*) FILTER (refunded) / count(*) AS refund_rate
+FROM judged GROUP BY ALL"""
+
 SQL = {
+    "refund_maturity_curve": REFUND_MATURITY_CURVE_SQL,
     "current_order_status": CURRENT_ORDER_STATUS_SQL,
     "order_status_history": ORDER_STATUS_HISTORY_SQL,
     "refund_itemsets_current_status": REFUND_ITEMSETS_CURRENT_STATUS_SQL,

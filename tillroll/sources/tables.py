@@ -116,13 +116,22 @@ def read_orders_with(
     path: str,
     fmt: str,
     columns: dict[str, str],
+    options: dict[str, str] | None = None,
+    required: tuple[str, ...] = ("order_id",),
 ) -> DataFrame:
     """Load an orders export whose column names differ from ours.
 
     ``columns`` maps our column name to the name in the export; the result has
     exactly the ``shop_orders`` schema, with absent optional columns as NULL.
+    A missing ``required`` column raises :class:`MissingColumnError`.
+    ``options`` are Spark's reader options; CSV files have a header line unless
+    these say otherwise.
     """
-    raw = spark.read.format(fmt).load(path)
+    defaults = {"header": "true"} if fmt == "csv" else {}
+    raw = spark.read.format(fmt).options(**(defaults | (options or {}))).load(path)
+    missing = [c for c in required if columns.get(c, c) not in raw.columns]
+    if missing:
+        raise MissingColumnError(f"orders at {path} lack columns {missing}")
     cols = []
     for field in SHOP_ORDERS.fields:
         src = columns.get(field.name, field.name)
