@@ -55,6 +55,14 @@ def test_toxicity(spark, corpus):
     assert len(rows) > 150 and right / len(rows) > 0.97
 
 
+def test_rare_word_of_many_texts_counts(spark):
+    # Made up for the test: 20 of 40,000 toxic lines, all alike at the start, hold the insult.
+    line = "concat('this is how the message begins w', id % 997, if(toxic = 1 and id % 2000 = 7, ' blarg', ' fine'), ' x', id % 991, ' y', id % 983)"
+    rows = spark.range(40_000).selectExpr("id", "explode(array(0, 1)) as toxic").selectExpr("id * 2 + toxic as doc_id", f"{line} as text", "toxic")
+    model = toxicity.fit_toxicity_model(rows)
+    assert model.evidence("w5 blarg x7") > model.evidence("w5 fine x7") + 0.5
+
+
 def test_models_without_rows(documents):
     none = documents([])
     nothing = language.fit_language_model(none.select("doc_id", "text", "lang"))

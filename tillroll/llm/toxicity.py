@@ -1,15 +1,15 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-One bigram model is learned from toxic texts and one from ordinary ones. Words
-and pairs that are rare everywhere get their probability from backoff counts
-that both models share, so a word nobody has seen speaks for neither. A text is
-judged by its most telling passage: the largest difference between the
-length-normalised toxic and ordinary log-likelihoods over short windows, which
-a long text cannot dilute. A logistic curve turns it into a probability.
-
-Kneser-Ney counts contexts, not occurrences, and of lines that begin or end
-alike one counts per class, so a text that was copied a thousand times, edited
-or not, has no more weight than one copy.
+One bigram model is learned from all toxic texts and one from all ordinary ones.
+What is rare everywhere gets its probability from backoff counts that both
+models share, so a word nobody has seen speaks for neither. A text is judged by
+its most telling passage: the largest difference between the length-normalised
+toxic and ordinary log-likelihoods over windows of a few words, which a long
+text cannot dilute. A logistic curve turns it into a probability.
+
+Kneser-Ney counts contexts, not occurrences, so a text that was copied a
+thousand times has no more weight than one copy, and an edited copy adds only
+the words next to the edits.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.samples import sample_per_class
 from tillroll.llm.tables import stored
 
 #: Absolute discount of every count. It is larger than for a model that predicts
 #: text: a word seen a few times in one class only says nothing yet.
 DISCOUNT = 6.0
-#: Words at the start or end of a line by which edited copies are recognised.
-EDGE_WORDS = 6
+#: Words, and pairs of words, that each class has entries for at most. Four
+#: million words and as many pairs take about half a gigabyte of memory.
+MAX_ENTRIES = 2_000_000
 #: Words of one passage.
 WINDOW = 1
 WORD = r"[\p{L}\p{N}]+"
@@ -86,78 +86,77 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def _count_pairs(labelled: DataFrame) -> DataFrame:
     """``v, w, toxic, ordinary``: in how many contexts (different words before
     them) each class has the word ``w`` after ``v``. Empty words start a line."""
-    lines = labelled.select("toxic", F.explode(F.split(F.lower("text"), "\n")).alias("line")).distinct()
+    lines = labelled.select("toxic", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
     words = lines.select("toxic", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("w")).where("size(w) > 0")
-    # Edited copies of a line still begin or end like it; one of them is enough.
-    for end in (F.slice("w", 1, EDGE_WORDS), F.slice("w", -EDGE_WORDS, EDGE_WORDS)):
-        edge = F.when(F.size("w") >= 2 * EDGE_WORDS, end).otherwise(F.col("w"))
-        words = words.withColumn("edge", F.xxhash64(edge)).dropDuplicates(["toxic", "edge"]).drop("edge")
     shifted = lambda n: F.concat(F.array_repeat(F.lit(""), n), F.col("w"))  # cut to size below
     triples = F.arrays_zip(shifted(2).alias("u"), shifted(1).alias("v"), F.col("w").alias("w"))
     rows = words.select("toxic", F.explode(F.slice(triples, F.lit(1), F.size("w"))).alias("p")).select("toxic", "p.u", "p.v", "p.w")
-    held_by = lambda label: F.max(F.when(F.col("toxic") == label, 1).otherwise(0))
-    contexts = rows.groupBy("u", "v", "w").agg(held_by(1).alias("toxic"), held_by(0).alias("ordinary"))
-    return contexts.groupBy("v", "w").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    contexts = rows.groupBy("u", "v", "w").agg(F.bit_or(F.when(F.col("toxic") == 1, 1).otherwise(2)).alias("held_by"))
+    return contexts.groupBy("v", "w").agg(F.count(F.when(F.col("held_by") != 2, 1)).alias("toxic"), F.count(F.when(F.col("held_by") != 1, 1)).alias("ordinary"))
 
 
-def fit_toxicity_model(labelled: DataFrame, max_rows_per_class: int = 10_000, min_count: int = 8, min_pair_count: int = 100) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame, curve_rows_per_class: int = 2_500, max_entries: int = MAX_ENTRIES) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id, text, toxic`` 1 or 0; others are ignored).
 
-    Counts come from about ``max_rows_per_class`` whole texts of each class, a
-    quarter of which only fit the logistic curve. Words in fewer than
-    ``min_count`` contexts, and pairs in fewer than ``min_pair_count``, are rare: they have no
-    entry and live from the shared backoff. If a class has no text, every
-    score is 0.5.
+    About ``curve_rows_per_class`` texts of each class, a quarter of them at
+    most, fit the logistic curve; all others are counted. What is seen no more
+    often than the discount in either class has no probability of its own, lives
+    from the backoff and needs no entry. A class with ``n`` contexts is
+    discounted by ``n / max_entries`` at least, so it cannot have more than
+    ``max_entries`` words or pairs above the discount, however large the input.
+    If a class has no text, every score is 0.5.
     """
     rows = labelled.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    sample = stored(sample_per_class(rows, "toxic", "doc_id", max_rows_per_class), "toxicity-sample")
-    held = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
-    pairs = stored(_count_pairs(sample.where(~held)), "toxicity-pairs")
+    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    drawn = {label: min(0.25, curve_rows_per_class / n) for label, n in sizes.items()}
+    share = F.when(F.col("toxic") == 1, drawn.get(1, 0.0)).otherwise(drawn.get(0, 0.0))
+    held = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 20)) < share * (1 << 20)
+    pairs = stored(_count_pairs(rows.where(~held)), "toxicity-pairs")
     classes = ("toxic", "ordinary")
-    kinds = [F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in classes]
+    n = pairs.agg(*(F.sum(c).alias(c) for c in classes)).first()
+    if not n.toxic or not n.ordinary:
+        return ToxicityModel({}, np.zeros(1), np.empty(0, np.int64), np.empty(0))
+    discount = {c: max(DISCOUNT, n[c] / max_entries) for c in classes}
+    above = F.greatest(*(F.col(c) - discount[c] for c in classes)) > 0
     #: What discounting takes from each class, to be passed on to the backoff.
-    taken = [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"taken_{c}") for c in classes]
+    taken = [F.sum(F.least(F.col(c), F.lit(discount[c]))).alias(f"taken_{c}") for c in classes]
 
     # Different words before each word, by class.
-    before = pairs.groupBy("w").agg(*kinds)
-    known = before.where(F.col("toxic") + F.col("ordinary") >= min_count).orderBy("w").toPandas()
-    pooled = F.sum(F.least(F.col("toxic") + F.col("ordinary"), F.lit(DISCOUNT))).alias("taken")
-    after = pairs.groupBy("v").agg(pooled, *(F.sum(c).alias(f"n_{c}") for c in classes))
-    total = before.agg(*(F.sum(c).alias(c) for c in classes), *taken).first()
-    if not total.toxic or not total.ordinary:
-        return ToxicityModel({}, np.zeros(1), np.empty(0, np.int64), np.empty(0))
+    before = pairs.groupBy("w").agg(*(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in classes), *(F.sum(c).alias(c) for c in classes))
+    before = stored(before, "toxicity-words")
+    kinds = before.select("w", *(F.col(f"kinds_{c}").alias(c) for c in classes))
+    total = kinds.agg(*(F.sum(c).alias(c) for c in classes), *taken).first()
+    known = before.where(above).orderBy("w").toArrow().to_pandas()
+    after = pairs.groupBy("v").agg(*(F.sum(c).alias(c) for c in classes), *taken).where(above).toArrow().to_pandas().set_index("v")
+    seen = pairs.where(above & (F.col("toxic") + F.col("ordinary") >= 100)).toArrow().to_pandas()
 
     words = {w: i for i, w in enumerate(known["w"], 1)}
-    shared = np.append(0, known["toxic"] + known["ordinary"]) / (total.toxic + total.ordinary)
+    shared = np.append(0, known["kinds_toxic"] + known["kinds_ordinary"]) / (total.toxic + total.ordinary)
     unigram, p_word = np.zeros(len(words) + 1), {}
     for c, sign in zip(classes, (1, -1)):
-        own = np.append(0, np.maximum(known[c] - DISCOUNT, 0)) / total[c]
+        own = np.append(0, np.maximum(known[f"kinds_{c}"] - discount[c], 0)) / total[c]
         p_word[c] = own + total[f"taken_{c}"] / total[c] * np.where(shared > 0, shared, 1.0)
         unigram += sign * np.log(p_word[c])
     unigram[0] = 0.0
 
-    # Pairs count where both classes know the first word well. What is left for
-    # unseen pairs is shared: a phrase that copies repeat in one class must not
-    # make every other use of its words look like the other class.
-    well_known = [F.col(f"n_{c}") >= 4 * min_count for c in classes]
-    follow = after.where(well_known[0] & well_known[1])
-    seen = pairs.where(F.col("toxic") + F.col("ordinary") >= min_pair_count).join(follow, "v").toPandas()
+    # What is left for unseen pairs is shared: a phrase that copies repeat in one
+    # class must not make every other use of its words look like the other class.
     seen = seen[seen["v"].isin(words) & seen["w"].isin(words)]
     v, w = (seen[x].map(words).to_numpy(np.int64) for x in "vw")
-    left_over = (seen["taken"] / (seen["n_toxic"] + seen["n_ordinary"])).to_numpy(float)
+    first = after.loc[seen["v"]]
+    left_over = ((first["taken_toxic"] + first["taken_ordinary"]) / (first["toxic"] + first["ordinary"])).to_numpy(float)
     ratio = np.zeros(len(seen))
     for c, sign in zip(classes, (1, -1)):
-        own = np.maximum(seen[c].to_numpy(float) - DISCOUNT, 0) / seen[f"n_{c}"].to_numpy(float)
+        own = np.maximum(seen[c].to_numpy(float) - discount[c], 0) / np.maximum(first[c].to_numpy(float), 1)
         ratio += sign * np.log(own + left_over * p_word[c][w])
     key = v * (len(words) + 1) + w
     order = np.argsort(key)
     model = ToxicityModel(words, unigram, key[order], ratio[order])
 
-    curve = score_toxicity(sample.where(held), model, keep=["toxic"]).select("evidence", "toxic").toPandas()
+    curve = score_toxicity(rows.where(held), model, keep=["toxic"]).select("evidence", "toxic").toPandas()
     if curve["toxic"].nunique() == 2:
         model.slope, model.shift = _logistic(curve["evidence"].to_numpy(float), curve["toxic"].to_numpy(float))
         # Back from the sample's share of toxic texts to that of all labelled rows.
-        drawn = {r["toxic"]: min(1.0, max_rows_per_class / r["count"]) for r in rows.groupBy("toxic").count().collect()}
         model.shift += float(np.log(drawn[0] / drawn[1]))
     return model
 
