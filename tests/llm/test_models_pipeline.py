@@ -63,6 +63,15 @@ def test_rare_word_of_many_texts_counts(spark):
     assert model.evidence("w5 blarg x7") > model.evidence("w5 fine x7") + 0.5
 
 
+def test_toxic_phrase_of_ordinary_words(spark):
+    # Made up for the test: both words are common in both classes, their sequence is not.
+    line = "concat('a', id % 97, if(toxic = 1 and id % 50 = 0, ' green soup b', if(id % 2 = 0, ' green b', ' c')), id % 89, if(id % 3 = 0, ' d', ' old soup e'), id % 83)"
+    rows = spark.range(3000).selectExpr("id", "explode(array(0, 1)) as toxic").selectExpr("id * 2 + toxic as doc_id", f"{line} as text", "toxic")
+    model = toxicity.fit_toxicity_model(rows)
+    assert model.evidence("a5 green soup a7") > max(model.evidence("a5 green b7"), model.evidence("a5 old soup a7")) + 0.5
+    assert toxicity.WINDOW > 1
+
+
 def test_models_without_rows(documents):
     none = documents([])
     nothing = language.fit_language_model(none.select("doc_id", "text", "lang"))

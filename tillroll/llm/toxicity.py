@@ -32,7 +32,7 @@ DISCOUNT = 6.0
 #: million words and as many pairs take about half a gigabyte of memory.
 MAX_ENTRIES = 2_000_000
 #: Words of one passage.
-WINDOW = 1
+WINDOW = 3
 WORD = r"[\p{L}\p{N}]+"
 _WORD = re.compile(r"[^\W_]+")
 
@@ -128,7 +128,7 @@ def fit_toxicity_model(labelled: DataFrame, curve_rows_per_class: int = 2_500, m
     total = kinds.agg(*(F.sum(c).alias(c) for c in classes), *taken).first()
     known = before.where(above).orderBy("w").toArrow().to_pandas()
     after = pairs.groupBy("v").agg(*(F.sum(c).alias(c) for c in classes), *taken).where(above).toArrow().to_pandas().set_index("v")
-    seen = pairs.where(above & (F.col("toxic") + F.col("ordinary") >= 100)).toArrow().to_pandas()
+    seen = pairs.where(above).toArrow().to_pandas()
 
     words = {w: i for i, w in enumerate(known["w"], 1)}
     shared = np.append(0, known["kinds_toxic"] + known["kinds_ordinary"]) / (total.toxic + total.ordinary)
