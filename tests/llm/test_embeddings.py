@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tillroll.llm.embeddings import near_duplicate_vectors
+from tillroll.llm.embeddings import _regions, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string"
 
@@ -41,7 +41,22 @@ def test_links_match_all_pairs(spark, region_rows):
     want = plain(rows, 0.98)
     assert got.keys() == want.keys()
     wrong = sum(got[i] != want[i] for i in want)
-    assert wrong == 0 if region_rows > 1000 else wrong <= 0.05 * len(want)
+    assert wrong == 0
+
+
+def test_links_share_a_region(spark):
+    rng = np.random.default_rng(5)
+    dense = rng.normal(size=64) + rng.normal(size=(500, 64)) * 0.14  # one group of differing near copies
+    centres = rng.normal(size=(40, 64))
+    spread = np.concatenate([c + rng.normal(size=(15, 64)) * 0.14 for c in centres])
+    for vectors in (dense, spread):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        nodes = spark.createDataFrame([(1, i, v.tolist()) for i, v in enumerate(vectors)], "label int, node long, vector array<double>")
+        regions = {}
+        for r in _regions(nodes, 120, 0.98).select("region", "node").collect():
+            regions.setdefault(r.node, set()).add(r.region)
+        links = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1))
+        assert len(links) > 500 and all(regions[a] & regions[b] for a, b in links.tolist())
 
 
 def test_empty_table(spark):
