@@ -7,18 +7,25 @@ from tillroll.llm import licenses, merkle
 
 
 def plain_scan(text, threshold):
-    best, tokens = {}, licenses.words(text)
+    passages, tokens = [], licenses.words(text)
     known = {w for _, t in licenses.TEMPLATES for w in licenses.words(t)}
     tokens = [w if w in known else None for w in tokens]
+    pairs = list(zip(tokens, tokens[1:]))
     for name, template in licenses.TEMPLATES:
         want = licenses.words(template)
         want_pairs, n = set(zip(want, want[1:])), min(len(want), len(tokens))
+        if len(want_pairs & set(pairs)) < threshold * len(want_pairs) / 2:
+            continue
         for i in range(len(tokens) - n + 1):
-            have = set(zip(tokens[i : i + n], tokens[i + 1 : i + n]))
-            if have:
-                score = 2 * len(have & want_pairs) / (len(have) + len(want_pairs))
-                if score >= threshold and score > best.get(name, 0):
-                    best[name] = score
+            have = set(pairs[i : i + n - 1])
+            common = len(have & want_pairs)
+            if have and 2 * common / (len(have) + len(want_pairs)) >= threshold:
+                passages.append((-common, -2 * common / (len(have) + len(want_pairs)), i, name, n))
+    best, used = {}, set()
+    for _, score, i, name, n in sorted(passages):
+        if used.isdisjoint(range(i, i + n)):
+            used.update(range(i, i + n))
+            best[name] = max(best.get(name, 0), -score)
     return best
 
 
@@ -38,6 +45,16 @@ def test_licenses_match_plain_scan(documents):
     assert "Apache-2.0" in got[3]
 
 
+def test_one_licence_for_a_passage():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, 0.8)
+    gpl = "This work is licensed under the GNU General Public License, version {}."
+    by = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    assert set(scanner.scan("Foo. " + gpl.format(3) + " Bar")) == {"GPL-3.0-only"}
+    assert set(scanner.scan(by.format(""))) == {"CC-BY-4.0"}
+    assert set(scanner.scan(by.format("-ShareAlike"))) == {"CC-BY-SA-4.0"}
+    assert set(scanner.scan(gpl.format(3) + " Some words between. " + gpl.format(2))) == {"GPL-3.0-only", "GPL-2.0-only"}
+
+
 def test_tree_locates_an_edit():
     rng = random.Random(6)
     text = "\n".join(" ".join(rng.choices(["one", "two", "third", "cats", "dog"], k=30)) for _ in range(60))

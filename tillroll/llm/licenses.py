@@ -5,6 +5,10 @@ best passage of its length is found; its score is the Dice coefficient of the
 two sets of word bigrams. Templates are ruled out early by size: two sets can
 only reach a coefficient if neither is much smaller than the other, and a
 passage only if it holds enough of the template's bigrams.
+
+Notices of different licences can differ by one word. Of overlapping passages
+only the one that shares most bigrams with its template counts, and of equals
+the one with the higher score.
 """
 
 from __future__ import annotations
@@ -61,6 +65,7 @@ class LicenseScanner:
             self.templates.append((name, len(ids), ids))
         n = self.base = len(self.number) + 1
         self.templates = [(name, size, {a * n + b for a, b in zip(ids, ids[1:])}) for name, size, ids in self.templates]
+        self.sizes = np.array([len(t[2]) for t in self.templates])
         self.known = np.array(sorted(set().union(*(t[2] for t in self.templates))), np.int64)
         self.member = np.array([[k in t[2] for k in self.known] + [False] for t in self.templates])
 
@@ -75,25 +80,28 @@ class LicenseScanner:
         at[self.known[at] != pairs] = len(self.known)
         if (at == len(self.known)).all():
             return {}
-        found: dict[str, tuple[float, int, int]] = {}
-        for (name, size, bigrams), member in zip(self.templates, self.member):
-            least = max(self.threshold, found.get(name, (0,))[0])
+        passages = []
+        # 2 * common / (passage + template) >= threshold, common <= passage
+        needed = self.sizes * self.threshold / (2 - self.threshold) - 1e-9
+        held = self.member[:, np.unique(at)].sum(axis=1)
+        for t in np.flatnonzero(held >= needed):
+            name, size, bigrams = self.templates[t]
             width = min(size - 1, len(pairs))
-            # 2 * common / (passage + template) >= least, common <= passage
-            if width < len(bigrams) * least / (2 - least):
-                continue
-            hits = np.cumsum(np.append(0, member[at]))
-            hits = hits[width:] - hits[:-width]
-            for start in np.argsort(-hits, kind="stable"):
-                # A passage with repeated bigrams has a smaller set: common / (common + template) bounds it.
-                common = min(int(hits[start]), len(bigrams))
-                if not common or 2 * common / (common + len(bigrams)) < least:
-                    break
+            hits = np.cumsum(np.append(0, self.member[t][at]))
+            # A passage with repeated bigrams has a smaller set, so this only rules out.
+            for start in np.flatnonzero(hits[width:] - hits[:-width] >= needed[t]).tolist():
                 rest = self._distinct(ids, start, width)
-                score = 2 * len(rest & bigrams) / (len(rest) + len(bigrams))
-                if score >= least and score > found.get(name, (0,))[0]:
-                    found[name] = (score, int(start), width + 1)
-                    least = score
+                common = len(rest & bigrams)
+                score = 2 * common / (len(rest) + len(bigrams))
+                if score >= self.threshold:
+                    passages.append((-common, -score, start, name, width + 1))
+        found: dict[str, tuple[float, int, int]] = {}
+        taken = np.zeros(len(ids), bool)
+        for _, score, start, name, n in sorted(passages):
+            if not taken[start : start + n].any():
+                taken[start : start + n] = True
+                if -score > found.get(name, (0,))[0]:
+                    found[name] = (-score, start, n)
         return found
 
     def _distinct(self, ids: np.ndarray, start: int, width: int) -> set[int]:
@@ -107,7 +115,8 @@ def scan_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLA
 
     Returns a row for each document and licence with a passage that reaches
     ``threshold``: ``doc_id, license, score, passage`` (its normalised words).
-    Of equally good passages the first is reported. Null, empty and one-word
+    Overlapping passages count for one licence only, the one that fits best. Of
+    equally good passages the first is reported. Null, empty and one-word
     texts have none. Repeated rows give repeated results; other columns are
     ignored.
     """
