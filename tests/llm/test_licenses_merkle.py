@@ -55,6 +55,23 @@ def test_one_licence_for_a_passage():
     assert set(scanner.scan(gpl.format(3) + " Some words between. " + gpl.format(2))) == {"GPL-3.0-only", "GPL-2.0-only"}
 
 
+def test_usual_notices():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, 0.8)
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        free: "GPL-3.0-or-later",
+        free.replace("program", "library").replace("GNU", "GNU Lesser"): "LGPL-3.0-or-later",
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+        "It is made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+    }
+    assert {text: set(scanner.scan(text)) for text in notices} == {text: {name} for text, name in notices.items()}
+    # Each notice is recognised as its own licence and no other.
+    wrong = {(name, text, *scanner.scan(text)) for name, text in licenses.TEMPLATES if set(scanner.scan(text)) != {name}}
+    assert not wrong
+
+
 def test_tree_locates_an_edit():
     rng = random.Random(6)
     text = "\n".join(" ".join(rng.choices(["one", "two", "third", "cats", "dog"], k=30)) for _ in range(60))
