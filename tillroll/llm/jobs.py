@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, embeddings, language, licenses, merkle, packing, repeats, simhash, toxicity, warc
+from tillroll.llm import bpe, divergence, embeddings, interpolation, language, licenses, merkle, packing, repeats, resampling, simhash, toxicity, warc
 from tillroll.sources.tables import table_path
 
 #: From this score on a text is called toxic.
@@ -85,3 +85,21 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more."""
     return embeddings.near_duplicate_vectors(table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = interpolation.score_documents(table(spark, data_dir, "documents"), teaches=~held_out)
+    return scores.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"), min_docs=30, top=50)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    docs, target = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return resampling.resample(docs, target, percent=10, min_words=20, longest=1, buckets=10_000, seed=2024)
