@@ -24,7 +24,7 @@ TERMS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 3
 #: Terms a task holds before it passes its counts on.
 MAX_HELD = 400_000
 #: Numbers in one table of sources by terms.
-MAX_CELLS = 4_000_000
+MAX_CELLS = 500_000
 #: Added to each count, so that a term a source never used has a share too.
 ADDED = 5
 BILLION = 1_000_000_000
