@@ -210,3 +210,19 @@ def sets_in_baskets(baskets: DataFrame, sets: DataFrame, id_col: str = "order_id
     for lv in found[1:]:
         out = out.unionByName(lv)
     return out.select(id_col, "items", "set")
+
+
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The sets of ``itemsets`` that lose baskets with any further member.
+
+    ``itemsets`` (``items`` sorted, ``freq``) must hold every subset and every
+    superset of equal ``freq`` of a listed set, as any frequent-set table does.
+    All other sets and their counts follow from the result: a set is listed if
+    some closed one contains it, with the largest ``freq`` among those.
+
+    One more member is enough to look for: a larger set of equal count has one
+    of that size below it. So each set rules out its subsets of one member less.
+    """
+    larger = itemsets.where(F.size("items") > 1).select("freq", "items", F.explode("items").alias("left_out"))
+    covered = larger.select("freq", F.array_remove("items", F.col("left_out")).alias("items")).distinct()
+    return itemsets.join(covered, ["items", "freq"], "left_anti").select(itemsets.columns)

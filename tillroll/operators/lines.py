@@ -73,12 +73,12 @@ def distinct_orders(shop_orders: DataFrame, columns: Sequence[str] = ()) -> Data
     return shop_orders.select(*cols).distinct()
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
+def distinct_lines(order_lines: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Distinct (order_id, line_no) rows with a product and a positive quantity
-    (copies folded map-side before the shuffle)."""
+    (copies folded map-side before the shuffle), with further ``columns``."""
     return (
         order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
-        .select("order_id", "line_no", "product_id", "quantity")
+        .select("order_id", "line_no", "product_id", "quantity", *columns)
         .dropDuplicates(["order_id", "line_no"])
     )
 
@@ -131,9 +131,11 @@ def counted_lines(
     category_tree: DataFrame,
     order_columns: Sequence[str] = (),
     orders_filter=None,
+    line_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Counted lines: ``order_id, line_no, product_id, quantity, leaf, parent``
-    plus the requested ``order_columns`` of the order header.
+    plus the requested ``order_columns`` of the order header and
+    ``line_columns`` of the line.
 
     ``orders_filter`` (a Column over order columns) restricts the orders before
     the join, e.g. to refunded orders; it is pushed to the header scan.
@@ -143,9 +145,9 @@ def counted_lines(
         orders = orders.where(orders_filter)
     headers = distinct_orders(orders, order_columns)
     dims = broadcast_if_bounded(product_categories(products, category_tree).select("product_id", "leaf", "parent"))
-    lines = distinct_lines(order_lines).join(dims, "product_id")
+    lines = distinct_lines(order_lines, line_columns).join(dims, "product_id")
     return lines.join(headers, "order_id").select(
-        "order_id", "line_no", "product_id", "quantity", "leaf", "parent", *[c for c in order_columns if c != "order_id"]
+        "order_id", "line_no", "product_id", "quantity", "leaf", "parent", *line_columns, *[c for c in order_columns if c != "order_id"]
     )
 
 

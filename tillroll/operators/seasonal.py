@@ -117,3 +117,23 @@ def top_k(df: DataFrame, score_col: str, name_col: str, k: int = 5) -> DataFrame
 
 def quarter_sort_key(col: str = "year_quarter"):
     return quarter_index(col)
+
+
+def seasonal_index(month_counts: DataFrame) -> DataFrame:
+    """How each leaf's orders spread over the months of a year (1: an average month).
+
+    ``month_counts`` has ``leaf, year_month, orders``, as
+    :func:`category_period_counts` gives them; a month without a row counts 0.
+    Only calendar years with an order in each of their twelve months are used.
+    Returns ``leaf, month_of_year, seasonal_index, years``, twelve rows a leaf:
+    the mean over the leaf's ``years`` of the month's share of the year, times 12.
+    """
+    year, month = F.substring("year_month", 1, 4).cast("int"), F.substring("year_month", 6, 2).cast("int")
+    counts = month_counts.select("leaf", year.alias("year"), month.alias("month_of_year"), "orders")
+    complete = counts.groupBy("year").agg(F.count_distinct("month_of_year").alias("months")).where("months = 12").select("year")
+    counts = counts.join(complete, "year")
+    totals = counts.groupBy("leaf", "year").agg(F.sum("orders").alias("in_year"))
+    shares = counts.join(totals, ["leaf", "year"]).groupBy("leaf", "month_of_year").agg(F.sum(12 * F.col("orders") / F.col("in_year")).alias("shares"))
+    grid = totals.groupBy("leaf").agg(F.count("*").cast("int").alias("years")).select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
+    index = F.coalesce("shares", F.lit(0.0)) / F.col("years")
+    return grid.join(shares, ["leaf", "month_of_year"], "left").select("leaf", "month_of_year", index.alias("seasonal_index"), "years")

@@ -3,6 +3,8 @@ per-period mining."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,14 @@ from tillroll.operators.baskets import (
     status_baskets,
 )
 from tillroll.operators.itemsets import (
+    closed_itemsets as closed,
     frequent_itemsets as mine,
     itemset_counts,
-    sets_in_baskets,
 )
 from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.operators.recommend import best_rules, recommendation_quality, single_rules
 from tillroll.operators.rules import association_rules, rule_metrics
+from tillroll.operators.shortlist import shortlist_rules
 from tillroll.plans.common import orders_of, tables
 from tillroll.session import stored
 
@@ -31,6 +35,8 @@ CATEGORY_MIN_SUPPORT = "0.02"
 PAYMENT_MIN_SUPPORT = "0.01"
 REFUND_MIN_SUPPORT = "0.005"
 LEAF_MIN_SUPPORT = "0.01"
+SHORTLIST_MIN_SUPPORT = "0.001"
+SHORTLIST_MINIMUMS = {"confidence": "0.2", "lift": "1.2"}
 
 
 def _leaf_baskets(spark: SparkSession, data_dir: str, order_columns=()) -> DataFrame:
@@ -221,34 +227,43 @@ def yearly_pair_rule_drift(spark: SparkSession, data_dir: str, min_support: str
 def basket_recommendations(spark: SparkSession, data_dir: str, min_support: str | float = LEAF_MIN_SUPPORT) -> DataFrame:
     """For each leaf basket, the missing leaf most strongly implied by a rule
     whose antecedent the basket holds (confidence, then lift, then names)."""
-    baskets = stored(_leaf_baskets(spark, data_dir).select("order_id", "items"), "leaf-baskets")
-    sets = mine(baskets, min_support).select("items", "support")
-    rules = rule_metrics(association_rules(sets)).where(F.size("consequents") == 1).select(
-        F.col("antecedents").alias("set"), F.col("consequents")[0].alias("recommended"), "confidence", "lift"
-    )
-    held = sets_in_baskets(baskets, sets.select("items"))
-    candidates = held.join(broadcast_if_bounded(rules), "set").where(~F.array_contains("items", F.col("recommended")))
-    best = candidates.groupBy("order_id").agg(
-        F.min(
-            F.struct(
-                (-F.col("confidence")).alias("nc"),
-                (-F.col("lift")).alias("nl"),
-                F.col("recommended"),
-                F.col("set"),
-                F.col("confidence"),
-                F.col("lift"),
-            )
-        ).alias("b")
-    )
-    return best.select(
+    baskets = stored(_leaf_baskets(spark, data_dir).select("order_id", "items", F.lit("all").alias("rules_of")), "leaf-baskets")
+    sets = mine(baskets, min_support)
+    rules = single_rules(sets.withColumn("rules_of", F.lit("all")), "rules_of")
+    best = stored(best_rules(baskets.select("rules_of", "items").distinct(), rules, "rules_of"), "best-rules")
+    n = sets.select("n_baskets").first()
+    confidence = F.col("freq") / F.col("antecedent_freq")
+    return baskets.join(broadcast_if_bounded(best), ["rules_of", "items"]).select(
         "order_id",
-        F.col("b.recommended").alias("recommended"),
-        F.col("b.set").alias("antecedents"),
-        F.col("b.confidence").alias("confidence"),
-        F.col("b.lift").alias("lift"),
+        "recommended",
+        "antecedents",
+        confidence.alias("confidence"),
+        (confidence / (F.col("consequent_freq") / F.lit(n["n_baskets"] if n else 1))).alias("lift"),
     )
 
 
+def basket_recommendation_quality(spark: SparkSession, data_dir: str, min_support: str | float = LEAF_MIN_SUPPORT) -> DataFrame:
+    """How often a leaf hidden from its basket is the one recommended, by least
+    confidence, with rules learned from other orders."""
+    baskets = stored(_leaf_baskets(spark, data_dir).select("order_id", "items"), "leaf-baskets")
+    return recommendation_quality(baskets, min_support)
+
+
+def cross_sell_rule_shortlist(
+    spark: SparkSession, data_dir: str, minimums: Mapping[str, float | str] | None = None, min_support: str | float = SHORTLIST_MIN_SUPPORT
+) -> DataFrame:
+    """The few leaf rules worth acting on: least values for any of the twelve
+    measures, and no rule that a simpler one covers."""
+    return shortlist_rules(mine(_leaf_baskets(spark, data_dir), min_support), SHORTLIST_MINIMUMS if minimums is None else minimums)
+
+
+def closed_itemsets(spark: SparkSession, data_dir: str, min_support: str | float = CATEGORY_MIN_SUPPORT) -> DataFrame:
+    """The category item sets without redundancy: only sets that lose baskets
+    with any further token."""
+    sets = mine(multilevel_baskets(orders_of(tables(spark, data_dir))), min_support)
+    return closed(sets.select("items", "size", "freq", "support"))
+
+
 def mine_stored_baskets(spark: SparkSession, baskets_path: str, min_support: str | float = CATEGORY_MIN_SUPPORT) -> DataFrame:
     """Frequent sets of a basket table written earlier (``order_id, items``),
     joined style; the orders are not read again."""

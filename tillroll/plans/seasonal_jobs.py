@@ -14,9 +14,11 @@ from tillroll.operators.seasonal import (
     compound_growth,
     mean_pct_change_growth,
     orders_per_period,
+    seasonal_index,
     top_k,
 )
 from tillroll.plans.common import orders_of, tables
+from tillroll.session import stored
 
 REFUNDED, PARTLY_REFUNDED = REFUND_STATUSES
 
@@ -62,6 +64,12 @@ def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_period_counts(_dated_lines(spark, data_dir), "month")
 
 
+def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each leaf's orders lie above or below its yearly average in each
+    month of the year."""
+    return seasonal_index(stored(category_month_counts(spark, data_dir), "month-counts"))
+
+
 def category_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per leaf and quarter (orders from 2000 on)."""
     return category_period_counts(_dated_lines(spark, data_dir), "quarter")

@@ -30,6 +30,16 @@ WITH {COUNTED_LINES_CTE}
 SELECT leaf, strftime(order_ts, '%Y-%m') AS year_month, count(DISTINCT order_id) AS orders
 FROM counted WHERE {_DATED} GROUP BY 1, 2"""
 
+CATEGORY_SEASONAL_INDEX_SQL = f"""
+WITH c AS (
+    SELECT leaf, CAST(year_month[1:4] AS INTEGER) AS y, CAST(year_month[6:7] AS INTEGER) AS m, orders FROM ({CATEGORY_MONTH_COUNTS_SQL})
+),
+full_years AS (SELECT y FROM c GROUP BY y HAVING count(DISTINCT m) = 12),
+totals AS (SELECT leaf, y, sum(orders) AS n FROM c JOIN full_years USING (y) GROUP BY leaf, y),
+grid AS (SELECT * FROM totals, range(1, 13) t(m))
+SELECT leaf, CAST(m AS INTEGER) AS month_of_year, avg(coalesce(orders, 0) / (n / 12)) AS seasonal_index, CAST(count(*) AS INTEGER) AS years
+FROM grid LEFT JOIN c USING (leaf, y, m) GROUP BY leaf, m"""
+
 CATEGORY_QUARTER_COUNTS_SQL = f"""
 WITH {COUNTED_LINES_CTE}
 SELECT leaf, strftime(order_ts, '%Y') || 'Q' || quarter(order_ts) AS year_quarter, count(DISTINCT order_id) AS orders
@@ -129,6 +139,7 @@ SQL = {
     "weekly_density": WEEKLY_DENSITY_SQL,
     "order_calendar_keys": ORDER_CALENDAR_KEYS_SQL,
     "category_month_counts": CATEGORY_MONTH_COUNTS_SQL,
+    "category_seasonal_index": CATEGORY_SEASONAL_INDEX_SQL,
     "category_quarter_counts": CATEGORY_QUARTER_COUNTS_SQL,
     "category_growth_all": CATEGORY_GROWTH_ALL_SQL,
     "category_growth_compound": CATEGORY_GROWTH_COMPOUND_SQL,

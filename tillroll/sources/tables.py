@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.delimited import MissingColumnError, read_csv
+
 CATEGORY_TREE = T.StructType(
     [
         T.StructField("category_id", T.LongType()),
@@ -79,10 +81,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-class MissingColumnError(ValueError):
-    """A source lacks a column its declared schema requires."""
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir`` (one Parquet dataset each)."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -124,11 +122,12 @@ def read_orders_with(
     ``columns`` maps our column name to the name in the export; the result has
     exactly the ``shop_orders`` schema, with absent optional columns as NULL.
     A missing ``required`` column raises :class:`MissingColumnError`.
-    ``options`` are Spark's reader options; CSV files have a header line unless
-    these say otherwise.
+    ``options`` are Spark's reader options. CSV files are read by
+    :func:`~tillroll.sources.delimited.read_csv`, which keeps every value as it is.
     """
-    defaults = {"header": "true"} if fmt == "csv" else {}
-    raw = spark.read.format(fmt).options(**(defaults | (options or {}))).load(path)
+    if fmt == "csv":
+        return read_csv(spark, path, SHOP_ORDERS, columns, required, options)
+    raw = spark.read.format(fmt).options(**(options or {})).load(path)
     missing = [c for c in required if columns.get(c, c) not in raw.columns]
     if missing:
         raise MissingColumnError(f"orders at {path} lack columns {missing}")
