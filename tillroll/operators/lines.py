@@ -93,24 +93,28 @@ def order_categories(
     category_tree: DataFrame,
     order_columns: Sequence[str] = (),
     orders_filter=None,
+    selective: bool = False,
 ) -> DataFrame:
     """``order_id, cats`` (+ ``order_columns``): one row per order with a
     counted line; ``cats`` is the sorted array of distinct
     ``struct(leaf, parent)`` of its counted lines.
 
     ``orders_filter`` (a Column over order columns) restricts the orders
-    before the join and is pushed to the header scan.
+    before the join and is pushed to the header scan. With it, or if
+    ``selective`` says that ``shop_orders`` holds a small part of all orders, the
+    lines of other orders are dropped before anything is aggregated.
     """
+    orders = shop_orders if orders_filter is None else shop_orders.where(orders_filter)
+    headers = distinct_orders(orders, order_columns)
     dims = broadcast_if_bounded(product_categories(products, category_tree).select("product_id", "leaf", "parent"))
+    lines = order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull()).select("order_id", "product_id")
+    if selective or orders_filter is not None:
+        lines = lines.join(broadcast_if_bounded(orders.select("order_id").distinct()), "order_id", "left_semi")
     per_order = (
-        order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .join(dims, "product_id")
+        lines.join(dims, "product_id")
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set(F.struct("leaf", "parent"))).alias("cats"))
     )
-    orders = shop_orders if orders_filter is None else shop_orders.where(orders_filter)
-    headers = distinct_orders(orders, order_columns)
     return per_order.join(headers, "order_id").select(
         "order_id", "cats", *[c for c in order_columns if c != "order_id"]
     )

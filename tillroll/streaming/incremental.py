@@ -132,7 +132,7 @@ def refresh_pair_counts(spark: SparkSession, data_dir: str, state_dir: str, upto
     known = seen.lookup(ids, before=run)
     new_ids = ids if known is None else ids.join(known.select("order_id"), "order_id", "left_anti")
     new_ids = new_ids.persist()
-    orders = order_categories(t.order_lines, new_ids, t.products, t.category_tree)
+    orders = order_categories(t.order_lines, new_ids, t.products, t.category_tree, selective=True)
     baskets = leaf_baskets(orders).select("items").persist()
     delta_pairs = pair_counts(baskets).select(F.col("item_a").alias("leaf_a"), F.col("item_b").alias("leaf_b"), "freq")
     n_new = baskets.count()

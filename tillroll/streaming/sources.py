@@ -9,21 +9,21 @@ stopped run resumes where it left off.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.sources.tables import SCHEMAS, table_path
+from tillroll.streaming.tables import _fs
 
 # Keyed state of exact de-duplication grows with the number of keys seen;
 # RocksDB keeps it on local disk with checkpointed changelogs instead of heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _stream_glob(path: str) -> str:
+def _stream_glob(spark: SparkSession, path: str) -> str:
     """A folder as is; a single file as a glob matching exactly that file."""
-    if os.path.isdir(path) or not os.path.exists(path):
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
         return path
     return path[:-1] + f"[{path[-1]}]"
 
@@ -39,7 +39,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_glob(path or table_path(data_dir, name)))
+    return reader.parquet(_stream_glob(spark, path or table_path(data_dir, name)))
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
