@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from math import prod
 
 import pytest
 from compare import diff, duck, rows_of_spark, rows_of_sql
@@ -13,6 +14,7 @@ from tillroll.operators.itemsets import closed_itemsets, frequent_itemsets
 from tillroll.operators.recommend import recommendation_quality
 from tillroll.operators.rules import RULE_MEASURES
 from tillroll.operators.shortlist import shortlist_rules
+from tillroll.operators.surprise import surprising_rules
 from tillroll.plans import mining_jobs, mining_sql, seasonal_jobs, seasonal_sql
 
 
@@ -137,3 +139,30 @@ def test_recommendations_match_reference_sql(spark, folder, request):
     want = rows_of_sql(duck(data), mining_sql.BASKET_RECOMMENDATIONS_SQL)
     got = rows_of_spark(mining_jobs.basket_recommendations(spark, data))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("parents", [dict(zip("abcdef", "XXXYYY")), dict(zip("abcdef", "XYZXYZ")), dict.fromkeys("abcdef", "X")], ids=["two", "three", "one"])
+def test_surprise_matches_brute_force(spark, parents):
+    baskets = made_up_baskets(4) + [frozenset()] * 9
+    freq, n = counts(baskets), len(baskets)
+    family = lambda s: sorted(parents[i] for i in s)
+    weight = lambda s: prod(freq[frozenset(i)] for i in s)
+    want = {}
+    for s in (s for s, m in freq.items() if len(s) > 1 and m >= n / 100):
+        alike = [frozenset(t) for t in combinations("abcdef", len(s)) if family(t) == family(s)]
+        expected = Fraction(sum(freq[t] for t in alike) * weight(s), sum(weight(t) for t in alike))
+        surprise = freq[s] / expected
+        if surprise >= Fraction(5, 4) or surprise <= Fraction(4, 5):
+            for a in (frozenset(a) for k in range(1, len(s)) for a in combinations(s, k)):
+                want[a, s - a] = (freq[s] / n, float(expected / n), float(surprise), freq[s] / freq[a])
+    df = table(spark, baskets)
+    tree = spark.createDataFrame(list(parents.items()), "token string, parent string")
+    got = surprising_rules(df, frequent_itemsets(df, "0.01"), tree).collect()
+    assert {(frozenset(r.antecedents), frozenset(r.consequents)) for r in got} == set(want) and len(got) == len(want) > 0
+    for r in got:
+        assert tuple(r)[2:] == pytest.approx(want[frozenset(r.antecedents), frozenset(r.consequents)])
+
+
+def test_surprising_rules_of_the_shop(spark, odd):
+    rules = mining_jobs.surprising_category_rules(spark, odd)
+    assert rules.count() and rules.where("surprise > 0.8001 and surprise < 1.2499").count() == 0

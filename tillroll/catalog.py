@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx_jobs, basket_jobs, mining_jobs, model_jobs, quality_jobs, report, seasonal_jobs, status_jobs
-from tillroll.streaming import incremental
+from tillroll.plans import approx_jobs, basket_jobs, customer_jobs, export_jobs, mining_jobs, model_jobs, quality_jobs, report, seasonal_jobs, status_jobs
+from tillroll.streaming import incremental, itemsets
 from tillroll.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,6 +23,9 @@ _MODULES = [
     model_jobs,
     streaming_jobs,
     incremental,
+    itemsets,
+    customer_jobs,
+    export_jobs,
 ]
 
 _REPORT_JOBS = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import year_quarter
-from tillroll.functions.text import STATUS_PREFIX, clean_method, frozenset_style, joined_style
+from tillroll.functions.text import STATUS_PREFIX, clean_method, frozenset_style, joined_style, qualified_leaf
 from tillroll.functions.thresholds import meets_support
 from tillroll.operators.baskets import (
     is_refund,
@@ -25,9 +25,11 @@ from tillroll.operators.itemsets import (
     itemset_counts,
 )
 from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.operators.lines import leaf_categories
 from tillroll.operators.recommend import best_rules, recommendation_quality, single_rules
 from tillroll.operators.rules import association_rules, rule_metrics
 from tillroll.operators.shortlist import shortlist_rules
+from tillroll.operators.surprise import surprising_rules
 from tillroll.plans.common import orders_of, tables
 from tillroll.session import stored
 
@@ -257,6 +259,17 @@ def cross_sell_rule_shortlist(
     return shortlist_rules(mine(_leaf_baskets(spark, data_dir), min_support), SHORTLIST_MINIMUMS if minimums is None else minimums)
 
 
+def surprising_category_rules(spark: SparkSession, data_dir: str, min_support: str | float = LEAF_MIN_SUPPORT) -> DataFrame:
+    """Rules between leaves that differ clearly from what their parent categories
+    already suggest."""
+    t = tables(spark, data_dir)
+    token = qualified_leaf("parent", "leaf")
+    parents = leaf_categories(t.category_tree).where(token.isNotNull()).groupBy(token.alias("token")).agg(F.min("parent").alias("parent"))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.transform("cats", lambda c: qualified_leaf(c["parent"], c["leaf"])))))
+    baskets = stored(orders_of(t).select(items.alias("items")), "leaf-token-baskets")
+    return surprising_rules(baskets, mine(baskets, min_support), parents)
+
+
 def closed_itemsets(spark: SparkSession, data_dir: str, min_support: str | float = CATEGORY_MIN_SUPPORT) -> DataFrame:
     """The category item sets without redundancy: only sets that lose baskets
     with any further token."""
