@@ -82,6 +82,12 @@ def test_pack_documents(documents, library):
     assert pack_documents(documents([]), PATH).count() == 0
 
 
+def test_short_texts_need_no_padding():
+    docs = {i: np.arange(3, dtype=np.uint32) for i in range(20_000)}
+    rows = list(pack((Piece(i, 0, a, len(a), 0) for i, a in docs.items()), Packer(1024, 64, 1024), 0))
+    assert _check(rows, docs, 1024, 64) == 0
+
+
 def test_loss_and_segment_limits_hold():
     rng = np.random.default_rng(3)
     docs = {i: np.arange(n, dtype=np.uint32) for i, n in enumerate(rng.integers(1, 300, 2000))}

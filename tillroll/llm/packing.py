@@ -75,22 +75,25 @@ class Packer:
                 yield [head]
                 continue
             if not self.free:
-                yield self._fill()
+                yield from self._deal(self._fill())
             self._put(self.free.pop(), Piece(head.doc_id, head.start, head.ids.copy(), head.doc_tokens, head.prompt))
 
     def finish(self) -> Iterator[list[Piece]]:
-        """Pack what is left. A last sequence that is not full is dealt into
-        lengths that are powers of two, which need no padding."""
+        """Pack what is left."""
         while len(self.free) < POOL:
-            sequence = self._fill()
-            length = sum(len(p.ids) for p in sequence)
-            while length and length < self.max_tokens:
-                size = 1 << (length.bit_length() - 1)
-                part, sequence = _split(sequence, size)
-                yield part
-                length -= size
-            if sequence:
-                yield sequence
+            yield from self._deal(self._fill())
+
+    def _deal(self, sequence: list[Piece]) -> Iterator[list[Piece]]:
+        """A sequence that another limit ends before it is full, or the last one,
+        is dealt into lengths that are powers of two, which need no padding."""
+        length = sum(len(p.ids) for p in sequence)
+        while length and length < self.max_tokens:
+            size = 1 << (length.bit_length() - 1)
+            part, sequence = _split(sequence, size)
+            yield part
+            length -= size
+        if sequence:
+            yield sequence
 
     def _put(self, slot: int, piece: Piece | None) -> None:
         self.slots[slot] = piece
