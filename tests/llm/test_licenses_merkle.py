@@ -81,6 +81,17 @@ def test_tree_locates_an_edit():
     assert merkle.edits(merkle.tree(text), merkle.tree(text)) == []
 
 
+def test_only_equal_texts_are_wholly_alike():
+    rng = random.Random(9)
+    text = "\n".join(" ".join("".join(rng.choices("abcdens", k=5)) for _ in range(40)) for _ in range(2000))
+    whole = merkle.fingerprint(merkle.tree(text))
+    assert merkle.likeness(whole, whole) == 1 and merkle.likeness(*(merkle.fingerprint(merkle.tree(t)) for t in ("", "a"))) < 1
+    for _ in range(20):  # thousands of pieces, one letter changed
+        at = rng.randrange(len(text))
+        changed = text[:at] + "#" + text[at + 1 :]
+        assert 0.9 < merkle.likeness(whole, merkle.fingerprint(merkle.tree(changed))) < 1
+
+
 def test_fingerprint_edits(documents):
     rng = random.Random(7)
     texts = [None, "", "That it.", "x"] + [" ".join("".join(rng.choices("abcdens", k=5)) for _ in range(rng.randint(20, 900))) for _ in range(80)]

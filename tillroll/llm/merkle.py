@@ -89,15 +89,17 @@ def fingerprint(root: Node) -> str:
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of pieces that two fingerprints have in common (1: equal texts).
+    """Share of pieces that two fingerprints have in common (1 only for equal texts).
 
-    The smallest hashes of both together are a fair sample of all pieces.
+    The smallest hashes of both together are a fair sample of all pieces. If the
+    sample shows no difference between different texts, half a piece of it counts
+    as one.
     """
     if a[:32] == b[:32]:
         return 1.0
     x, y = ({s[i : i + 8] for i in range(32, len(s), 8)} for s in (a, b))
     sample = sorted(x | y)[:SKETCH]
-    common = len(x.intersection(y, sample)) / max(1, len(sample))
+    common = max(0, min(len(x.intersection(y, sample)), len(sample) - 0.5)) / max(1, len(sample))
     return 2 * common / (1 + common)
 
 
@@ -107,8 +109,10 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - n] + following[:n]
 
 
+#: Hashes are kept as bytes until the result is read.
+_HASHES = ["edited_sha256", "fingerprint", "edited_fingerprint"]
 _RESULT = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double, first_edit long"
 )
 
@@ -121,9 +125,9 @@ def _compare(doc_id: int, text: str, own: Node, following: str, next_print: str)
     return {
         "doc_id": doc_id,
         "n_chars": len(text),
-        "edited_sha256": hashlib.sha256(changed.encode()).hexdigest(),
-        "fingerprint": prints[0],
-        "edited_fingerprint": prints[1],
+        "edited_sha256": hashlib.sha256(changed.encode()).digest(),
+        "fingerprint": bytes.fromhex(prints[0]),
+        "edited_fingerprint": bytes.fromhex(prints[1]),
         "near_edited": likeness(*prints),
         "near_next": likeness(prints[0], next_print),
         "first_edit": found[0][0] if found else None,
@@ -131,8 +135,8 @@ def _compare(doc_id: int, text: str, own: Node, following: str, next_print: str)
 
 
 _ARROW = pa.schema(
-    [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string())]
-    + [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("first_edit", pa.int64())]
+    [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary())]
+    + [("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("first_edit", pa.int64())]
 )
 _ENDS = pa.schema([*_ARROW, ("part", pa.int64()), ("first", pa.string()), ("last", pa.string())])
 
@@ -186,4 +190,5 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     following = places.select("part", F.coalesce("after", "start").alias("after"))
     pairs = ends.join(following, "part").join(ends.select(F.col("part").alias("after"), F.col("first").alias("next")), "after")
     across = pairs.select("doc_id", "last", "next").mapInArrow(_across, _RESULT)
-    return done.where("part is null").drop("part", "first", "last").unionByName(across)
+    found = done.where("part is null").drop("part", "first", "last").unionByName(across)
+    return found.select(*(F.lower(F.hex(c)).alias(c) if c in _HASHES else c for c in found.columns))
