@@ -31,15 +31,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    model = jobs.toxicity_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return keep_texts(docs, lambda text: model.score(text) < jobs.TOXIC)
+    model = spark.sparkContext.broadcast(jobs.toxicity_model(docs, jobs.table(spark, sf_dir, "labels")))
+    return keep_texts(docs, lambda text: model.value.score(text) < jobs.TOXIC)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, radius=2, seed=42)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by id and text, so different texts of one id, or of none,
+    stay. Of equal rows one does.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), words=3, radius=2, seed=42)
+    ids = docs.select(row.alias("row"), F.col("doc_id").alias("id")).distinct()
+    place = F.struct(F.col("id").isNull(), "id", "row")
+    first = ids.join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row").groupBy("component_id").agg(F.min_by("row", place).alias("_row"))
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

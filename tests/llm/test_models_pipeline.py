@@ -96,3 +96,10 @@ def test_pipeline(spark, corpus):
     assert all(r.n_chars == len(r.text) for r in kept["without_repeats"].values())
     pieces = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == set(kept["without_repeats"])
+
+
+def test_different_texts_without_or_with_one_id_stay(spark, documents):
+    texts = {"a": " ".join(f"red{i}" for i in range(40)), "b": " ".join(f"blue{i}" for i in range(40)), "c": " ".join(f"gold{i}" for i in range(40))}
+    docs = documents([(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (7, texts["a"]), (7, texts["a"]), (3, texts["c"])])
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, texts["b"]), (7, texts["a"]), (3, texts["c"])} and len(kept) == 3

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, divergence, embeddings, interpolation, language, licenses, merkle, packing, repeats, resampling, simhash, toxicity, warc
+from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.sources.tables import table_path
 
 #: From this score on a text is called toxic.
@@ -24,7 +25,7 @@ def held_out() -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learned from the labelled documents that are not held out."""
     known = labels.where("toxic is not null").where(~held_out()).select("doc_id", "toxic").distinct()
-    return toxicity.fit_toxicity_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit_toxicity_model(docs.select("doc_id", "text").join(broadcast_if_bounded(known), "doc_id"))
 
 
 def language_model(docs: DataFrame) -> language.LanguageModel:
