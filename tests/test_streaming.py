@@ -4,6 +4,7 @@ reruns end equal to the batch result."""
 import datetime as dt
 import os
 
+import pytest
 from compare import duck, rows_of_spark, rows_of_sql
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -137,3 +138,8 @@ def test_current_status_merge_is_idempotent(spark, sf001, workdir):
     assert rows_of_spark(out) == expected
     again = incremental.refresh_current_status(spark, sf001, state, replay=True)
     assert rows_of_spark(again) == expected
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_monthly_trend, jobs.streaming_status_upsert], ids=lambda j: j.__name__)
+def test_folder_given_as_uri(spark, sf001, job):
+    assert sorted(map(repr, job(spark, f"file://{sf001}").collect())) == sorted(map(repr, job(spark, sf001).collect()))
