@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import jobs, language, packing, repeats, simhash
+from tillroll.llm import jobs, language, packing, repeats, simhash, toxicity
 from tillroll.llm.tables import keep_texts, stored
 
 #: A prediction less likely than this is no identification.
@@ -31,8 +31,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    model = spark.sparkContext.broadcast(jobs.toxicity_model(docs, jobs.table(spark, sf_dir, "labels")))
-    return keep_texts(docs, lambda text: model.value.score(text) < jobs.TOXIC)
+    model = jobs.toxicity_model(docs, jobs.table(spark, sf_dir, "labels"))
+    evidence = "_".join(["evidence", *docs.columns])  # no column has this name
+    scored = toxicity.with_evidence(docs, model, evidence)
+    return scored.where(model.score(F.col(evidence)) < jobs.TOXIC).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Held-out accuracy of the models on made-up texts; the pipeline end to end."""
 
+from collections import Counter
+import math
 import random
 
 import pytest
@@ -55,20 +57,81 @@ def test_toxicity(spark, corpus):
     assert len(rows) > 150 and right / len(rows) > 0.97
 
 
+def evidence(spark, model, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.evidence for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
+
+
+def kneser_ney(texts):
+    """Log-likelihood ratio of ``w`` after ``v``, from plain sets of contexts."""
+    d, seen = toxicity.DISCOUNT, [set(), set()]
+    for words, toxic in texts:
+        padded = ["", "", *words]
+        seen[toxic].update(zip(padded, padded[1:], padded[2:]))
+    count = [Counter((v, w) for _, v, w in s) for s in seen]
+    kinds = [Counter(w for _, w in c) for c in count]
+    after = [Counter() for _ in count]
+    taken = Counter()
+    for c, total in zip(count, after):
+        for (v, _), n in c.items():
+            total[v] += n
+            taken[v] += min(n, d)
+    pairs = [sum(k.values()) for k in kinds]
+
+    def ratio(v, w):
+        shared, known = (kinds[0][w] + kinds[1][w]) / sum(pairs), lambda x: max(k[x] for k in kinds) > d
+        word = [max(k[w] - d, 0) / n + sum(min(x, d) for x in k.values()) / n * shared for k, n in zip(kinds, pairs)]
+        if not known(w):
+            return 0.0
+        if not known(v) or max(c[v, w] for c in count) <= d:
+            return math.log(word[1] / word[0])
+        left = taken[v] / (after[0][v] + after[1][v])
+        both = [max(c[v, w] - d, 0) / max(a[v], 1) + left * p for c, a, p in zip(count, after, word)]
+        return math.log(both[1] / both[0])
+
+    return ratio
+
+
+def test_toxicity_equals_plain_kneser_ney(spark):
+    rng = random.Random(3)
+    names = [f"w{i}" for i in range(60)]
+    weights = [[1 / (1 + (i * step) % 60) for i in range(60)] for step in (1, 7)]
+    texts = [(rng.choices(names, weights[i % 2], k=40), i % 2) for i in range(400)]
+    rows = spark.createDataFrame([(i, " ".join(words), toxic) for i, (words, toxic) in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(rows, curve_rows_per_class=0)
+    ratio = kneser_ney(texts)
+    pairs = [(v, w) for v in names[::3] for w in names[::2]]
+    # A passage of two words: the first one alone, then the pair.
+    found = evidence(spark, model, *(f"{v} {w}" for v, w in pairs))
+    plain = [(ratio("", v) + ratio(v, w)) / 2 for v, w in pairs]
+    off = [abs(a - b) for a, b in zip(found, plain)]
+    # Up to 60 contexts are counted in bitmaps of 64 bits.
+    assert sum(off) / len(off) < 0.05 and max(off) < 0.4
+    assert max(plain) - min(plain) > 2
+
+
+def test_toxicity_model_in_several_passes(spark):
+    rows = spark.range(2000).selectExpr("id as doc_id", "concat('a', id % 20, ' b', id % 30, ' c', id % 7, if(id % 2 = 1, ' grim', ' mild')) as text", "id % 2 as toxic")
+    whole, parts = toxicity.fit_toxicity_model(rows), toxicity.fit_toxicity_model(rows, entries_per_pass=20)
+    texts = ["a1 b2 c3 grim", "a1 b2 c3 mild", "", None, "a1 " * 5000]
+    assert whole.passes == 1 and parts.passes > 2
+    assert evidence(spark, parts, *texts) == pytest.approx(evidence(spark, whole, *texts), abs=1e-5)
+
+
 def test_rare_word_of_many_texts_counts(spark):
     # Made up for the test: 20 of 40,000 toxic lines, all alike at the start, hold the insult.
     line = "concat('this is how the message begins w', id % 997, if(toxic = 1 and id % 2000 = 7, ' blarg', ' fine'), ' x', id % 991, ' y', id % 983)"
     rows = spark.range(40_000).selectExpr("id", "explode(array(0, 1)) as toxic").selectExpr("id * 2 + toxic as doc_id", f"{line} as text", "toxic")
-    model = toxicity.fit_toxicity_model(rows)
-    assert model.evidence("w5 blarg x7") > model.evidence("w5 fine x7") + 0.5
+    insult, fine = evidence(spark, toxicity.fit_toxicity_model(rows), "w5 blarg x7", "w5 fine x7")
+    assert insult > fine + 0.5
 
 
 def test_toxic_phrase_of_ordinary_words(spark):
     # Made up for the test: both words are common in both classes, their sequence is not.
     line = "concat('a', id % 97, if(toxic = 1 and id % 50 = 0, ' green soup b', if(id % 2 = 0, ' green b', ' c')), id % 89, if(id % 3 = 0, ' d', ' old soup e'), id % 83)"
     rows = spark.range(3000).selectExpr("id", "explode(array(0, 1)) as toxic").selectExpr("id * 2 + toxic as doc_id", f"{line} as text", "toxic")
-    model = toxicity.fit_toxicity_model(rows)
-    assert model.evidence("a5 green soup a7") > max(model.evidence("a5 green b7"), model.evidence("a5 old soup a7")) + 0.5
+    phrase, *others = evidence(spark, toxicity.fit_toxicity_model(rows), "a5 green soup a7", "a5 green b7", "a5 old soup a7")
+    assert phrase > max(others) + 0.5
     assert toxicity.WINDOW > 1
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-One bigram model is learned from all toxic texts and one from all ordinary ones.
-What is rare everywhere gets its probability from backoff counts that both
+One word-pair model is learned from all toxic texts and one from all ordinary
+ones. What is rare everywhere gets its probability from backoff counts that both
 models share, so a word nobody has seen speaks for neither. A text is judged by
 its most telling passage: the largest difference between the length-normalised
 toxic and ordinary log-likelihoods over windows of a few words, which a long
@@ -9,68 +9,68 @@ text cannot dilute. A logistic curve turns it into a probability.
 
 Kneser-Ney counts contexts, not occurrences, so a text that was copied a
 thousand times has no more weight than one copy, and an edited copy adds only
-the words next to the edits.
+the words next to the edits. The contexts of a pair are counted in bitmaps of
+fixed size, which tasks merge before anything is shuffled: few contexts exactly
+or nearly so, many within about a fifth. Words are told apart by 32 bits of
+their hash.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+import math
+import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+import xxhash
 
 from tillroll.llm.tables import stored
 
 #: Absolute discount of every count. It is larger than for a model that predicts
 #: text: a word seen a few times in one class only says nothing yet.
-DISCOUNT = 6.0
-#: Words, and pairs of words, that each class has entries for at most. Four
-#: million words and as many pairs take about half a gigabyte of memory.
-MAX_ENTRIES = 2_000_000
+DISCOUNT = 6
+#: Entries of the model that are broadcast at once, 12 bytes each. A larger model
+#: is applied in as many passes over the texts as it needs.
+ENTRIES_PER_PASS = 10_000_000
 #: Words of one passage.
 WINDOW = 3
 WORD = r"[\p{L}\p{N}]+"
 _WORD = re.compile(r"[^\W_]+")
 
+CLASSES = ("toxic", "ordinary")
+#: Bitmaps per count. Each takes in an eighth of the contexts of the one before.
+LEVELS = 7
+#: A bitmap with more of its 64 bits set leaves the count to the next one.
+FULL = 48
+
+
+@lru_cache(1 << 18)
+def _word_id(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), 42) & 0xFFFFFFFF
+
 
 @dataclass
 class ToxicityModel:
     """Log-likelihood ratios (toxic over ordinary) that make up any text's.
 
-    ``words`` numbers the words that have counts of their own from 1; 0 is any
-    other word. ``unigram`` goes by word, ``pair_ratio`` by ``pair`` (first word times the number of words, plus second; ascending).
+    ``entries`` holds ``key, ratio, pass``. The key of a word is its id; that of
+    a pair has the first word's id in the upper 32 bits, and its ratio is what
+    the pair adds to that of its second word. Without entries all scores are 0.5.
     """
 
-    words: dict[str, int]
-    unigram: np.ndarray
-    pair: np.ndarray
-    pair_ratio: np.ndarray
+    entries: DataFrame | None = None
+    passes: int = 0
     slope: float = 1.0
     shift: float = 0.0
 
-    def evidence(self, text: str | None) -> float:
-        """Largest mean log-likelihood ratio of a passage; 0 without a word."""
-        find = self.words.get
-        ids = np.array([0, *(find(w, 0) for w in _WORD.findall((text or "").lower()))], np.int64)
-        if len(ids) == 1:
-            return 0.0
-        ratio = self.unigram[ids[1:]]
-        known = np.flatnonzero((ids[1:] > 0) & (ids[:-1] > 0))
-        if len(known) and len(self.pair):
-            pairs = ids[known] * len(self.unigram) + ids[known + 1]
-            at = np.minimum(np.searchsorted(self.pair, pairs), len(self.pair) - 1)
-            hit = self.pair[at] == pairs
-            ratio[known[hit]] = self.pair_ratio[at[hit]]
-        n = min(WINDOW, len(ratio))
-        total = np.cumsum(np.append(0.0, ratio))
-        return float((total[n:] - total[:-n]).max() / n)
-
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.shift, -50, 50))))
+    def score(self, evidence: Column) -> Column:
+        x = F.greatest(F.lit(-50.0), F.least(F.lit(50.0), evidence * self.slope + self.shift))
+        return 1 / (1 + F.exp(-x))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -83,75 +83,93 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 1e-6), float(w[1])
 
 
+def _bitmap(context: str, level: int) -> str:
+    """The bit of ``context`` (32 random bits) in the bitmap of ``level``, or 0."""
+    if level == 0:
+        return f"shiftleft(1L, cast({context} & 63 as int))"
+    taken_in = f"{context} & {8**level - 1 << 6} = 0"
+    return f"if({taken_in}, shiftleft(1L, cast(shiftright({context}, 26) & 63 as int)), 0L)"
+
+
+def _contexts(name: str) -> Column:
+    """How many contexts the bitmaps of class ``name`` hold, by linear counting."""
+    count = F.lit(None)
+    for level in reversed(range(LEVELS)):
+        bits = F.bit_count(f"{name}{level}")
+        estimate = F.round(-64 * 8**level * F.log(1 - F.least(bits, F.lit(63)) / 64)).cast("long")
+        count = F.when(bits <= FULL, estimate).otherwise(count) if level < LEVELS - 1 else estimate
+    return count.alias(name)
+
+
 def _count_pairs(labelled: DataFrame) -> DataFrame:
     """``v, w, toxic, ordinary``: in how many contexts (different words before
     them) each class has the word ``w`` after ``v``. Empty words start a line."""
     lines = labelled.select("toxic", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
     words = lines.select("toxic", F.regexp_extract_all("line", F.lit(WORD), F.lit(0)).alias("w")).where("size(w) > 0")
-    shifted = lambda n: F.concat(F.array_repeat(F.lit(""), n), F.col("w"))  # cut to size below
-    triples = F.arrays_zip(shifted(2).alias("u"), shifted(1).alias("v"), F.col("w").alias("w"))
-    rows = words.select("toxic", F.explode(F.slice(triples, F.lit(1), F.size("w"))).alias("p")).select("toxic", "p.u", "p.v", "p.w")
-    contexts = rows.groupBy("u", "v", "w").agg(F.bit_or(F.when(F.col("toxic") == 1, 1).otherwise(2)).alias("held_by"))
-    return contexts.groupBy("v", "w").agg(F.count(F.when(F.col("held_by") != 2, 1)).alias("toxic"), F.count(F.when(F.col("held_by") != 1, 1)).alias("ordinary"))
+    ids = words.selectExpr("toxic", "transform(concat(array('', ''), w), x -> xxhash64(x) & 4294967295L) as w")
+    places = ids.selectExpr("toxic", "w", "explode(sequence(2, size(w) - 1)) as i")
+    pairs = places.selectExpr("toxic", "w[i - 2] as u", "shiftleft(w[i - 1], 32) | w[i] as pair")
+    maps = [
+        F.expr(f"bit_or(if(toxic = {label}, {_bitmap('u', level)}, 0L))").alias(f"{name}{level}")
+        for name, label in zip(CLASSES, (1, 0))
+        for level in range(LEVELS)
+    ]
+    counted = pairs.groupBy("pair").agg(*maps).select("pair", *map(_contexts, CLASSES))
+    return counted.selectExpr("shiftrightunsigned(pair, 32) as v", "pair & 4294967295L as w", *CLASSES)
+
+
+def _ratio(probability: dict[str, Column]) -> Column:
+    return F.log(probability["toxic"]) - F.log(probability["ordinary"])
+
+
+def _entries(pairs: DataFrame) -> DataFrame | None:
+    """``key, ratio`` of all words and pairs that a class has more often than the
+    discount; null if a class has no text. What is rarer lives from the backoff
+    and needs no entry."""
+    above = F.greatest(*CLASSES) > DISCOUNT
+    # Of each word: different words before it, and contexts of all pairs it starts.
+    sides = F.explode(F.array(
+        F.struct(F.col("w").alias("word"), *(F.signum(c).cast("long").alias(f"kinds_{c}") for c in CLASSES), *(F.lit(0).cast("long").alias(c) for c in (*CLASSES, "taken"))),
+        F.struct(F.col("v").alias("word"), *(F.lit(0).cast("long").alias(f"kinds_{c}") for c in CLASSES), *CLASSES, sum(F.least(F.col(c), F.lit(DISCOUNT)) for c in CLASSES).alias("taken")),
+    ))
+    columns = [*(f"kinds_{c}" for c in CLASSES), *CLASSES, "taken"]
+    words = stored(pairs.select(sides.alias("s")).select("s.*").groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)), "toxicity-words")
+    total = words.agg(*(F.sum(f"kinds_{c}").alias(c) for c in CLASSES), *(F.sum(F.least(F.col(f"kinds_{c}"), F.lit(DISCOUNT))).alias(f"taken_{c}") for c in CLASSES)).first()
+    if not total.toxic or not total.ordinary:
+        return None
+    shared = (F.col("kinds_toxic") + F.col("kinds_ordinary")) / (total.toxic + total.ordinary)
+    own = {c: F.greatest(F.col(f"kinds_{c}") - DISCOUNT, F.lit(0)) / total[c] + shared * (total[f"taken_{c}"] / total[c]) for c in CLASSES}
+    known = words.where(F.greatest("kinds_toxic", "kinds_ordinary") > DISCOUNT)
+    second = known.select(F.col("word").alias("w"), *(own[c].alias(f"p_{c}") for c in CLASSES))
+    # What is left for unseen pairs is shared: a phrase that copies repeat in one
+    # class must not make every other use of its words look like the other class.
+    first = known.select(F.col("word").alias("v"), *(F.col(c).alias(f"all_{c}") for c in CLASSES), (F.col("taken") / F.greatest(F.col("toxic") + F.col("ordinary"), F.lit(1))).alias("left_over"))
+    seen = pairs.where(above).join(first, "v").join(second, "w")
+    after = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0)) / F.greatest(F.col(f"all_{c}"), F.lit(1)) + F.col("left_over") * F.col(f"p_{c}") for c in CLASSES}
+    alone = _ratio({c: F.col(f"p_{c}") for c in CLASSES})
+    return second.select(F.col("w").alias("key"), alone.cast("float").alias("ratio")).unionAll(
+        seen.select(F.expr("shiftleft(v, 32) | w").alias("key"), (_ratio(after) - alone).cast("float").alias("ratio"))
+    )
 
 
-def fit_toxicity_model(labelled: DataFrame, curve_rows_per_class: int = 2_500, max_entries: int = MAX_ENTRIES) -> ToxicityModel:
+def fit_toxicity_model(labelled: DataFrame, curve_rows_per_class: int = 2_500, entries_per_pass: int = ENTRIES_PER_PASS) -> ToxicityModel:
     """Learn from ``labelled`` (``doc_id, text, toxic`` 1 or 0; others are ignored).
 
     About ``curve_rows_per_class`` texts of each class, a quarter of them at
-    most, fit the logistic curve; all others are counted. What is seen no more
-    often than the discount in either class has no probability of its own, lives
-    from the backoff and needs no entry. A class with ``n`` contexts is
-    discounted by ``n / max_entries`` at least, so it cannot have more than
-    ``max_entries`` words or pairs above the discount, however large the input.
-    If a class has no text, every score is 0.5.
+    most, fit the logistic curve; all others are counted. If a class has no text,
+    every score is 0.5.
     """
     rows = labelled.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     drawn = {label: min(0.25, curve_rows_per_class / n) for label, n in sizes.items()}
     share = F.when(F.col("toxic") == 1, drawn.get(1, 0.0)).otherwise(drawn.get(0, 0.0))
     held = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1 << 20)) < share * (1 << 20)
-    pairs = stored(_count_pairs(rows.where(~held)), "toxicity-pairs")
-    classes = ("toxic", "ordinary")
-    n = pairs.agg(*(F.sum(c).alias(c) for c in classes)).first()
-    if not n.toxic or not n.ordinary:
-        return ToxicityModel({}, np.zeros(1), np.empty(0, np.int64), np.empty(0))
-    discount = {c: max(DISCOUNT, n[c] / max_entries) for c in classes}
-    above = F.greatest(*(F.col(c) - discount[c] for c in classes)) > 0
-    #: What discounting takes from each class, to be passed on to the backoff.
-    taken = [F.sum(F.least(F.col(c), F.lit(discount[c]))).alias(f"taken_{c}") for c in classes]
-
-    # Different words before each word, by class.
-    before = pairs.groupBy("w").agg(*(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in classes), *(F.sum(c).alias(c) for c in classes))
-    before = stored(before, "toxicity-words")
-    kinds = before.select("w", *(F.col(f"kinds_{c}").alias(c) for c in classes))
-    total = kinds.agg(*(F.sum(c).alias(c) for c in classes), *taken).first()
-    known = before.where(above).orderBy("w").toArrow().to_pandas()
-    after = pairs.groupBy("v").agg(*(F.sum(c).alias(c) for c in classes), *taken).where(above).toArrow().to_pandas().set_index("v")
-    seen = pairs.where(above).toArrow().to_pandas()
-
-    words = {w: i for i, w in enumerate(known["w"], 1)}
-    shared = np.append(0, known["kinds_toxic"] + known["kinds_ordinary"]) / (total.toxic + total.ordinary)
-    unigram, p_word = np.zeros(len(words) + 1), {}
-    for c, sign in zip(classes, (1, -1)):
-        own = np.append(0, np.maximum(known[f"kinds_{c}"] - discount[c], 0)) / total[c]
-        p_word[c] = own + total[f"taken_{c}"] / total[c] * np.where(shared > 0, shared, 1.0)
-        unigram += sign * np.log(p_word[c])
-    unigram[0] = 0.0
-
-    # What is left for unseen pairs is shared: a phrase that copies repeat in one
-    # class must not make every other use of its words look like the other class.
-    seen = seen[seen["v"].isin(words) & seen["w"].isin(words)]
-    v, w = (seen[x].map(words).to_numpy(np.int64) for x in "vw")
-    first = after.loc[seen["v"]]
-    left_over = ((first["taken_toxic"] + first["taken_ordinary"]) / (first["toxic"] + first["ordinary"])).to_numpy(float)
-    ratio = np.zeros(len(seen))
-    for c, sign in zip(classes, (1, -1)):
-        own = np.maximum(seen[c].to_numpy(float) - discount[c], 0) / np.maximum(first[c].to_numpy(float), 1)
-        ratio += sign * np.log(own + left_over * p_word[c][w])
-    key = v * (len(words) + 1) + w
-    order = np.argsort(key)
-    model = ToxicityModel(words, unigram, key[order], ratio[order])
+    entries = _entries(stored(_count_pairs(rows.where(~held)), "toxicity-pairs"))
+    if entries is None:
+        return ToxicityModel()
+    entries = stored(entries, "toxicity-model")
+    passes = math.ceil(entries.count() / entries_per_pass)
+    model = ToxicityModel(entries.withColumn("pass", F.pmod(F.xxhash64("key"), F.lit(max(passes, 1)))), passes)
 
     curve = score_toxicity(rows.where(held), model, keep=["toxic"]).select("evidence", "toxic").toPandas()
     if curve["toxic"].nunique() == 2:
@@ -161,6 +179,54 @@ def fit_toxicity_model(labelled: DataFrame, curve_rows_per_class: int = 2_500, m
     return model
 
 
+def _look_up(text: str | None, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """What one pass of the model knows about each word of ``text``."""
+    ids = np.array([_word_id(""), *map(_word_id, _WORD.findall((text or "").lower()))], np.int64)
+    found = np.zeros(len(ids) - 1, np.float32)
+    for wanted in (ids[1:], ids[:-1] << 32 | ids[1:]):
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found += np.where(keys[at] == wanted, values[at], np.float32(0))
+    return found
+
+
+def _most_telling(ratios: np.ndarray) -> float:
+    """Largest mean log-likelihood ratio of a passage; 0 without a word."""
+    if not len(ratios):
+        return 0.0
+    n = min(WINDOW, len(ratios))
+    total = np.cumsum(np.append(0.0, ratios))
+    return float((total[n:] - total[:-n]).max() / n)
+
+
+def with_evidence(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """``docs``, rows and columns as they are, and the evidence of each ``text``
+    in a last column ``name``. No text moves between tasks."""
+    at, width = docs.columns.index("text"), len(docs.columns)
+    if not model.passes:
+        return docs.withColumn(name, F.lit(0.0))
+    for number in range(model.passes):
+        part = model.entries.where(F.col("pass") == number).select("key", "ratio").toArrow()
+        keys, values = part["key"].to_numpy(), part["ratio"].to_numpy()
+        order = np.argsort(keys)
+        sent = docs.sparkSession.sparkContext.broadcast((keys[order], values[order]))
+        last = number == model.passes - 1
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent, last=last) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ratios = [_look_up(text.as_py(), *sent.value) for text in batch.column(at)]
+                if batch.num_columns > width:
+                    ratios = [r + np.frombuffer(before.as_py(), np.float32) for r, before in zip(ratios, batch.column(width))]
+                new = pa.array([_most_telling(r) for r in ratios], pa.float64()) if last else pa.array([r.tobytes() for r in ratios], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:width], new], [*batch.schema.names[:width], name])
+
+        kept = docs.schema.fields[:width]
+        schema = type(docs.schema)(kept).add(name, "double" if last else "binary")
+        docs = docs.mapInArrow(run, schema)
+        if not last:
+            docs = stored(docs, "toxicity-pass")
+    return docs
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
     """``doc_id, score, evidence`` of every row of ``docs`` (``doc_id, text``).
 
@@ -168,16 +234,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     texts have no evidence and get the score that goes with none. Repeated rows
     come back repeated; other columns are ignored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     keep = keep or []
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            evidence = np.array([sent.value.evidence(text.as_py()) for text in batch.column(1)], float)
-            score = 1 / (1 + np.exp(-np.clip(sent.value.slope * evidence + sent.value.shift, -50, 50)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(score), pa.array(evidence), *batch.columns[2:]], ["doc_id", "score", "evidence", *keep]
-            )
-
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(F.col(c).cast("long") for c in keep))
-    return chosen.mapInArrow(run, ", ".join(["doc_id long, score double, evidence double", *(f"`{c}` long" for c in keep)]))
+    return with_evidence(chosen, model, "evidence").select("doc_id", model.score(F.col("evidence")).alias("score"), "evidence", *keep)
