@@ -112,7 +112,7 @@ def test_toxicity_equals_plain_kneser_ney(spark):
 
 def test_toxicity_model_in_several_passes(spark):
     rows = spark.range(2000).selectExpr("id as doc_id", "concat('a', id % 20, ' b', id % 30, ' c', id % 7, if(id % 2 = 1, ' grim', ' mild')) as text", "id % 2 as toxic")
-    whole, parts = toxicity.fit_toxicity_model(rows), toxicity.fit_toxicity_model(rows, entries_per_pass=20)
+    whole, parts = toxicity.fit_toxicity_model(rows), toxicity.fit_toxicity_model(rows, entries_per_pass=9)
     texts = ["a1 b2 c3 grim", "a1 b2 c3 mild", "", None, "a1 " * 5000]
     assert whole.passes == 1 and parts.passes > 2
     assert evidence(spark, parts, *texts) == pytest.approx(evidence(spark, whole, *texts), abs=1e-5)
