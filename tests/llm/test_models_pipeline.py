@@ -70,6 +70,7 @@ def kneser_ney(texts):
         seen[toxic].update(zip(padded, padded[1:], padded[2:]))
     count = [Counter((v, w) for _, v, w in s) for s in seen]
     kinds = [Counter(w for _, w in c) for c in count]
+    held = [Counter(w for _, _, w in s) for s in seen]
     after = [Counter() for _ in count]
     taken = Counter()
     for c, total in zip(count, after):
@@ -79,7 +80,7 @@ def kneser_ney(texts):
     pairs = [sum(k.values()) for k in kinds]
 
     def ratio(v, w):
-        shared, known = (kinds[0][w] + kinds[1][w]) / sum(pairs), lambda x: max(k[x] for k in kinds) > d
+        shared, known = (kinds[0][w] + kinds[1][w]) / sum(pairs), lambda x: max(h[x] for h in held) > d
         word = [max(k[w] - d, 0) / n + sum(min(x, d) for x in k.values()) / n * shared for k, n in zip(kinds, pairs)]
         if not known(w):
             return 0.0

@@ -127,19 +127,20 @@ def _entries(pairs: DataFrame) -> DataFrame | None:
     discount; null if a class has no text. What is rarer lives from the backoff
     and needs no entry."""
     above = F.greatest(*CLASSES) > DISCOUNT
-    # Of each word: different words before it, and contexts of all pairs it starts.
-    sides = F.explode(F.array(
-        F.struct(F.col("w").alias("word"), *(F.signum(c).cast("long").alias(f"kinds_{c}") for c in CLASSES), *(F.lit(0).cast("long").alias(c) for c in (*CLASSES, "taken"))),
-        F.struct(F.col("v").alias("word"), *(F.lit(0).cast("long").alias(f"kinds_{c}") for c in CLASSES), *CLASSES, sum(F.least(F.col(c), F.lit(DISCOUNT)) for c in CLASSES).alias("taken")),
-    ))
-    columns = [*(f"kinds_{c}" for c in CLASSES), *CLASSES, "taken"]
+    # Of each word: different words before it, contexts it is seen in, and
+    # contexts of all pairs it starts.
+    none = F.lit(0).cast("long")
+    counted = {f"kinds_{c}": F.signum(c).cast("long") for c in CLASSES} | {f"seen_{c}": F.col(c) for c in CLASSES}
+    started = {c: F.col(c) for c in CLASSES} | {"taken": sum(F.least(F.col(c), F.lit(DISCOUNT)) for c in CLASSES)}
+    columns = [*counted, *started]
+    sides = F.explode(F.array(*(F.struct(F.col(word).alias("word"), *(side.get(c, none).alias(c) for c in columns)) for word, side in (("w", counted), ("v", started)))))
     words = stored(pairs.select(sides.alias("s")).select("s.*").groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)), "toxicity-words")
     total = words.agg(*(F.sum(f"kinds_{c}").alias(c) for c in CLASSES), *(F.sum(F.least(F.col(f"kinds_{c}"), F.lit(DISCOUNT))).alias(f"taken_{c}") for c in CLASSES)).first()
     if not total.toxic or not total.ordinary:
         return None
     shared = (F.col("kinds_toxic") + F.col("kinds_ordinary")) / (total.toxic + total.ordinary)
     own = {c: F.greatest(F.col(f"kinds_{c}") - DISCOUNT, F.lit(0)) / total[c] + shared * (total[f"taken_{c}"] / total[c]) for c in CLASSES}
-    known = words.where(F.greatest("kinds_toxic", "kinds_ordinary") > DISCOUNT)
+    known = words.where(F.greatest("seen_toxic", "seen_ordinary") > DISCOUNT)
     second = known.select(F.col("word").alias("w"), *(own[c].alias(f"p_{c}") for c in CLASSES))
     # What is left for unseen pairs is shared: a phrase that copies repeat in one
     # class must not make every other use of its words look like the other class.
