@@ -8,6 +8,8 @@ from compare import diff, duck, rows_of_spark, rows_of_sql
 from tillroll.plans import (
     basket_jobs,
     basket_sql,
+    customer_jobs,
+    customer_sql,
     mining_jobs,
     mining_sql,
     quality_jobs,
@@ -66,6 +68,8 @@ CASES = [
     (quality_jobs.validate_category_tree, quality_sql.VALIDATE_CATEGORY_TREE_SQL),
     (quality_jobs.taxonomy_ancestor_closure, quality_sql.TAXONOMY_ANCESTOR_CLOSURE_SQL),
     (status_jobs.current_order_status, status_sql.CURRENT_ORDER_STATUS_SQL),
+    (status_jobs.category_revenue, status_sql.CATEGORY_REVENUE_SQL),
+    (customer_jobs.customer_cohort_retention, customer_sql.CUSTOMER_COHORT_RETENTION_SQL),
     (status_jobs.refund_maturity_curve, status_sql.REFUND_MATURITY_CURVE_SQL),
     (status_jobs.order_status_history, status_sql.ORDER_STATUS_HISTORY_SQL),
     (status_jobs.refund_itemsets_current_status, status_sql.REFUND_ITEMSETS_CURRENT_STATUS_SQL),

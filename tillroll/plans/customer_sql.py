@@ -24,4 +24,17 @@ ranked AS (
 SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, common_orders, common_orders / sqrt(own * other) AS similarity
 FROM ranked WHERE rank <= 10"""
 
-SQL = {"also_bought_products": ALSO_BOUGHT_PRODUCTS_SQL}
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (
+    SELECT DISTINCT customer_id, year(order_ts) * 4 + quarter(order_ts) - 1 AS q
+    FROM shop_orders WHERE customer_id IS NOT NULL AND order_ts >= TIMESTAMP '2000-01-01'
+),
+won AS (SELECT customer_id, min(q) AS c FROM o GROUP BY customer_id),
+sizes AS (SELECT c, count(*) AS customers FROM won GROUP BY c),
+grid AS (SELECT c, customers, unnest(range(c, (SELECT max(q) FROM o) + 1)) AS q FROM sizes)
+SELECT (c // 4) || 'Q' || (c % 4 + 1) AS cohort, CAST(g.q - c AS INTEGER) AS quarters_since, customers,
+       count(o.customer_id) AS active, count(o.customer_id) / customers AS retention
+FROM grid g LEFT JOIN (SELECT won.c, o.* FROM o JOIN won USING (customer_id)) o USING (c, q)
+GROUP BY c, g.q, customers"""
+
+SQL = {"also_bought_products": ALSO_BOUGHT_PRODUCTS_SQL, "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL}

@@ -8,16 +8,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import is_valid_order_ts, year_quarter
+from tillroll.functions.calendar import is_valid_order_ts, year_month, year_quarter
 from tillroll.functions.text import frozenset_style
-from tillroll.operators.baskets import is_refund, status_baskets
+from tillroll.operators.baskets import REFUND_STATUSES, is_refund, status_baskets
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.lines import distinct_orders, order_categories
+from tillroll.operators.revenue import payment_shares
 from tillroll.operators.status import current_status, distinct_events, status_history
 from tillroll.plans.common import tables
 from tillroll.plans.mining_jobs import REFUND_MIN_SUPPORT
 from tillroll.session import scratch_path
 
+PAID, PARTLY_REFUNDED = "已支付", REFUND_STATUSES[1]
+
 
 def current_status_of(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
@@ -82,3 +85,18 @@ def refund_maturity_curve(spark: SparkSession, data_dir: str, ages: tuple[int, .
         F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("refunded_at") <= F.col("due"), 1)).alias("refunded")
     )
     return counts.withColumn("refund_rate", F.col("refunded") / F.col("orders"))
+
+
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money taken per leaf category and month of order.
+
+    Counts orders that are paid by their current status as ``revenue``, and partly
+    refunded ones, before the refund, as ``partly_refunded``.
+    """
+    t = tables(spark, data_dir)
+    orders = distinct_orders(t.shop_orders.where(is_valid_order_ts("order_ts")), ["order_ts", "pay_amount", "payment_status"])
+    now = current_status(orders, distinct_events(t.status_updates)).where(F.col("status").isin(PAID, PARTLY_REFUNDED))
+    taken = orders.join(now.select("order_id", "status"), "order_id").select("order_id", year_month("order_ts").alias("year_month"), "pay_amount", "status")
+    shares = payment_shares(taken, t.order_lines, t.products, t.category_tree)
+    sums = [F.sum(F.when(F.col("status") == status, F.col("share")).otherwise(0.0)).alias(name) for status, name in ((PAID, "revenue"), (PARTLY_REFUNDED, "partly_refunded"))]
+    return shares.groupBy("leaf", "year_month").agg(*sums)

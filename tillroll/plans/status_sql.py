@@ -63,7 +63,32 @@ SELECT year(order_ts) || 'Q' || quarter(order_ts) AS year_quarter, age_days, cou
        count(*) FILTER (refunded) AS refunded, count(*) FILTER (refunded) / count(*) AS refund_rate
 FROM judged GROUP BY ALL"""
 
+CATEGORY_REVENUE_SQL = f"""
+WITH {_EVENTS},
+taken AS (
+    SELECT DISTINCT o.order_id, strftime(o.order_ts, '%Y-%m') AS year_month, o.pay_amount, c.status
+    FROM shop_orders o JOIN cur c USING (order_id)
+    WHERE o.order_ts >= TIMESTAMP '2000-01-01' AND c.status IN ('已支付', '部分退款')
+),
+line AS (
+    SELECT DISTINCT l.order_id, l.line_no, leaf.category_name AS leaf, l.quantity * l.unit_price AS worth
+    FROM order_lines l LEFT JOIN products p USING (product_id)
+    LEFT JOIN category_tree leaf ON leaf.category_id = p.category_id AND leaf.level = 2
+    WHERE l.quantity > 0
+),
+total AS (SELECT order_id, sum(worth) AS total FROM line GROUP BY order_id HAVING sum(worth) <> 0),
+share AS (
+    SELECT leaf, year_month, status, pay_amount * worth / total AS share
+    FROM taken JOIN total USING (order_id) JOIN line USING (order_id)
+    UNION ALL
+    SELECT NULL, year_month, status, pay_amount FROM taken WHERE order_id NOT IN (SELECT order_id FROM total)
+)
+SELECT leaf, year_month, coalesce(sum(share) FILTER (status = '已支付'), 0) AS revenue,
+       coalesce(sum(share) FILTER (status = '部分退款'), 0) AS partly_refunded
+FROM share GROUP BY leaf, year_month"""
+
 SQL = {
+    "category_revenue": CATEGORY_REVENUE_SQL,
     "refund_maturity_curve": REFUND_MATURITY_CURVE_SQL,
     "current_order_status": CURRENT_ORDER_STATUS_SQL,
     "order_status_history": ORDER_STATUS_HISTORY_SQL,
