@@ -8,10 +8,13 @@ from tillroll.llm import licenses, merkle
 
 def plain_scan(text, threshold):
     passages, tokens = [], licenses.words(text)
-    known = {w for _, t in licenses.TEMPLATES for w in licenses.words(t)}
+    known = {w for _, t, _ in licenses.TEMPLATES for w in licenses.words(t)}
     tokens = [w if w in known else None for w in tokens]
     pairs = list(zip(tokens, tokens[1:]))
-    for name, template in licenses.TEMPLATES:
+    for name, template, needed in licenses.TEMPLATES:
+        needed = set(licenses.words(needed))
+        if not needed <= set(tokens):
+            continue
         want = licenses.words(template)
         want_pairs, n = set(zip(want, want[1:])), min(len(want), len(tokens))
         if len(want_pairs & set(pairs)) < threshold * len(want_pairs) / 2:
@@ -19,22 +22,22 @@ def plain_scan(text, threshold):
         for i in range(len(tokens) - n + 1):
             have = set(pairs[i : i + n - 1])
             common = len(have & want_pairs)
-            if have and 2 * common / (len(have) + len(want_pairs)) >= threshold:
+            if have and needed <= set(tokens[i : i + n]) and 2 * common / (len(have) + len(want_pairs)) >= threshold:
                 passages.append((-common, -2 * common / (len(have) + len(want_pairs)), i, name, n))
     best, used = {}, set()
     for _, score, i, name, n in sorted(passages):
         if used.isdisjoint(range(i, i + n)):
             used.update(range(i, i + n))
-            best[name] = max(best.get(name, 0), -score)
+            best |= {one: max(best.get(one, 0), -score) for one in name.split(" AND ")}
     return best
 
 
 def test_licenses_match_plain_scan(documents):
     rng = random.Random(4)
-    pool = [w for _, t in licenses.TEMPLATES for w in t.split()] + ["cat", "the", "of"]
+    pool = [w for _, t, _ in licenses.TEMPLATES for w in t.split()] + ["cat", "the", "of"]
     texts = [None, "", "MIT", "Foo. Licensed under the\nApache license version 2.0! Bar"]
     for _ in range(150):
-        _, template = rng.choice(licenses.TEMPLATES)
+        _, template, _ = rng.choice(licenses.TEMPLATES)
         noise = [" ".join(rng.choices(pool, k=rng.randint(0, 30))) for _ in range(2)]
         cut = template.split()[: rng.randint(2, 40)]
         texts.append(f"{noise[0]} {' '.join(cut)} {noise[1]}")
@@ -65,13 +68,34 @@ def test_usual_notices():
         "Released under the BSD 2-Clause License.": "BSD-2-Clause",
         "It is made available under the terms of the Eclipse Public License 2.0": "EPL-2.0",
         "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA-4.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\nCopyright (C) 2007 Free Software Foundation, Inc.": "GPL-3.0-only",
+        "Eclipse Public License - v 2.0\nTHE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE": "EPL-2.0",
     }
     assert {text: set(scanner.scan(text)) for text in notices} == {text: {name} for text, name in notices.items()}
     # Each notice is recognised as its own licence and no other.
-    wrong = {(name, text, *scanner.scan(text)) for name, text in licenses.TEMPLATES if set(scanner.scan(text)) != {name}}
+    wrong = {(name, text, *scanner.scan(text)) for name, text, _ in licenses.TEMPLATES if set(scanner.scan(text)) != set(name.split(" AND "))}
     assert not wrong
 
 
+def test_notices_of_two_licences():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, 0.8)
+    for text in ("Dual licensed under MIT and Apache 2.0", "either of Apache License, Version 2.0 or MIT license", "Licensed under the MIT license or the Apache License 2.0, as you like"):
+        assert set(scanner.scan(text)) == {"MIT", "Apache-2.0"}
+
+
+def test_no_licence_without_its_name():
+    """The ordinary words of a notice around something else are no notice."""
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES, 0.8)
+    assert not scanner.scan("She ran the shop under the terms of the lease")
+    for _, text, needed in licenses.TEMPLATES:
+        if needed:
+            naming = set(licenses.words(needed))
+            prose = " ".join("lease" if w in naming else w for w in licenses.words(text))
+            assert not scanner.scan(f"She ran the shop {prose} of her aunt"), prose
+
+
 def test_tree_locates_an_edit():
     rng = random.Random(6)
     text = "\n".join(" ".join(rng.choices(["one", "two", "third", "cats", "dog"], k=30)) for _ in range(60))

@@ -3,6 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import permutations, product
+import re
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """The wording of a notice. ``license`` joins several licences by ``AND``.
+
+    A passage without all words of ``needed`` is no such notice, however alike the
+    rest is: most words of a short notice are ordinary ones.
+    """
+
+    license: str
+    text: str
+    needed: str = ""
+
 
 #: Names by which short notices call a licence.
 NAMES: dict[str, tuple[str, ...]] = {
@@ -45,6 +61,28 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"),
     "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
 }
+#: Full texts by how they begin: title, and the version with its date.
+OPENINGS = {
+    "GPL-2.0-only": ("GNU General Public License", "Version 2, June 1991"),
+    "GPL-3.0-only": ("GNU General Public License", "Version 3, 29 June 2007"),
+    "LGPL-2.1-only": ("GNU Lesser General Public License", "Version 2.1, February 1999"),
+    "LGPL-3.0-only": ("GNU Lesser General Public License", "Version 3, 29 June 2007"),
+    "AGPL-3.0-only": ("GNU Affero General Public License", "Version 3, 19 November 2007"),
+    "Apache-2.0": ("Apache License", "Version 2.0, January 2004"),
+    "EPL-1.0": ("Eclipse Public License", "v 1.0 The accompanying program is provided under the terms of this Eclipse Public License"),
+    "EPL-2.0": ("Eclipse Public License", "v 2.0 The accompanying program is provided under the terms of this Eclipse Public License"),
+}
+#: Licences that projects offer side by side, as such notices call them.
+SIDE_BY_SIDE = {
+    "MIT": ("MIT", "MIT License"),
+    "Apache-2.0": ("Apache 2.0", "Apache License, Version 2.0", "Apache License 2.0"),
+    "BSD-3-Clause": ("BSD 3-Clause", "BSD 3-Clause License"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License 2.0"),
+    "GPL-2.0-only": ("GPLv2", "GNU General Public License v2"),
+    "GPL-3.0-only": ("GPLv3", "GNU General Public License v3"),
+}
+#: Words of a name that a notice can do without.
+OPTIONAL = {"license", "licence", "the", "version"}
 LEADS = ("This work is licensed under", "Licensed under", "Released under", "Distributed under", "Available under", "under", "under the terms of")
 
 _BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
@@ -98,23 +136,36 @@ def _names() -> Iterator[tuple[str, str]]:
             yield spdx, f"CC {short} {version}"
             for title in titles:
                 yield from ((spdx, f"Creative Commons {title} {version}{end}") for end in dict.fromkeys(("", " License", f"{place} License")))
+                yield spdx, f"Creative Commons {title} License {version}"
+
+
+def _needed(name: str) -> str:
+    return " ".join(w for w in re.findall(r"[^\W_]+", name.lower()) if w not in OPTIONAL)
 
 
-def _notices() -> Iterator[tuple[str, str]]:
-    yield from FULL
+def _notices() -> Iterator[Template]:
+    yield from (Template(*notice) for notice in FULL)
+    for spdx, (title, version) in OPENINGS.items():
+        number = re.search(r"\d(\.\d)?", version)[0]
+        yield Template(spdx, f"{title} {version}", _needed(f"{title} {number}"))
     for short, (kind, versions) in GNU.items():
         for full in versions:
             version, what = full.removesuffix(".0"), "library" if short == "LGPL" else "program"
             start = f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License"
             by = "as published by the Free Software Foundation"
-            yield f"{short}-{full}-or-later", f"{start} {by}, either version {version} of the License, or (at your option) any later version."
-            yield f"{short}-{full}-only", f"{start} {by}, version {version} of the License."
-            yield f"{short}-{full}-only", f"{start} version {version} {by}."
+            yield Template(f"{short}-{full}-or-later", f"{start} {by}, either version {version} of the License, or (at your option) any later version.", f"{kind} {version}")
+            yield Template(f"{short}-{full}-only", f"{start} {by}, version {version} of the License.", f"{kind} {version}")
+            yield Template(f"{short}-{full}-only", f"{start} version {version} {by}.", f"{kind} {version}")
     for spdx, name in _names():
         article = "" if name.startswith(("CC", "GPL", "LGPL", "AGPL", "EUPL", "MPL", "CDDL")) else "a " if name.startswith("Creative") else "the "
-        yield from ((spdx, f"{lead} {a}{name}.") for lead in LEADS for a in dict.fromkeys((article, "the ")))
+        yield from (Template(spdx, f"{lead} {a}{name}.", _needed(name)) for lead in LEADS for a in dict.fromkeys((article, "the ")))
+        if name.startswith("Creative Commons"):  # a title nobody writes by chance
+            yield Template(spdx, name, _needed(name))
     for spdx in dict.fromkeys(spdx for spdx, _ in _names()):
-        yield spdx, f"SPDX-License-Identifier: {spdx}"
+        yield Template(spdx, f"SPDX-License-Identifier: {spdx}", _needed(spdx))
+    for (one, names), (other, others) in permutations(SIDE_BY_SIDE.items(), 2):
+        for lead, word, the in product(("licensed under", "either of"), ("and", "or"), ("", "the ")):
+            yield from (Template(f"{one} AND {other}", f"{lead} {the}{a} {word} {the}{b}", _needed(f"{a} {b}")) for a in names for b in others)
 
 
-TEMPLATES: tuple[tuple[str, str], ...] = tuple(dict.fromkeys(_notices()))
+TEMPLATES: tuple[Template, ...] = tuple(dict.fromkeys(_notices()))

@@ -6,6 +6,9 @@ two sets of word bigrams. Templates are ruled out early by size: two sets can
 only reach a coefficient if neither is much smaller than the other, and a
 passage only if it holds enough of the template's bigrams.
 
+Ordinary prose shares most bigrams of a short notice, so a passage must also hold
+the words that name the licence.
+
 Notices of different licences can differ by one word. Of overlapping passages
 only the one that shares most bigrams with its template counts, and of equals
 the one with the higher score.
@@ -21,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.license_texts import TEMPLATES
+from tillroll.llm.license_texts import TEMPLATES, Template
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -34,19 +37,19 @@ def words(text: str | None) -> list[str]:
 class LicenseScanner:
     """Finds the best passage for each licence of a template list."""
 
-    def __init__(self, templates: Iterable[tuple[str, str]], threshold: float):
+    def __init__(self, templates: Iterable[Template], threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be over 0 and at most 1")
         self.threshold = threshold
         self.number: dict[str, int] = {}
         self.templates = []
-        for name, text in templates:
+        for name, text, needed in templates:
             ids = [self.number.setdefault(w, len(self.number) + 1) for w in words(text)]
             if len(ids) < 2:
                 raise ValueError(f"the template of {name} has fewer than two words")
-            self.templates.append((name, len(ids), ids))
+            self.templates.append((name, len(ids), ids, {self.number.setdefault(w, len(self.number) + 1) for w in words(needed)}))
         n = self.base = len(self.number) + 1
-        self.templates = [(name, size, {a * n + b for a, b in zip(ids, ids[1:])}) for name, size, ids in self.templates]
+        self.templates = [(name, size, {a * n + b for a, b in zip(ids, ids[1:])}, needed) for name, size, ids, needed in self.templates]
         self.sizes = np.array([len(t[2]) for t in self.templates])
         self.known = np.array(sorted(set().union(*(t[2] for t in self.templates))), np.int64)
         self.member = np.array([[k in t[2] for k in self.known] + [False] for t in self.templates])
@@ -66,8 +69,11 @@ class LicenseScanner:
         # 2 * common / (passage + template) >= threshold, common <= passage
         needed = self.sizes * self.threshold / (2 - self.threshold) - 1e-9
         held = self.member[:, np.unique(at)].sum(axis=1)
+        present = set(ids.tolist())
         for t in np.flatnonzero(held >= needed):
-            name, size, bigrams = self.templates[t]
+            name, size, bigrams, naming = self.templates[t]
+            if not naming <= present:
+                continue
             width = min(size - 1, len(pairs))
             hits = np.cumsum(np.append(0, self.member[t][at]))
             # A passage with repeated bigrams has a smaller set, so this only rules out.
@@ -75,15 +81,16 @@ class LicenseScanner:
                 rest = self._distinct(ids, start, width)
                 common = len(rest & bigrams)
                 score = 2 * common / (len(rest) + len(bigrams))
-                if score >= self.threshold:
+                if score >= self.threshold and naming.issubset(ids[start : start + width + 1].tolist()):
                     passages.append((-common, -score, start, name, width + 1))
         found: dict[str, tuple[float, int, int]] = {}
         taken = np.zeros(len(ids), bool)
         for _, score, start, name, n in sorted(passages):
             if not taken[start : start + n].any():
                 taken[start : start + n] = True
-                if -score > found.get(name, (0,))[0]:
-                    found[name] = (-score, start, n)
+                for license in name.split(" AND "):
+                    if -score > found.get(license, (0,))[0]:
+                        found[license] = (-score, start, n)
         return found
 
     def _distinct(self, ids: np.ndarray, start: int, width: int) -> set[int]:
@@ -92,11 +99,12 @@ class LicenseScanner:
         return set((part[:-1] * self.base + part[1:]).tolist())
 
 
-def scan_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Iterable[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Licence notices in every whole text of ``docs`` (``doc_id, text``).
 
     Returns a row for each document and licence with a passage that reaches
-    ``threshold``: ``doc_id, license, score, passage`` (its normalised words).
+    ``threshold``: ``doc_id, license, score, passage`` (its normalised words). A
+    notice that offers two licences gives a row for each.
     Overlapping passages count for one licence only, the one that fits best. Of
     equally good passages the first is reported. Null, empty and one-word
     texts have none. Repeated rows give repeated results; other columns are
