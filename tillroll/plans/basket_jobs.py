@@ -18,6 +18,8 @@ from tillroll.operators.baskets import (
     payment_baskets as build_payment_baskets,
     status_baskets,
 )
+from tillroll.operators.joins import spread_by
+from tillroll.operators.lines import counted_lines
 from tillroll.plans.common import lines_of, orders_of, tables
 from tillroll.session import stored
 
@@ -30,10 +32,12 @@ def order_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per leaf: distinct orders, counted lines and units over the whole history.
 
-    Lines are first folded per (order, leaf) inside their ``order_id``
-    partition, then per leaf with a map-side partial aggregate.
+    Lines are shuffled once, by ``order_id``. Copies are dropped, headers joined and
+    lines folded per (order, leaf) inside that partition; then they are folded
+    per leaf with a map-side partial aggregate.
     """
-    lines = lines_of(tables(spark, data_dir))
+    t = tables(spark, data_dir)
+    lines = counted_lines(spread_by(t.order_lines, "order_id"), t.shop_orders, t.products, t.category_tree)
     per_order = lines.groupBy("order_id", "leaf").agg(
         F.min("parent").alias("parent"), F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
     )
