@@ -4,7 +4,7 @@
 import pytest
 
 from tillroll.plans import basket_jobs
-from tillroll.plans.common import tables
+from tillroll.plans.common import orders_of, tables
 
 
 @pytest.fixture()
@@ -21,5 +21,10 @@ def _dealt_by_number(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM")
 
 
+def test_orders_stay_in_all_partitions(spark, sf001, no_broadcast):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert orders_of(tables(spark, sf001), ["order_ts"]).rdd.getNumPartitions() == parts
+
+
 def test_lines_are_dealt_out_by_order(spark, sf001):
     assert _dealt_by_number(basket_jobs.category_order_counts(spark, sf001)) == 1

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import is_valid_order_ts
-from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.operators.joins import broadcast_if_bounded, spread_by
 
 
 def explode_order_items(orders: DataFrame, items_col: str = "items", id_col: str = "order_id") -> DataFrame:
@@ -115,7 +115,7 @@ def order_categories(
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set(F.struct("leaf", "parent"))).alias("cats"))
     )
-    return per_order.join(headers, "order_id").select(
+    return per_order.join(spread_by(headers, "order_id"), "order_id").select(
         "order_id", "cats", *[c for c in order_columns if c != "order_id"]
     )
 
