@@ -1,10 +1,13 @@
 """What one task holds, and how much work is done, on tables with many rows."""
 
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import basket_jobs
 from tillroll.plans.common import orders_of, tables
+from tillroll.streaming.tables import KeyedTable
 
 
 @pytest.fixture()
@@ -28,3 +31,12 @@ def test_orders_stay_in_all_partitions(spark, sf001, no_broadcast):
 
 def test_lines_are_dealt_out_by_order(spark, sf001):
     assert _dealt_by_number(basket_jobs.category_order_counts(spark, sf001)) == 1
+
+
+def test_keyed_table_is_read_in_all_partitions(spark, workdir):
+    table = KeyedTable(spark, os.path.join(workdir, "keyed"), "id")
+    table.merge(spark.range(100).select("id", F.lit("old").alias("v")), 0)
+    table.merge(spark.range(10).select("id", F.lit("new").alias("v")).union(spark.sql("select null, 'no key'")), 1)
+    rows = table.read()
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r["id"]: r["v"] for r in rows.collect()} == {i: "new" if i < 10 else "old" for i in range(100)}

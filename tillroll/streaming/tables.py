@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import spread_by
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -86,8 +88,11 @@ class KeyedTable:
                 raise FileNotFoundError(f"no completed version under {self.root}")
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.option("basePath", self.root).parquet(*[os.path.join(self.root, f"version={v}") for v in versions])
-        latest = rows.groupBy(self.key).agg(F.max("version").alias("version"))
-        return rows.join(latest, [self.key, "version"], "left_semi").drop("version")
+        # Files of very different sizes are read by few tasks: rows are dealt out by
+        # key before anything is kept in memory per key.
+        rows = spread_by(rows.where(F.col(self.key).isNotNull()), self.key)
+        latest = F.max("version").over(Window.partitionBy(self.key))
+        return rows.withColumn("_latest", latest).where("version = _latest").drop("version", "_latest")
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
         """Stored rows whose key is in ``keys``; None if nothing is stored."""
