@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.plans import basket_jobs
+from tillroll.plans import basket_jobs, quality_jobs
 from tillroll.plans.common import orders_of, tables
 from tillroll.streaming.tables import KeyedTable
 
@@ -26,13 +26,18 @@ def _dealt_by_number(df) -> int:
 
 def test_orders_stay_in_all_partitions(spark, sf001, no_broadcast):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert orders_of(tables(spark, sf001), ["order_ts"]).rdd.getNumPartitions() == parts
+    for columns in ([], ["order_ts"]):
+        assert orders_of(tables(spark, sf001), columns).rdd.getNumPartitions() == parts
 
 
 def test_lines_are_dealt_out_by_order(spark, sf001):
     assert _dealt_by_number(basket_jobs.category_order_counts(spark, sf001)) == 1
 
 
+def test_quality_checks_deal_out_each_large_table(spark, sf001):
+    assert _dealt_by_number(quality_jobs.data_quality_summary(spark, sf001)) == 3
+
+
 def test_keyed_table_is_read_in_all_partitions(spark, workdir):
     table = KeyedTable(spark, os.path.join(workdir, "keyed"), "id")
     table.merge(spark.range(100).select("id", F.lit("old").alias("v")), 0)

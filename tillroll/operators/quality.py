@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import EARLIEST_VALID_TS
 from tillroll.functions.text import clean_method
-from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.operators.joins import broadcast_if_bounded, spread_by
 
 # The five statuses an order header may carry: paid, pending, cancelled,
 # refunded, partly refunded.
@@ -120,11 +120,12 @@ def data_quality_counts(
 
     ``duplicate_copy`` counts rows beyond the first of each group of copies;
     copies are identified by the key that the export guarantees identical
-    rows for (order_id; order_id and line_no; update_id).
+    rows for (order_id; order_id and line_no; update_id). Each table is shuffled by
+    ``order_id`` first, for the join with the known orders and the count of copies.
     """
     order_ids = shop_orders.select("order_id").distinct().withColumn("_known_order", F.lit(True))
     pm = F.col("payment_method")
-    o = shop_orders.agg(
+    o = spread_by(shop_orders, "order_id").agg(
         F.count(F.lit(1)).alias("rows_total"),
         (F.count(F.lit(1)) - F.count_distinct("order_id")).alias("duplicate_copy"),
         F.count_if(F.col("order_ts").isNull()).alias("missing_order_ts"),
@@ -134,17 +135,18 @@ def data_quality_counts(
         F.count_if(F.col("payment_status").isNull()).alias("missing_status"),
     )
     known_products = broadcast_if_bounded(products.select("product_id").distinct().withColumn("_known_product", F.lit(True)))
-    lines = order_lines.join(order_ids, "order_id", "left").join(known_products, "product_id", "left")
-    line_keys = F.struct("order_id", "line_no")
-    ln = lines.agg(
+    lines = spread_by(order_lines, "order_id").join(order_ids, "order_id", "left").join(known_products, "product_id", "left")
+    # Copies are counted where their order is; only sums leave the task.
+    per_line = lines.groupBy("order_id", "line_no").agg(
         F.count(F.lit(1)).alias("rows_total"),
-        (F.count(F.lit(1)) - F.count_distinct(line_keys)).alias("duplicate_copy"),
+        (F.count(F.lit(1)) - 1).alias("duplicate_copy"),
         F.count_if(F.col("_known_order").isNull()).alias("unknown_order"),
         F.count_if(F.col("product_id").isNull()).alias("missing_product"),
         F.count_if(F.col("product_id").isNotNull() & F.col("_known_product").isNull()).alias("unknown_product"),
         F.count_if(F.col("quantity") <= 0).alias("bad_quantity"),
     )
-    upd = status_updates.join(order_ids, "order_id", "left")
+    ln = per_line.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_line.columns if c not in ("order_id", "line_no")])
+    upd = spread_by(status_updates, "order_id").join(order_ids, "order_id", "left")
     late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 DAY")
     up = upd.agg(
         F.count(F.lit(1)).alias("rows_total"),
