@@ -1,10 +1,12 @@
 """What one task holds, and how much work is done, on tables with many rows."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import itemsets
 from tillroll.plans import basket_jobs, quality_jobs
 from tillroll.plans.common import orders_of, tables
 from tillroll.streaming.tables import KeyedTable
@@ -45,3 +47,22 @@ def test_keyed_table_is_read_in_all_partitions(spark, workdir):
     rows = table.read()
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {r["id"]: r["v"] for r in rows.collect()} == {i: "new" if i < 10 else "old" for i in range(100)}
+
+
+def test_equal_baskets_are_mined_together(spark, monkeypatch):
+    # Made-up baskets: a few kinds, some of them far more often than others.
+    kinds = [(["a", "b", "c"], 3_001), (["a", "b"], 2_000), (["c"], 4_500), (["b", "d"], 95), (["a", "d"], 4), ([], 400)]
+    baskets = spark.createDataFrame(kinds, "items array<string>, n int").select("items", F.explode(F.sequence(F.lit(1), "n"))).select("items")
+    mined = []
+
+    def spy(**settings):
+        growth = fp_growth(**settings)
+        return SimpleNamespace(fit=lambda rows: mined.append(rows.count()) or growth.fit(rows))
+
+    fp_growth = itemsets.FPGrowth
+    monkeypatch.setattr(itemsets, "FPGrowth", spy)
+    for min_support, least in [("0.0099", 99), ("0.00991", 100), ("0.3", 3_000), ("0.5001", 5_001), ("0.0004", 4)]:
+        found = {(tuple(r["items"]), r["freq"], r["n_baskets"]) for r in itemsets.frequent_itemsets(baskets, min_support).collect()}
+        counted = itemsets.itemset_counts(baskets, (1, 2, 3)).where(F.col("freq") >= least).collect()
+        assert found == {(tuple(r["items"]), r["freq"], 10_000) for r in counted}, min_support
+    assert max(mined) <= 12 * len(kinds)

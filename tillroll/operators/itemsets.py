@@ -11,10 +11,10 @@ Thresholds are exact: ``freq * q >= p * N`` for ``min_support = p/q``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,11 @@ from tillroll.session import stored
 
 # Groups mined at the same time.
 PARALLEL_GROUPS = 4
+# Baskets whose trees one task builds, once every core has a task.
+BASKETS_PER_TASK = 500_000
+# Rows mined for each different basket, about; with fewer, more sets are found
+# that the exact count then drops.
+ROWS_PER_KIND = 10
 
 
 def basket_totals(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -106,28 +111,43 @@ def _short_itemsets(baskets: DataFrame, min_support: float | str, g: Sequence[st
     )
 
 
-def _fpgrowth_itemsets(baskets: DataFrame, min_support: float | str, items_col: str = "items") -> DataFrame:
+def _fpgrowth_itemsets(
+    baskets: DataFrame, min_support: float | str, items_col: str = "items", rows_per_kind: int = ROWS_PER_KIND
+) -> DataFrame:
     """Parallel FP-growth (Li et al., 2008) with an exact threshold.
 
     FP-growth keeps a set when ``freq >= ceil(minSupport * N)``; the exact
     smallest count is computed in integers and passed as ``(count - 0.5) / N``
-    so no rounding of ``min_support * N`` can move the cut. Conditional
-    transactions are grouped by item partition and combined into FP-trees on
-    the map side, so a token held by a large share of baskets collapses to one
-    tree node per task before the shuffle.
+    so no rounding of ``min_support * N`` can move the cut.
+
+    Many orders hold the same few tokens. Where there are more than
+    ``rows_per_kind`` baskets for each different one, FP-growth gets one row for
+    every ``share`` equal baskets, rounded up. No frequent set can fall below the
+    threshold that way, and the sets found are then counted exactly over the
+    different baskets and their numbers.
     """
     spark = baskets.sparkSession
-    b = baskets.select(F.array_distinct(F.col(items_col)).alias("items")).persist(StorageLevel.MEMORY_AND_DISK)
-    n = b.count()
-    if n == 0:
-        b.unpersist()
+    items = F.array_sort(F.array_distinct(F.col(items_col))).alias("items")
+    kinds = stored(baskets.select(items).groupBy("items").agg(F.count(F.lit(1)).alias("n")), "basket-kinds")
+    sizes = kinds.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
+    n = sizes["n"]
+    if not n:
         return spark.createDataFrame([], _result_schema(baskets, []))
     need = max(min_count(n, min_support), 1)
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n, numPartitions=b.rdd.getNumPartitions()).fit(b)
+    share = max(1, n // (rows_per_kind * sizes["kinds"]))
+    copies = F.ceil(F.col("n") / share).cast("long")
+    mined = kinds.agg(F.sum(copies)).first()[0]
+    cores = spark.sparkContext.defaultParallelism
+    # Few large tasks: each writes its own copy of the common branches of the trees.
+    rows = kinds.select("items", F.explode(F.sequence(F.lit(1).cast("long"), copies))).select("items")
+    rows = rows.repartition(max(cores, math.ceil(mined / BASKETS_PER_TASK)))
+    model = FPGrowth(itemsCol="items", minSupport=(-(-need // share) - 0.5) / mined, numPartitions=cores).fit(rows)
     # Mined once and written: rules and reports read the sets several times.
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
     sets = stored(sets, "itemsets")
-    b.unpersist()
+    if share > 1:
+        held = sets_in_baskets(kinds, sets, id_col="n").groupBy(F.col("set").alias("items")).agg(F.sum("n").alias("freq"))
+        sets = stored(held.where(F.col("freq") >= need), "itemsets")
     return sets.select(
         "items",
         F.size("items").alias("size"),

@@ -105,7 +105,7 @@ def order_categories(
     lines of other orders are dropped before anything is aggregated.
     """
     orders = shop_orders if orders_filter is None else shop_orders.where(orders_filter)
-    headers = distinct_orders(orders, order_columns)
+    headers = distinct_orders(spread_by(orders, "order_id"), order_columns)
     dims = broadcast_if_bounded(product_categories(products, category_tree).select("product_id", "leaf", "parent"))
     lines = order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull()).select("order_id", "product_id")
     if selective or orders_filter is not None:
@@ -115,7 +115,7 @@ def order_categories(
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set(F.struct("leaf", "parent"))).alias("cats"))
     )
-    return per_order.join(spread_by(headers, "order_id"), "order_id").select(
+    return per_order.join(headers, "order_id").select(
         "order_id", "cats", *[c for c in order_columns if c != "order_id"]
     )
 
