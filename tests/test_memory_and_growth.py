@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import itemsets
+from tillroll.operators.models import alike_examples
 from tillroll.plans import basket_jobs, quality_jobs
 from tillroll.plans.common import orders_of, tables
 from tillroll.streaming.tables import KeyedTable
@@ -66,3 +67,13 @@ def test_equal_baskets_are_mined_together(spark, monkeypatch):
         counted = itemsets.itemset_counts(baskets, (1, 2, 3)).where(F.col("freq") >= least).collect()
         assert found == {(tuple(r["items"]), r["freq"], 10_000) for r in counted}, min_support
     assert max(mined) <= 12 * len(kinds)
+
+
+def test_equal_examples_are_learned_from_once(spark):
+    same = spark.range(3_000).select(
+        F.col("id").alias("order_id"), F.array(F.lit("leaf")).alias("items"), F.array(F.lit("parent")).alias("parents"),
+        F.lit("card").alias("method"), F.lit("web").alias("channel"), (F.col("id") % 2).cast("double").alias("label"),
+    )
+    rows = alike_examples(same, folds=3, seed=11).collect()
+    assert len(rows) == 6 and {r["fold"] for r in rows} == {0, 1, 2}
+    assert sum(r["weight"] for r in rows) == 3_000

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import quarter_index, quarter_label
+from tillroll.session import stored
 
 # z-value of a central 80% interval of a normal distribution.
 Z80 = 1.2815515655446004
@@ -166,12 +167,24 @@ FEATURE_SETS = [
 ]
 
 
+def alike_examples(examples: DataFrame, folds: int, seed: int) -> DataFrame:
+    """Equal training rows once each, with their number as ``weight``.
+
+    Features and label are few categories each, so most orders look like many
+    others. ``fold`` (0 .. ``folds`` - 1) follows from the order id, and rows of
+    different folds stay apart.
+    """
+    fold = F.pmod(F.xxhash64("order_id", F.lit(seed)), F.lit(folds)).cast("int").alias("fold")
+    rows = examples.select("items", "parents", "method", "channel", "label", fold)
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def refund_risk_pipeline(reg_param: float = 0.2) -> tuple[Pipeline, VectorAssembler, LogisticRegression]:
     """Binary basket features (leaves, and the parents the leaves belong to),
     one-hot payment method and channel, and a regularised logistic
     regression."""
     assembler = VectorAssembler(inputCols=FEATURE_SETS[0], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=100)
     pipe = Pipeline(
         stages=[
             CountVectorizer(inputCol="items", outputCol="leaf_vec", binary=True, minDF=1.0),
@@ -187,7 +200,9 @@ def refund_risk_pipeline(reg_param: float = 0.2) -> tuple[Pipeline, VectorAssemb
 
 def train_refund_model(examples: DataFrame, folds: int = 3, seed: int = 11) -> PipelineModel:
     """Fit on the rows outside the holdout, choosing the feature set and the
-    regularisation by k-fold cross-validated ROC area on those rows only."""
+    regularisation by k-fold cross-validated ROC area on those rows only.
+
+    Equal rows are learned from as one weighted row, which gives the same model."""
     pipe, assembler, lr = refund_risk_pipeline()
     grid = (
         ParamGridBuilder()
@@ -198,12 +213,13 @@ def train_refund_model(examples: DataFrame, folds: int = 3, seed: int = 11) -> P
     cv = CrossValidator(
         estimator=pipe,
         estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+        evaluator=BinaryClassificationEvaluator(labelCol="label", weightCol="weight", metricName="areaUnderROC"),
         numFolds=folds,
-        seed=seed,
+        foldCol="fold",
         parallelism=4,
     )
-    return cv.fit(examples.where(~F.col("in_holdout"))).bestModel
+    alike = alike_examples(examples.where(~F.col("in_holdout")), folds, seed)
+    return cv.fit(stored(alike, "alike-examples")).bestModel
 
 
 def score_refund_model(model: PipelineModel, examples: DataFrame) -> DataFrame:
