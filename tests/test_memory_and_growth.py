@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import itemsets
+from tillroll.operators import itemsets, joins, lines as lines_module
 from tillroll.operators.models import alike_examples
 from tillroll.plans import basket_jobs, quality_jobs
 from tillroll.plans.common import orders_of, tables
@@ -33,6 +33,31 @@ def test_orders_stay_in_all_partitions(spark, sf001, no_broadcast):
         assert orders_of(tables(spark, sf001), columns).rdd.getNumPartitions() == parts
 
 
+def test_more_lines_mean_more_partitions(spark, sf001, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100, raising=False)
+    rows = tables(spark, sf001).order_lines.count()
+    for columns in ([], ["order_ts"]):
+        assert orders_of(tables(spark, sf001), columns).rdd.getNumPartitions() == -(-rows // 100)
+
+
+def test_categories_of_trees_of_any_size(spark, monkeypatch):
+    # A made-up tree of 130 leaves; some share a name, those of parent 9 have none.
+    leaves = [(100 + i, f"leaf {i % 128}", i % 10, 2) for i in range(130)]
+    tree = spark.createDataFrame([(i, f"parent {i}", None, 1) for i in range(9)] + leaves, "category_id long, category_name string, parent_id long, level int")
+    products = spark.createDataFrame([(i, 100 + i) for i in range(130)], "product_id long, category_id long")
+    lines = spark.range(400).selectExpr("id % 40 as order_id", "cast(id as int) as line_no", "id * 7 % 130 as product_id", "1 as quantity")
+    orders = spark.range(39).withColumnRenamed("id", "order_id")
+    expected = {}
+    for i in range(400):
+        _, leaf, parent, _ = leaves[i * 7 % 130]
+        expected.setdefault(i % 40, set()).add((leaf, None if parent == 9 else f"parent {parent}"))
+    expected.pop(39)
+    for most in (512, 129):
+        monkeypatch.setattr(lines_module, "MOST_BITS", most, raising=False)
+        found = {r["order_id"]: [tuple(c) for c in r["cats"]] for r in lines_module.order_categories(lines, orders, products, tree).collect()}
+        assert found == {order: sorted(cats, key=lambda c: (c[0], c[1] or "")) for order, cats in expected.items()}
+
+
 def test_lines_are_dealt_out_by_order(spark, sf001):
     assert _dealt_by_number(basket_jobs.category_order_counts(spark, sf001)) == 1
 

@@ -8,9 +8,10 @@ Two shapes feed the analyses:
 
 * :func:`order_categories` — one row per order with a counted line, holding
   the distinct (leaf, parent) pairs of its lines. Lines are mapped to
-  categories against the broadcast catalog and folded per order with a
-  partial (map-side) ``collect_set``, so repeated lines and even a huge group
-  of copies collapse inside each task; the set is bounded by the taxonomy.
+  categories against the broadcast catalog and folded per order inside each
+  task before the shuffle, so repeated lines and even a huge group of copies
+  collapse there. The categories of an order are gathered as bits, eight bytes
+  for every 64 categories of the tree; only very large trees need sets of names.
   Only then is the result joined to the order headers, one row per order on
   each side. Every basket and per-category order count starts here, and the
   line table crosses the network once, already reduced.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import is_valid_order_ts
@@ -84,6 +85,32 @@ def distinct_lines(order_lines: DataFrame, columns: Sequence[str] = ()) -> DataF
 
 
 CATEGORY_PAIR = "struct<leaf: string, parent: string>"
+#: Leaf categories up to which those of an order are gathered as bits.
+MOST_BITS = 512
+
+
+def _known_categories(category_tree: DataFrame, most: int) -> list | None:
+    """All (leaf, parent) pairs of the tree in order, or None if there are more than ``most``."""
+    pairs = leaf_categories(category_tree).select("leaf", "parent").distinct().limit(most + 1)
+    found = pairs.agg(F.array_sort(F.collect_set(F.struct("leaf", "parent"))).alias("cats")).first()["cats"]
+    return found if len(found) <= most else None
+
+
+def _categories_by_order(lines: DataFrame, dims: DataFrame, known: list | None) -> tuple[DataFrame, Column]:
+    """One row per order of ``lines``, and the expression that gives its ``cats``."""
+    if not known:
+        cats = F.array_sort(F.collect_set(F.struct("leaf", "parent")))
+        return lines.join(broadcast_if_bounded(dims), "product_id").groupBy("order_id").agg(cats.alias("cats")), F.col("cats")
+    listed = F.array(*(F.struct(F.lit(c["leaf"]).alias("leaf"), F.lit(c["parent"]).alias("parent")) for c in known)).cast(f"array<{CATEGORY_PAIR}>")
+    at = F.array_position(listed, F.struct("leaf", "parent").cast(CATEGORY_PAIR)) - 1
+    dims = broadcast_if_bounded(dims.select("product_id", at.cast("int").alias("at")))
+    starts = range(0, len(known), 64)
+    bits = [F.expr(f"bit_or(if(at div 64 = {start // 64}, shiftleft(1L, at % 64), 0L))").alias(f"bits{start}") for start in starts]
+
+    def held(start: int) -> Column:
+        return F.filter(F.slice(listed, start + 1, 64), lambda _, i: F.getbit(f"bits{start}", i) == 1)
+
+    return lines.join(dims, "product_id").groupBy("order_id").agg(*bits), F.concat(*map(held, starts))
 
 
 def order_categories(
@@ -105,18 +132,15 @@ def order_categories(
     lines of other orders are dropped before anything is aggregated.
     """
     orders = shop_orders if orders_filter is None else shop_orders.where(orders_filter)
-    headers = distinct_orders(spread_by(orders, "order_id"), order_columns)
-    dims = broadcast_if_bounded(product_categories(products, category_tree).select("product_id", "leaf", "parent"))
+    rows = order_lines.count()
+    headers = distinct_orders(spread_by(orders, "order_id", rows=rows), order_columns)
+    dims = product_categories(products, category_tree).select("product_id", "leaf", "parent")
     lines = order_lines.where((F.col("quantity") > 0) & F.col("product_id").isNotNull()).select("order_id", "product_id")
     if selective or orders_filter is not None:
         lines = lines.join(broadcast_if_bounded(orders.select("order_id").distinct()), "order_id", "left_semi")
-    per_order = (
-        lines.join(dims, "product_id")
-        .groupBy("order_id")
-        .agg(F.array_sort(F.collect_set(F.struct("leaf", "parent"))).alias("cats"))
-    )
-    return per_order.join(headers, "order_id").select(
-        "order_id", "cats", *[c for c in order_columns if c != "order_id"]
+    per_order, cats = _categories_by_order(lines, dims, _known_categories(category_tree, MOST_BITS))
+    return spread_by(per_order, "order_id", rows=rows).join(headers, "order_id").select(
+        "order_id", cats.alias("cats"), *[c for c in order_columns if c != "order_id"]
     )
 
 
