@@ -94,6 +94,20 @@ def test_equal_baskets_are_mined_together(spark, monkeypatch):
     assert max(mined) <= 12 * len(kinds)
 
 
+def test_equal_baskets_are_in_the_trees_of_one_task(spark, monkeypatch):
+    baskets = spark.range(6_000).select(F.array(F.concat(F.lit("item "), F.col("id") % 20)).alias("items"))
+    places = []
+
+    def spy(**settings):
+        growth = fp_growth(**settings)
+        return SimpleNamespace(fit=lambda rows: places.append(rows.select("items", F.spark_partition_id()).distinct().count()) or growth.fit(rows))
+
+    fp_growth = itemsets.FPGrowth
+    monkeypatch.setattr(itemsets, "FPGrowth", spy)
+    assert itemsets.frequent_itemsets(baskets, "0.01").count() == 20
+    assert places == [20]
+
+
 def test_equal_examples_are_learned_from_once(spark):
     same = spark.range(3_000).select(
         F.col("id").alias("order_id"), F.array(F.lit("leaf")).alias("items"), F.array(F.lit("parent")).alias("parents"),

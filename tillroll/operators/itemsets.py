@@ -139,8 +139,10 @@ def _fpgrowth_itemsets(
     mined = kinds.agg(F.sum(copies)).first()[0]
     cores = spark.sparkContext.defaultParallelism
     # Few large tasks: each writes its own copy of the common branches of the trees.
-    rows = kinds.select("items", F.explode(F.sequence(F.lit(1).cast("long"), copies))).select("items")
-    rows = rows.repartition(max(cores, math.ceil(mined / BASKETS_PER_TASK)))
+    # Equal baskets are multiplied after they are dealt out, so that a basket is in
+    # the trees of one task only.
+    dealt = kinds.select("items", copies.alias("copies")).repartition(max(cores, math.ceil(mined / BASKETS_PER_TASK)))
+    rows = dealt.select("items", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("items")
     model = FPGrowth(itemsCol="items", minSupport=(-(-need // share) - 0.5) / mined, numPartitions=cores).fit(rows)
     # Mined once and written: rules and reports read the sets several times.
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
