@@ -64,6 +64,17 @@ def category_period_counts(lines: DataFrame, period: str, category_col: str = "l
     return per_order.groupBy(category_col, label).agg(F.count(F.lit(1)).alias("orders"))
 
 
+def category_counts(order_cats: DataFrame, label_col: str, level: str = "leaf") -> DataFrame:
+    """``<level>, <label_col>, orders``: orders per category and value of ``label_col``.
+
+    ``order_cats`` has ``cats`` and ``label_col``, one row for each order and label,
+    as :func:`tillroll.operators.lines.order_categories` gives them. A category
+    counts once per row, so no order is compared with another.
+    """
+    names = F.array_distinct(F.transform("cats", lambda c: c[level]))
+    return order_cats.select(F.explode(names).alias(level), label_col).groupBy(level, label_col).agg(F.count(F.lit(1)).alias("orders"))
+
+
 def mean_pct_change_growth(counts: DataFrame, category_col: str, period_col: str, count_col: str = "orders") -> DataFrame:
     """Mean period-over-period growth per category.
 

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import day_of_week, year_month, year_quarter
 from tillroll.functions.text import clean_method
 from tillroll.operators.baskets import REFUND_STATUSES
-from tillroll.operators.lines import dated_lines, distinct_orders, order_leaf_rows
+from tillroll.operators.lines import distinct_orders, order_leaf_rows
 from tillroll.operators.seasonal import (
-    category_period_counts,
     compound_growth,
     mean_pct_change_growth,
     orders_per_period,
     seasonal_index,
     top_k,
 )
-from tillroll.plans.common import orders_of, tables
+from tillroll.plans.common import orders_of, period_counts, tables
 from tillroll.session import stored
 
 REFUNDED, PARTLY_REFUNDED = REFUND_STATUSES
@@ -55,13 +54,9 @@ def order_calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated_lines(order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])))
-
-
 def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per leaf and month (orders from 2000 on)."""
-    return category_period_counts(_dated_lines(spark, data_dir), "month")
+    return period_counts(tables(spark, data_dir), "month")
 
 
 def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,25 +67,25 @@ def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_quarter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per leaf and quarter (orders from 2000 on)."""
-    return category_period_counts(_dated_lines(spark, data_dir), "quarter")
+    return period_counts(tables(spark, data_dir), "quarter")
 
 
 def category_growth_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean quarter-over-quarter growth of orders for every leaf."""
-    counts = category_period_counts(_dated_lines(spark, data_dir), "quarter")
+    counts = period_counts(tables(spark, data_dir), "quarter")
     g = mean_pct_change_growth(counts, "leaf", "year_quarter")
     return g.select(F.col("leaf").alias("categories"), "growth_rate", F.col("periods").alias("quarters"))
 
 
 def category_growth_compound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound monthly growth of orders for every leaf, first to last month."""
-    counts = category_period_counts(_dated_lines(spark, data_dir), "month")
+    counts = period_counts(tables(spark, data_dir), "month")
     return compound_growth(counts, "leaf").withColumnRenamed("leaf", "categories")
 
 
 def top_growth_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k leaves with the highest mean quarter-over-quarter growth, ranked."""
-    counts = category_period_counts(_dated_lines(spark, data_dir), "quarter")
+    counts = period_counts(tables(spark, data_dir), "quarter")
     g = mean_pct_change_growth(counts, "leaf", "year_quarter").select(
         F.col("leaf").alias("categories"), "growth_rate"
     )
@@ -99,8 +94,7 @@ def top_growth_categories(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 def top_growth_parents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k parents with the highest mean quarter-over-quarter growth, ranked."""
-    lines = _dated_lines(spark, data_dir).where(F.col("parent").isNotNull())
-    counts = category_period_counts(lines, "quarter", category_col="parent")
+    counts = period_counts(tables(spark, data_dir), "quarter", "parent").where(F.col("parent").isNotNull())
     g = mean_pct_change_growth(counts, "parent", "year_quarter").select(
         F.col("parent").alias("categories"), "growth_rate"
     )
@@ -109,9 +103,7 @@ def top_growth_parents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def parent_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per parent category and month (every dated order)."""
-    lines = order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"]))
-    lines = lines.where(F.col("order_ts").isNotNull() & F.col("parent").isNotNull())
-    return category_period_counts(lines, "month", category_col="parent")
+    return period_counts(tables(spark, data_dir), "month", "parent", since_2000=False).where(F.col("parent").isNotNull())
 
 
 def payment_method_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
