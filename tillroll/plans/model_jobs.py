@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import quarter_index
 from tillroll.functions.text import clean_method
 from tillroll.operators.baskets import leaf_items, parent_items
-from tillroll.operators.lines import dated_lines, order_leaf_rows
 from tillroll.operators.models import (
     forecast_backtest,
     holdout_auc,
@@ -22,8 +21,7 @@ from tillroll.operators.models import (
 )
 from tillroll.operators.quality import KNOWN_STATUSES
 from tillroll.operators.baskets import is_refund
-from tillroll.operators.seasonal import category_period_counts
-from tillroll.plans.common import orders_of, tables
+from tillroll.plans.common import orders_of, period_counts, tables
 from tillroll.session import scratch_path, stored
 
 
@@ -34,13 +32,13 @@ def _quarter_counts_and_cutoff(spark: SparkSession, data_dir: str) -> tuple[Data
     time falls on its last day; otherwise the quarter before it is the last
     complete one.
     """
-    lines = dated_lines(order_leaf_rows(orders_of(tables(spark, data_dir), ["order_ts"])))
-    counts = stored(category_period_counts(lines, "quarter"), "quarter-counts")
-    last = lines.agg(F.max("order_ts").alias("m")).select(
-        (F.year("m") * 4 + F.quarter("m") - 1).alias("q"),
-        (F.to_date("m") == F.last_day(F.make_date(F.year("m"), F.quarter("m") * 3, F.lit(1)))).alias("full"),
-    ).first()
-    cutoff = int(last["q"]) if last["full"] else int(last["q"]) - 1
+    t = tables(spark, data_dir)
+    counts = stored(period_counts(t, "quarter"), "quarter-counts")
+    last = int(counts.agg(F.max(quarter_index("year_quarter"))).first()[0])
+    last_day = F.last_day(F.make_date(F.lit(last // 4), F.lit(last % 4 * 3 + 3), F.lit(1)))
+    # Few orders are of that day: lines of others are dropped first.
+    complete = not orders_of(t, orders_filter=F.to_date("order_ts") == last_day).isEmpty()
+    cutoff = last if complete else last - 1
     return counts, cutoff
 
 
