@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import LEVEL_SEPARATOR, frozenset_style, joined_style, qualified_leaf
 from tillroll.operators.baskets import is_refund, multilevel_baskets, payment_baskets, status_baskets
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.lines import distinct_orders, order_categories, order_leaf_rows, product_categories
+from tillroll.operators.lines import distinct_orders, order_categories, product_categories
 from tillroll.operators.rules import RULE_EXPORT_HEADER, association_rules, drop_ancestor_rules, filter_rules, rule_metrics
-from tillroll.operators.seasonal import category_period_counts, mean_pct_change_growth, orders_per_period, top_k
-from tillroll.functions.calendar import is_valid_order_ts
+from tillroll.operators.seasonal import category_counts, mean_pct_change_growth, orders_per_period, top_k
+from tillroll.functions.calendar import is_valid_order_ts, year_quarter
 from tillroll.session import scratch_path
 from tillroll.sources.tables import Tables
 from tillroll.sources.writers import read_csv_back, write_csv, write_json_array
@@ -162,7 +162,8 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str, parallel_jobs:
         write_csv(orders_per_period(orders, "weekday"), p(OUTPUTS[8]), ["day_of_week"])
 
     def growth_run() -> None:
-        counts = category_period_counts(order_leaf_rows(orders_cats).where(is_valid_order_ts("order_ts")), "quarter")
+        dated = orders_cats.where(is_valid_order_ts("order_ts"))
+        counts = category_counts(dated.select("order_id", "cats", year_quarter("order_ts").alias("year_quarter")).distinct(), "year_quarter")
         growth = mean_pct_change_growth(counts, "leaf", "year_quarter").select(
             F.col("leaf").alias("categories"), "growth_rate"
         )
