@@ -167,3 +167,12 @@ def test_different_texts_without_or_with_one_id_stay(spark, documents):
     docs = documents([(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (7, texts["a"]), (7, texts["a"]), (3, texts["c"])])
     kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
     assert {(r.doc_id, r.text) for r in kept} == {(None, texts["b"]), (7, texts["a"]), (3, texts["c"])} and len(kept) == 3
+
+
+def test_texts_do_not_come_back_from_python(spark):
+    from tillroll.llm.tables import keep_texts
+
+    docs = spark.createDataFrame([(1, "keep"), (2, None), (3, "drop"), (1, "keep")], "doc_id long, text string")
+    kept = keep_texts(docs, lambda text: text != "drop")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 1, 2]
+    assert "MapInArrow" not in kept._jdf.queryExecution().executedPlan().toString()
