@@ -162,6 +162,15 @@ def test_pipeline(spark, corpus):
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == set(kept["without_repeats"])
 
 
+def test_repeated_passage_of_over_50_words_is_cut(spark, documents):
+    passage = " ".join(f"word{i}" for i in range(10, 62)) + "\n"
+    own = {i: f"{i} opens " + " ".join(f"own{i}x{n}" for n in range(30)) + "\n" for i in (1, 2, 3)}
+    assert len(passage.split()) > 50 and len(passage) < 400
+    docs = documents([(1, own[1] + passage), (2, passage + own[2]), (3, own[3])])
+    kept = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert {i: t.strip() for i, t in kept.items()} == {i: t.strip() for i, t in own.items()}
+
+
 def test_different_texts_without_or_with_one_id_stay(spark, documents):
     texts = {"a": " ".join(f"red{i}" for i in range(40)), "b": " ".join(f"blue{i}" for i in range(40)), "c": " ".join(f"gold{i}" for i in range(40))}
     docs = documents([(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (7, texts["a"]), (7, texts["a"]), (3, texts["c"])])

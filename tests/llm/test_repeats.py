@@ -47,6 +47,12 @@ def test_removed_bytes(documents, texts, group_rows):
     assert got == dict(enumerate(plain(texts, 64)))
 
 
+def test_removed_bytes_with_short_anchors(documents, texts):
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(documents(enumerate(texts)), 250, group_rows=7).collect()}
+    assert got == dict(enumerate(plain(texts, 250)))
+    assert any(row[1] for row in got.values())
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(1, "x y z " * 40)] * 2 + [(2, "only once here " + "".join(map(str, range(90))))]
     got = sorted(tuple(r)[:3] for r in repeats.remove_repeats(documents(rows), 64).collect())
